@@ -68,20 +68,18 @@ def replace_atomically(df: DataFrame, path: str) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the session's ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); it must be a folder every executor can reach.
+    The session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory) when set; otherwise a folder under the session's warehouse
+    directory, which a cluster keeps on shared storage.  The context's
+    checkpoint directory is set to it only when it has none.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder (it holds checkpoints, "
-            "streaming progress and intermediate tables)"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
