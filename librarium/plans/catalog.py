@@ -353,3 +353,122 @@ def author_name_collisions(author_dump: DataFrame) -> DataFrame:
         .agg(F.count_distinct("key").alias("n_keys"), F.sort_array(F.collect_set("key")).alias("keys"))
         .where(F.col("n_keys") >= 2)
     )
+
+
+def lookup_status(history: DataFrame) -> DataFrame:
+    """Per ISBN tried at least once: matched (stored answer has an item),
+    unmatched (answer with 'kind' but no items) or unsettled."""
+    from .history import ANSWER_ORDER, is_answer
+
+    per_isbn = (
+        history.where(F.col("isbn").isNotNull())
+        .groupBy("isbn")
+        .agg(F.max(F.when(is_answer(), F.struct(*ANSWER_ORDER))).alias("_a"))
+    )
+    items = F.from_json(F.col("_a.body"), "items array<string>").getField("items")
+    kind = F.get_json_object(F.col("_a.body"), "$.kind").isNotNull()
+    status = (
+        F.when(F.coalesce(F.size(items) >= 1, F.lit(False)), "matched")
+        .when(F.coalesce(kind, F.lit(False)), "unmatched")
+        .otherwise("unsettled")
+    )
+    return per_isbn.select("isbn", status.alias("status"))
+
+
+ENRICHMENT_STATUSES = ["matched", "unmatched", "unsettled", "never_tried"]
+
+
+def enrichment_coverage(edition_dump: DataFrame, history: DataFrame) -> DataFrame:
+    """Per catalog language (first language key of the current record, null a
+    group): live editions and how many are matched, unmatched, unsettled or
+    never tried at the lookup service."""
+    current = edition_current(edition_dump, extra=["languages"]).select(
+        "isbn", F.get(F.col("languages"), 0).getField("key").alias("language")
+    )
+    with_status = current.join(lookup_status(history), "isbn", "left").select(
+        "language", F.coalesce(F.col("status"), F.lit("never_tried")).alias("status")
+    )
+    return with_status.groupBy("language").agg(
+        F.count("*").alias("editions"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ENRICHMENT_STATUSES],
+    )
+
+
+def approx_distinct_isbns_by_publisher(edition_dump: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per publisher of live editions: exact edition count and an HLL estimate
+    of distinct non-empty ISBNs (about 0.8% standard error at lg_k 14, exact
+    while the sketch is still a coupon list)."""
+    current = edition_current(edition_dump, extra=["publishers"])
+    rows = current.select(
+        "key",
+        F.when(F.col("isbn") != "", F.col("isbn")).alias("isbn"),
+        F.explode(distinct_sorted(F.col("publishers"))).alias("publisher"),
+    )
+    return rows.groupBy("publisher").agg(
+        F.count("*").alias("editions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("isbn", lg_k)).alias("isbns"),
+    )
+
+
+def _json_kind(dtype) -> str:
+    from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType
+
+    if isinstance(dtype, ArrayType):
+        return f"ARRAY<{_json_kind(dtype.elementType)}>"
+    if isinstance(dtype, (StructType, MapType)):
+        return "OBJECT"
+    if isinstance(dtype, LongType):
+        return "BIGINT"
+    if isinstance(dtype, StringType):
+        return "STRING"
+    return dtype.simpleString().upper()
+
+
+def _found_kind(schema_text: Column) -> Column:
+    """Coarse JSON kind from a variant schema: OBJECT<...> -> OBJECT,
+    ARRAY<OBJECT<...>> -> ARRAY<OBJECT>, DECIMAL(2,1) -> DECIMAL."""
+    head = F.regexp_extract(schema_text, r"^([A-Z]+)", 1)
+    elem = F.regexp_extract(schema_text, r"^ARRAY<([A-Z]+)", 1)
+    return F.when(head == "ARRAY", F.concat(F.lit("ARRAY<"), elem, F.lit(">"))).otherwise(head)
+
+
+def edition_type_anomalies(edition_dump: DataFrame) -> DataFrame:
+    """Per declared edition field and JSON kind found in its place: how many
+    parsed records carry that field with a kind other than the declared one
+    (a description as plain text, pages as text, objects inside a text list).
+    JSON null and empty arrays are not anomalies; undeclared fields are skipped.
+
+    Each record is parsed once to a variant and exploded into its top-level
+    (field, value) pairs, so the work is one row per field actually present.
+    """
+    from ..sources.schemas import EDITION_SCHEMA
+
+    spark = edition_dump.sparkSession
+    declared = F.create_map(
+        *[x for f in EDITION_SCHEMA.fields for x in (F.lit(f.name), F.lit(_json_kind(f.dataType)))]
+    )
+    records = (
+        edition_dump.select(stripped_payload(F.col("line")).alias("_p"))
+        .where(is_json_object_col("_p"))
+        .select(F.parse_json("_p").alias("v"))
+    )
+    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
+        F.col("key").alias("field"),
+        F.element_at(declared, F.col("key")).alias("declared_type"),
+        _found_kind(F.schema_of_variant("value")).alias("found_type"),
+    )
+    ignorable = F.col("found_type").isin("VOID", "", "ARRAY<VOID>")
+    mismatch = F.col("declared_type").isNotNull() & ~ignorable & (
+        F.col("found_type") != F.col("declared_type")
+    )
+    return (
+        fields.where(mismatch)
+        .groupBy("field", "declared_type", "found_type")
+        .agg(F.count("*").alias("records"))
+    )
+
+
+def is_json_object_col(name: str) -> Column:
+    from ..functions.jsontext import is_json_object
+
+    return is_json_object(F.col(name))

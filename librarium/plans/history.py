@@ -181,39 +181,47 @@ def history_compaction(history: DataFrame) -> DataFrame:
     return distinct_history(history)
 
 
-def _type_name(dtype) -> str:
-    return dtype.simpleString()
+def _leaf_types(dtype, path: str = "") -> dict[str, str]:
+    """Leaf path -> type name; array levels are written as [] in the path."""
+    from pyspark.sql.types import ArrayType
 
+    if isinstance(dtype, StructType):
+        out: dict[str, str] = {}
+        for field in dtype.fields:
+            out.update(_leaf_types(field.dataType, f"{path}.{field.name}" if path else field.name))
+        return out
+    if isinstance(dtype, ArrayType):
+        return _leaf_types(dtype.elementType, f"{path}[]")
+    return {path: dtype.simpleString()}
 
-def _leaf_types(schema: StructType, prefix: str = "") -> dict[str, str]:
-    from pyspark.sql.types import ArrayType
 
-    out: dict[str, str] = {}
-    for field in schema.fields:
-        path = f"{prefix}{field.name}"
-        dtype = field.dataType
-        depth = 0
-        while isinstance(dtype, ArrayType):
-            dtype, depth = dtype.elementType, depth + 1
-        if isinstance(dtype, StructType):
-            out.update(_leaf_types(dtype, f"{path}{'[]' * depth}."))
-        else:
-            out[f"{path}{'[]' * depth}"] = _type_name(dtype)
-    return out
+_NUMERIC = {"bigint", "double"}
 
 
-def response_schema_inferred(history: DataFrame, declared: StructType) -> DataFrame:
-    """Leaf paths of the JSON schema inferred over every answer body, compared
-    with the declared response schema.
+def _same_type(found: str, declared: str) -> bool:
+    if found == declared:
+        return True
+    numeric = found == "bigint" or found.startswith("decimal") or found == "double"
+    return declared == "double" and numeric
 
-    Schema inference is Spark's own JSON inference, run as a distributed job
-    over all OK bodies (each partition infers, the partial schemas merge).
-    Rows: path, inferred_type, declared_type, status (declared, undeclared,
-    type_differs, or missing for declared leaves never seen).
+
+def response_schema_inferred(history: DataFrame, declared: StructType) -> DataFrame:
+    """Leaf paths of the JSON schema of every answer body, against the declared
+    response schema.
+
+    The schema is merged across all OK JSON-object bodies by one distributed
+    aggregate (``schema_of_variant_agg``, partial per task, so only small schema
+    texts are shuffled).  Rows: path, inferred_type, declared_type and status:
+    declared, type_differs, undeclared (seen but not declared), missing
+    (declared but never seen), or always_null.
     """
     spark = history.sparkSession
-    bodies = history.where(is_answer()).select("body")
-    inferred = spark.read.option("samplingRatio", 1.0).json(bodies.rdd.map(lambda r: r[0])).schema
+    bodies = history.where(is_answer()).select(F.parse_json("body").alias("v"))
+    merged = bodies.agg(F.schema_of_variant_agg("v")).first()[0]
+    ddl = (merged or "OBJECT<>").replace("OBJECT<", "STRUCT<").replace("VOID", "VOID")
+    from pyspark.sql.types import DataType
+
+    inferred = DataType.fromDDL(ddl) if merged else StructType()
     seen = _leaf_types(inferred)
     expected = _leaf_types(declared)
     rows = []
@@ -221,9 +229,11 @@ def response_schema_inferred(history: DataFrame, declared: StructType) -> DataFr
         got, want = seen.get(path), expected.get(path)
         if got is None:
             status = "missing"
+        elif got == "void":
+            status = "always_null"
         elif want is None:
             status = "undeclared"
-        elif got == want or (want == "double" and got == "bigint"):
+        elif _same_type(got, want):
             status = "declared"
         else:
             status = "type_differs"

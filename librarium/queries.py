@@ -314,3 +314,39 @@ def heavy_hitter_works(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_sample_by_work(spark: SparkSession, root: str) -> DataFrame:
     return ratings.ratings_sample_by_work(_bronze_ratings(spark, root))
+
+
+def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return catalog.enrichment_coverage(raw.edition_dump, raw.lookup_responses)
+
+
+def approx_distinct_isbns_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.approx_distinct_isbns_by_publisher(_raw(spark, root).edition_dump)
+
+
+def edition_type_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.edition_type_anomalies(_raw(spark, root).edition_dump)
+
+
+# Layer-writing jobs ---------------------------------------------------------------
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Writes Silver and the four Gold views into a fresh lake under the
+    checkpoint folder and returns the views' union read back from it."""
+    from .plans.pipeline import Lake, Report, build_silver, refresh_gold
+    from .sources.sinks import scratch_path
+
+    lake = Lake(scratch_path(spark, "lake"))
+    report = Report()
+    build_silver(_raw(spark, root).lookup_responses, lake, report)
+    return refresh_gold(spark, lake, report)
+
+
+def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds every layer into a fresh lake under the checkpoint folder."""
+    from .plans.pipeline import Lake, rebuild
+    from .sources.sinks import scratch_path
+
+    views, _ = rebuild(_raw(spark, root), Lake(scratch_path(spark, "lake")))
+    return views
