@@ -262,3 +262,39 @@ def category_cooccurrence(books: DataFrame) -> DataFrame:
         F.explode(unordered_pairs(F.col("categories"), "category_a", "category_b")).alias("p")
     )
     return pairs.groupBy("p.category_a", "p.category_b").agg(F.count("*").alias("books"))
+
+
+def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
+    """Merge into the Silver table the runs of ``history`` not merged before.
+
+    ``runs_path`` records each merged run with its row count; a run whose count
+    has grown since (its late rows arrived) is merged again, so the table ends
+    equal to ``silver_books`` over the whole history.  Only ISBNs named by the
+    runs being merged are recomputed (over their full history, so a late row
+    of an older run never beats a newer answer); their old rows are replaced
+    and the rest of the table is kept.  The run record is written after the
+    table, so a stop in between only makes the next merge redo the same work.
+    Returns the run ids merged.
+    """
+    from ..sources.sinks import path_exists, replace_atomically
+
+    spark = history.sparkSession
+    counts = history.groupBy("run_id").agg(F.count("*").alias("rows"))
+    done = spark.read.parquet(runs_path) if path_exists(spark, runs_path) else None
+    todo = counts if done is None else counts.join(done, ["run_id", "rows"], "left_anti")
+    run_ids = sorted(r["run_id"] for r in todo.select("run_id").collect())
+    if not run_ids:
+        return []
+    touched = (
+        history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull())
+        .select("isbn")
+        .distinct()
+    )
+    answers = stored_answers(history.join(touched, "isbn", "left_semi"))
+    fresh = silver_rows(answers.select("isbn", "body")).select(*SILVER_COLUMNS)
+    if path_exists(spark, silver_path):
+        kept = spark.read.parquet(silver_path).join(touched, "isbn", "left_anti").select(*SILVER_COLUMNS)
+        fresh = kept.unionByName(fresh)
+    replace_atomically(fresh, silver_path)
+    replace_atomically(counts, runs_path)
+    return run_ids

@@ -350,3 +350,81 @@ def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
     views, _ = rebuild(_raw(spark, root), Lake(scratch_path(spark, "lake")))
     return views
+
+
+# Streams ---------------------------------------------------------------------------
+# Each runs its stream over the whole table (available-now trigger) into a fresh
+# folder under the checkpoint folder and returns the maintained table.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from .sources.sinks import scratch_path
+
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def bronze_books_stream(spark: SparkSession, root: str) -> DataFrame:
+    from .sources.tables import EDITION_DUMP, stream_source
+    from .streaming import jobs as streams
+
+    out, checkpoint = _stream_dirs(spark, "bronze-books-stream")
+    streams.run_to_end(
+        streams.stream_bronze_books(
+            spark, stream_source(root, EDITION_DUMP), f"{out}/books", f"{out}/quarantine", checkpoint
+        )
+    )
+    return streams.read_batches(spark, f"{out}/books", streams.BRONZE_BOOK_COLUMNS)
+
+
+def bronze_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    from .sources.tables import RATING_DUMP, stream_source
+    from .streaming import jobs as streams
+
+    out, checkpoint = _stream_dirs(spark, "bronze-ratings-stream")
+    streams.run_to_end(streams.stream_bronze_ratings(spark, stream_source(root, RATING_DUMP), out, checkpoint))
+    return spark.read.parquet(out).select(*streams.BRONZE_RATING_COLUMNS)
+
+
+def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+    from .sources.tables import RATING_DUMP, stream_source
+    from .streaming import jobs as streams
+
+    out, checkpoint = _stream_dirs(spark, "ratings-daily-stream")
+    streams.run_to_end(streams.stream_daily_ratings(spark, stream_source(root, RATING_DUMP), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def silver_books_stream(spark: SparkSession, root: str) -> DataFrame:
+    from .sources.tables import LOOKUP_RESPONSES, stream_source
+    from .streaming import jobs as streams
+
+    out, checkpoint = _stream_dirs(spark, "silver-books-stream")
+    streams.run_to_end(streams.stream_silver_books(spark, stream_source(root, LOOKUP_RESPONSES), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the history's runs one at a time, in run order, into a fresh Silver
+    table under the checkpoint folder, and returns the merged table."""
+    from .sources.sinks import scratch_path
+
+    history_rows = _raw(spark, root).lookup_responses
+    base = scratch_path(spark, "silver-merge")
+    runs = sorted(r[0] for r in history_rows.select("run_id").distinct().collect())
+    for run in runs:
+        silver.merge_new_runs(history_rows.where(history_rows.run_id <= run), f"{base}/books", f"{base}/runs")
+    return spark.read.parquet(f"{base}/books")
+
+
+# Learned ----------------------------------------------------------------------------
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import ml
+
+    return ml.near_duplicate_titles(_raw(spark, root).edition_dump)
+
+
+def category_prediction(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import ml
+
+    return ml.category_prediction(_raw(spark, root).edition_dump, _books(spark, root))

@@ -58,3 +58,12 @@ class RawTables:
     @property
     def lookup_responses(self) -> DataFrame:
         return self.table(LOOKUP_RESPONSES)
+
+
+def stream_source(root: str, name: str) -> str:
+    """A file-stream source path for a table of a table folder.
+
+    A file stream reads the files under a folder or matching a glob; the
+    bracket glob matches the table whether it is one file or a folder of files.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
