@@ -89,7 +89,7 @@ def edition_dump_changes(edition_dump: DataFrame) -> DataFrame:
     recs = parse_records(
         edition_dump, edition_fields("key", "revision", "type"), keep=["line", "dump_date"]
     ).where(F.col("key").isNotNull())
-    latest_date = recs.agg(F.max("dump_date")).first()[0]
+    latest_date = edition_dump.agg(F.max("dump_date")).first()[0]
     is_new = F.col("dump_date") == F.lit(latest_date)
     per_key = recs.groupBy("key").agg(
         F.max(F.when(is_new, F.struct("revision", "line", F.col("type.key").alias("t")))).alias("_new"),

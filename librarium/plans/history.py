@@ -28,10 +28,15 @@ def is_answer(history_row_body: Column = None) -> Column:
     return (F.col("result") == "OK") & is_json_object(body)
 
 
+def has_kind(body: Column = None) -> Column:
+    """The body is a JSON object with a non-null top-level 'kind'."""
+    body = F.col("body") if body is None else body
+    return is_json_object(body) & has_top_level(body, "kind")
+
+
 def fails(body: Column = None) -> Column:
     """A lookup fails when it is an Error row or its body has no top-level 'kind'."""
-    body = F.col("body") if body is None else body
-    return (F.col("result") == "Error") | ~has_top_level(body, "kind")
+    return (F.col("result") == "Error") | ~has_kind(body)
 
 
 def stored_answers(history: DataFrame) -> DataFrame:
@@ -110,15 +115,14 @@ def lookup_run_summary(history: DataFrame) -> DataFrame:
     """Per run: distinct rows and isbns, outcomes, and the span of fetch times."""
     rows = distinct_history(history)
     ok = F.col("result") == "OK"
-    body_kind = has_top_level(F.col("body"), "kind")
     items = F.from_json(F.col("body"), "items array<string>").getField("items")
-    matched = ok & body_kind & F.coalesce(F.size(items) > 0, F.lit(False))
+    matched = ok & has_kind() & F.coalesce(F.size(items) > 0, F.lit(False))
     return rows.groupBy("run_id").agg(
         F.count("*").alias("rows"),
         F.count_distinct("isbn").alias("isbns"),
         F.count(F.when(ok, 1)).alias("ok"),
         F.count(F.when(F.col("result") == "Error", 1)).alias("errors"),
-        F.count(F.when(ok & ~(is_json_object(F.col("body")) & body_kind), 1)).alias("no_kind"),
+        F.count(F.when(ok & ~has_kind(), 1)).alias("no_kind"),
         F.count(F.when(matched, 1)).alias("matched"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),

@@ -1,10 +1,4 @@
--- uses: edition_fields
+-- uses: current_edition_records
 SELECT key, title, isbn_10, isbn_13, coalesce(isbn_13, isbn_10) AS isbn, revision, dump_date
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY key
-           ORDER BY revision DESC NULLS LAST, dump_date DESC, line DESC) AS rn
-  FROM edition_fields
-  WHERE key IS NOT NULL
-)
-WHERE rn = 1 AND coalesce(type_key NOT IN ('delete', 'redirect'), true) AND has_isbn
+FROM current_edition_records
+WHERE has_isbn
