@@ -6,20 +6,26 @@ hub, so the graph is bipartite node-hub and never needs the pairs within a hub:
 a hub with a million members costs a million rows, not 10^12 pairs.
 
 Each round pushes the least label from nodes to hubs and back (two grouped
-minimums, which aggregate partially before the shuffle, so a huge hub is cheap).
-The loop stops when no label changes, which takes about half the diameter of
-the bipartite graph in rounds.  Labels are checkpointed every round into the
-session's checkpoint folder so lineage stays short and a lost executor only
-recomputes one round.
+minimums, which aggregate partially before the shuffle, so a huge hub is
+cheap), then lets every node jump to its label's label (pointer jumping), which
+cuts the number of rounds from the graph's diameter to about its logarithm.
+The membership table is stored twice, hash-partitioned by node and by hub, so
+the per-round joins against it need no shuffle of the largest table.  Labels
+are checkpointed each round into the session's checkpoint folder, so lineage
+stays short and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import scratch_root
 
+log = logging.getLogger(__name__)
+
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
@@ -30,7 +36,7 @@ def connected_components(
     node: str = "node",
     hub: str = "hub",
     isolated: DataFrame | None = None,
-    max_rounds: int = 200,
+    max_rounds: int = 100,
 ) -> DataFrame:
     """Label every node with the least node id of its component.
 
@@ -40,28 +46,35 @@ def connected_components(
     """
     spark = memberships.sparkSession
     scratch_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = (
         memberships.where(F.col(node).isNotNull() & F.col(hub).isNotNull())
         .select(F.col(node).alias("n"), F.col(hub).alias("h"))
         .distinct()
-        .checkpoint()
     )
-    nodes = edges.select("n")
+    by_node = edges.repartition(parts, "n").checkpoint()
+    by_hub = by_node.repartition(parts, "h").checkpoint()
+    nodes = by_node.select("n")
     if isolated is not None:
         nodes = nodes.unionByName(isolated.select(F.col(node).alias("n")).where(F.col("n").isNotNull()))
-    labels = nodes.distinct().withColumn("label", F.col("n")).checkpoint()
+    labels = nodes.distinct().repartition(parts, "n").withColumn("label", F.col("n")).checkpoint()
 
-    for _ in range(max_rounds):
-        hub_labels = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        pushed = edges.join(hub_labels, "h").groupBy("n").agg(F.min("hl").alias("pl"))
+    for round_no in range(1, max_rounds + 1):
+        hub_labels = by_node.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
+        pushed = by_hub.join(hub_labels, "h").groupBy("n").agg(F.min("hl").alias("pl"))
+        stepped = labels.join(pushed, "n", "left").select(
+            "n", "label", F.least("label", F.coalesce("pl", "label")).alias("stepped")
+        )
+        parents = stepped.select(F.col("n").alias("stepped"), F.col("stepped").alias("jump"))
         new_labels = (
-            labels.join(pushed, "n", "left")
-            .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                    (F.coalesce(F.col("pl"), F.col("label")) < F.col("label")).alias("changed"))
+            stepped.join(parents, "stepped", "left")
+            .select("n", "label", F.least("stepped", F.coalesce("jump", "stepped")).alias("new"))
+            .repartition(parts, "n")
             .checkpoint()
         )
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.select("n", "label")
+        changed = new_labels.where(F.col("new") < F.col("label")).count()
+        log.info("connected components round %d: %d labels changed", round_no, changed)
+        labels = new_labels.select("n", F.col("new").alias("label"))
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")

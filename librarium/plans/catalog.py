@@ -472,3 +472,37 @@ def is_json_object_col(name: str) -> Column:
     from ..functions.jsontext import is_json_object
 
     return is_json_object(F.col(name))
+
+
+def title_key(title: Column) -> Column:
+    """A title reduced for comparison: Unicode NFC, lower case, every run of
+    characters other than letters and digits turned into one space, trimmed."""
+    return F.trim(F.regexp_replace(normalized_text(title), r"[^\p{L}\p{N}]+", " "))
+
+
+def near_duplicate_titles(edition_dump: DataFrame) -> DataFrame:
+    """Live editions whose titles are near copies of each other across works.
+
+    Near copies are titles with the same comparison key (``title_key``): they
+    differ only in case, spacing, padding, punctuation or Unicode composition,
+    as when one book is catalogued again under a new work.  Grouping by the
+    key is one aggregation, so even a title shared by millions of editions
+    costs no pairs.  Rows: key, title, work_key (first work), group_key,
+    group_titles (distinct raw titles), group_editions, group_works; only
+    groups spanning two or more works.
+    """
+    recs = current_edition_records(edition_dump, ["title", "works"]).where(F.col("title").isNotNull())
+    editions = recs.select(
+        "key",
+        "title",
+        F.get(F.col("works"), 0).getField("key").alias("work_key"),
+        title_key(F.col("title")).alias("group_key"),
+    ).where(F.col("group_key") != "")
+    stats = editions.groupBy("group_key").agg(
+        F.count_distinct("title").alias("group_titles"),
+        F.count("*").alias("group_editions"),
+        F.count_distinct("work_key").alias("group_works"),
+    )
+    return editions.join(stats.where(F.col("group_works") >= 2), "group_key").select(
+        "key", "title", "work_key", "group_key", "group_titles", "group_editions", "group_works"
+    )

@@ -1,10 +1,4 @@
-"""Catalog jobs that learn from the data, built on Spark ML.
-
-near_duplicate_titles: titles are reduced to a comparison key (Unicode NFC,
-lower case, letters and digits only); identical keys group at once, and
-distinct keys are compared with MinHash LSH over character 3-gram shingles,
-so exact copies never become pairs and only similar keys are ever paired.
-Groups are closed transitively with connected components.
+"""A catalog job that learns from the data, built on Spark ML.
 
 category_prediction: a TF-IDF text classifier learns the
 service's first category from catalog titles and subjects of books the service
@@ -17,68 +11,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, MinHashLSH, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.values import normalized_text
-from ..operators.components import connected_components
-from .catalog import current_edition_records, edition_current
-
-
-def title_key(title: Column) -> Column:
-    """A title reduced for comparison: normalized, letters, digits and single spaces."""
-    return F.trim(F.regexp_replace(normalized_text(title), r"[^\p{L}\p{N}]+", " "))
-
-
-def _shingles(text: Column, n: int = 3) -> Column:
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
-        lambda i: F.substr(padded, i, F.lit(n)),
-    )
-
-
-def near_duplicate_titles(
-    edition_dump: DataFrame, max_distance: float = 0.3, hash_tables: int = 5
-) -> DataFrame:
-    """Live editions whose titles are near copies across two or more works.
-
-    Rows: key, title, work_key (first work), group_key (least comparison key of
-    the group), group_titles (distinct keys in the group), group_editions,
-    group_works.  Two keys are near copies when the Jaccard distance of their
-    3-gram shingle sets is at most ``max_distance``.
-    """
-    recs = current_edition_records(edition_dump, ["title", "works"]).where(F.col("title").isNotNull())
-    editions = recs.select(
-        "key",
-        "title",
-        F.get(F.col("works"), 0).getField("key").alias("work_key"),
-        title_key(F.col("title")).alias("tkey"),
-    ).where(F.col("tkey") != "")
-    keys = editions.select("tkey").distinct().withColumn("shingles", _shingles(F.col("tkey")))
-    tf = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 18, binary=True)
-    vectors = tf.transform(keys)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=11).fit(vectors)
-    pairs = (
-        lsh.approxSimilarityJoin(vectors, vectors, max_distance, distCol="distance")
-        .select(F.col("datasetA.tkey").alias("a"), F.col("datasetB.tkey").alias("b"))
-        .where(F.col("a") < F.col("b"))
-    )
-    members = pairs.select(F.col("a").alias("node"), F.concat_ws("\u0001", "a", "b").alias("hub")).unionByName(
-        pairs.select(F.col("b").alias("node"), F.concat_ws("\u0001", "a", "b").alias("hub"))
-    )
-    labels = connected_components(members, isolated=keys.select(F.col("tkey").alias("node")))
-    grouped = editions.join(labels.select(F.col("node").alias("tkey"), F.col("component").alias("group_key")), "tkey")
-    stats = grouped.groupBy("group_key").agg(
-        F.count_distinct("tkey").alias("group_titles"),
-        F.count("*").alias("group_editions"),
-        F.count_distinct("work_key").alias("group_works"),
-    )
-    return (
-        grouped.join(stats.where(F.col("group_works") >= 2), "group_key")
-        .select("key", "title", "work_key", "group_key", "group_titles", "group_editions", "group_works")
-    )
+from .catalog import edition_current
 
 
 def _document(title: Column, subjects: Column) -> Column:

@@ -419,9 +419,7 @@ def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
 # Learned ----------------------------------------------------------------------------
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
-    from .plans import ml
-
-    return ml.near_duplicate_titles(_raw(spark, root).edition_dump)
+    return catalog.near_duplicate_titles(_raw(spark, root).edition_dump)
 
 
 def category_prediction(spark: SparkSession, root: str) -> DataFrame:

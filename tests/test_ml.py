@@ -1,4 +1,4 @@
-"""Learned catalog jobs: held-out accuracy and near-copy detection."""
+"""Category prediction by held-out accuracy, and near-copy title detection."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from librarium.plans import ml
+from librarium.plans.catalog import near_duplicate_titles
 from librarium.plans.silver import silver_books
 from librarium.sources.tables import RawTables
 
@@ -29,8 +30,8 @@ def test_category_model_beats_majority_class(spark):
 
 
 def test_near_duplicate_titles(spark):
-    # Edition lines made up for the test: two near copies on different works,
-    # an exact copy with different case and spacing, and an unrelated title.
+    # Edition lines made up for the test: variants of one title on three works
+    # (case, padding, punctuation), a one-letter variant and an unrelated title.
     def line(key, title, work):
         return (
             f'/type/edition\t/books/{key}\t1\t2020\t{{"key":"/books/{key}","title":"{title}",'
@@ -39,12 +40,16 @@ def test_near_duplicate_titles(spark):
 
     lines = [
         line("OL1M", "The Lighthouse of Tides", "OL1W"),
-        line("OL2M", "The Lighthouse of Tide", "OL2W"),
-        line("OL3M", "  the LIGHTHOUSE of   tides ", "OL3W"),
-        line("OL4M", "Quantum Gardening for Cats", "OL4W"),
+        line("OL2M", "  the LIGHTHOUSE of   tides ", "OL2W"),
+        line("OL3M", "The Lighthouse of Tides!", "OL3W"),
+        line("OL5M", "The Lighthouse of Tides", "OL1W"),
+        line("OL4M", "The Lighthouse of Tide", "OL4W"),
+        line("OL6M", "Quantum Gardening for Cats", "OL6W"),
     ]
     dump = spark.createDataFrame([(l, dt.date(2026, 10, 31)) for l in lines], "line string, dump_date date")
-    got = {r["key"]: r for r in ml.near_duplicate_titles(dump).collect()}
-    assert set(got) == {"OL1M", "OL2M", "OL3M"}
-    assert len({r["group_key"] for r in got.values()}) == 1
-    assert got["OL1M"]["group_works"] == 3 and got["OL1M"]["group_titles"] == 2
+    got = {r["key"]: r for r in near_duplicate_titles(dump).collect()}
+    assert set(got) == {"OL1M", "OL2M", "OL3M", "OL5M"}
+    assert {r["group_key"] for r in got.values()} == {"the lighthouse of tides"}
+    assert got["OL1M"]["group_works"] == 3
+    assert got["OL1M"]["group_titles"] == 3
+    assert got["OL1M"]["group_editions"] == 4
