@@ -94,36 +94,56 @@ def _answer_counts(body: Column) -> list[Column]:
     ]
 
 
+def history_facts(history: DataFrame) -> DataFrame:
+    """One row per distinct history row, without the answer body.
+
+    The body is replaced by its SHA-256 fingerprint (for distinctness) and the
+    facts the counting queries need: whether the row is an answer, whether it
+    has a 'kind', and whether it matched (kind and at least one item).  Counting
+    distinct rows then shuffles a few small columns per row instead of every
+    multi-kilobyte body.
+    """
+    items = F.from_json(F.col("body"), "items array<string>").getField("items")
+    return history.select(
+        "isbn",
+        "run_id",
+        "fetched_at",
+        "result",
+        "error",
+        F.sha2(F.col("body"), 256).alias("body_sha256"),
+        (F.col("result") == "OK").alias("ok"),
+        has_kind().alias("kind"),
+        (has_kind() & F.coalesce(F.size(items) > 0, F.lit(False))).alias("matched"),
+    ).dropDuplicates()
+
+
+def _failed(facts_row_kind: str = "kind") -> Column:
+    return (F.col("result") == "Error") | ~F.col(facts_row_kind)
+
+
 def response_latest(history: DataFrame) -> DataFrame:
     """Per isbn with a stored answer: its run and time, kind, totalItems, number
     of items, and how many distinct rows (Error rows included) the isbn has."""
-    rows = distinct_history(history).where(F.col("isbn").isNotNull())
-    answer = F.when(is_answer(), F.struct(*ANSWER_ORDER))
-    per_isbn = rows.groupBy("isbn").agg(
-        F.max(answer).alias("_a"), F.count("*").alias("attempts")
+    attempts = (
+        history_facts(history).where(F.col("isbn").isNotNull())
+        .groupBy("isbn")
+        .agg(F.count("*").alias("attempts"))
     )
-    return per_isbn.where(F.col("_a").isNotNull()).select(
-        "isbn",
-        F.col("_a.run_id").alias("run_id"),
-        F.col("_a.fetched_at").alias("fetched_at"),
-        *_answer_counts(F.col("_a.body")),
-        "attempts",
+    return stored_answers(history).join(attempts, "isbn").select(
+        "isbn", "run_id", "fetched_at", *_answer_counts(F.col("body")), "attempts"
     )
 
 
 def lookup_run_summary(history: DataFrame) -> DataFrame:
     """Per run: distinct rows and isbns, outcomes, and the span of fetch times."""
-    rows = distinct_history(history)
-    ok = F.col("result") == "OK"
-    items = F.from_json(F.col("body"), "items array<string>").getField("items")
-    matched = ok & has_kind() & F.coalesce(F.size(items) > 0, F.lit(False))
+    rows = history_facts(history)
     return rows.groupBy("run_id").agg(
         F.count("*").alias("rows"),
         F.count_distinct("isbn").alias("isbns"),
-        F.count(F.when(ok, 1)).alias("ok"),
+        F.count(F.when(F.col("ok"), 1)).alias("ok"),
         F.count(F.when(F.col("result") == "Error", 1)).alias("errors"),
-        F.count(F.when(ok & ~has_kind(), 1)).alias("no_kind"),
-        F.count(F.when(matched, 1)).alias("matched"),
+        F.count(F.when(F.col("ok") & ~F.col("kind"), 1)).alias("no_kind"),
+        F.count(F.when(F.col("ok") & F.col("matched"), 1)).alias("matched"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
@@ -131,15 +151,18 @@ def lookup_run_summary(history: DataFrame) -> DataFrame:
 
 def retry_queue(history: DataFrame) -> DataFrame:
     """ISBNs tried but not settled, with attempts, failures and the last try."""
-    rows = distinct_history(history).where(F.col("isbn").isNotNull())
-    per_isbn = rows.groupBy("isbn").agg(
-        F.max(F.when(is_answer(), F.struct(*ANSWER_ORDER))).alias("_a"),
-        F.count("*").alias("attempts"),
-        F.count(F.when(fails(), 1)).alias("failures"),
-        F.max("fetched_at").alias("last_fetched_at"),
+    per_isbn = (
+        history_facts(history).where(F.col("isbn").isNotNull())
+        .groupBy("isbn")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count(F.when(_failed(), 1)).alias("failures"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    return per_isbn.join(settled_isbns(history), "isbn", "left_anti").select(
+        "isbn", "attempts", "failures", "last_fetched_at"
     )
-    settled = F.coalesce(has_top_level(F.col("_a.body"), "kind"), F.lit(False))
-    return per_isbn.where(~settled).select("isbn", "attempts", "failures", "last_fetched_at")
 
 
 def stale_answers(
@@ -165,7 +188,7 @@ def failure_holdback(history: DataFrame, min_streak: int = 3) -> DataFrame:
     latest non-failing (run_id, fetched_at), a second counts failing rows after
     it, so an ISBN with a very long history is still aggregated partially.
     """
-    rows = distinct_history(history).where(F.col("isbn").isNotNull()).withColumn("_fail", fails())
+    rows = history_facts(history).where(F.col("isbn").isNotNull()).withColumn("_fail", _failed())
     order = F.struct("run_id", "fetched_at")
     last_ok = rows.groupBy("isbn").agg(F.max(F.when(~F.col("_fail"), order)).alias("_ok"))
     streak_rows = rows.where("_fail").join(last_ok, "isbn").where(

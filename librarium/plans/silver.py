@@ -15,7 +15,7 @@ from ..functions.jsontext import has_top_level
 from ..operators.flatten import flatten
 from ..operators.pairs import unordered_pairs
 from ..sources.schemas import RESPONSE_SCHEMA, VOLUME_SCHEMA, fields_of
-from .history import HISTORY_COLUMNS, stored_answers
+from .history import stored_answers
 
 # Silver column name and its path inside the first volume, in table order.
 SILVER_FIELDS = [
@@ -187,10 +187,12 @@ def book_rating_history(history: DataFrame) -> DataFrame:
         "items",
         ArrayType(StructType().add("volumeInfo", fields_of(_VOLUME_INFO, "averageRating", "ratingsCount"))),
     )
+    # Rows repeated exactly give the same observation, and rows differing only in
+    # parts of the body other than the rating give equal pairs at the same point
+    # in the order, so de-duplicating the parsed values (not whole bodies) keeps
+    # the versions unchanged while shuffling only small columns.
     obs = (
         history.where(F.col("isbn").isNotNull() & (F.col("result") == "OK"))
-        .select(*HISTORY_COLUMNS)
-        .dropDuplicates()
         .select("isbn", "run_id", "fetched_at", F.from_json("body", shape).alias("_r"))
         .where(F.size(F.col("_r.items")) > 0)
         .select(
@@ -198,6 +200,7 @@ def book_rating_history(history: DataFrame) -> DataFrame:
             F.get(F.col("_r.items"), 0).getField("volumeInfo").getField("averageRating").alias("average_rating"),
             F.get(F.col("_r.items"), 0).getField("volumeInfo").getField("ratingsCount").alias("ratings_count"),
         )
+        .dropDuplicates()
     )
     order = Window.partitionBy("isbn").orderBy("run_id", "fetched_at")
     prev_avg = F.lag("average_rating").over(order)
