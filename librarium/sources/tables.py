@@ -67,3 +67,33 @@ def stream_source(root: str, name: str) -> str:
     bracket glob matches the table whether it is one file or a folder of files.
     """
     return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def read_responses_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A directory of lookup answers stored as JSON objects (one per file or
+    line).  Without ``schema`` Spark infers one from every object; with the
+    declared response schema, unknown fields are ignored and mistyped ones are
+    null."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(path)
+
+
+def import_response_directory(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+    """History rows (isbn, run_id, fetched_at, result, error, body) from a
+    directory of stored answers, one JSON object per line or file.
+
+    The answer text is kept whole as the body; the ISBN is its 'isbn' field and
+    the fetch time the file's modification time.  Use it once to bring answers
+    kept in that layout into the history table.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("fetched_at")
+    )
+    return lines.where(F.trim("body") != "").select(
+        F.get_json_object("body", "$.isbn").alias("isbn"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        "fetched_at",
+        F.lit("OK").alias("result"),
+        F.lit(None).cast("string").alias("error"),
+        "body",
+    )
