@@ -267,6 +267,42 @@ def category_cooccurrence(books: DataFrame) -> DataFrame:
     return pairs.groupBy("p.category_a", "p.category_b").agg(F.count("*").alias("books"))
 
 
+def _runs_to_merge(history: DataFrame, runs_path: str) -> tuple[DataFrame, list[int]]:
+    """Row counts per run, and the runs that are new or have grown since the
+    counts recorded at ``runs_path`` (the number of runs is small)."""
+    from ..sources.sinks import path_exists
+
+    spark = history.sparkSession
+    counts = history.groupBy("run_id").agg(F.count("*").alias("rows"))
+    done = spark.read.parquet(runs_path) if path_exists(spark, runs_path) else None
+    todo = counts if done is None else counts.join(done, ["run_id", "rows"], "left_anti")
+    return counts, sorted(r["run_id"] for r in todo.select("run_id").collect())
+
+
+def _upsert_touched(
+    history: DataFrame,
+    run_ids: list[int],
+    table_path: str,
+    rebuild,
+    columns: list[str],
+) -> None:
+    """Recompute the rows of the ISBNs named by ``run_ids`` from their whole
+    history and swap them into the table, keeping every other ISBN's rows."""
+    from ..sources.sinks import path_exists, replace_atomically
+
+    spark = history.sparkSession
+    touched = (
+        history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull())
+        .select("isbn")
+        .distinct()
+    )
+    fresh = rebuild(history.join(touched, "isbn", "left_semi")).select(*columns)
+    if path_exists(spark, table_path):
+        kept = spark.read.parquet(table_path).join(touched, "isbn", "left_anti").select(*columns)
+        fresh = kept.unionByName(fresh)
+    replace_atomically(fresh, table_path)
+
+
 def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
     """Merge into the Silver table the runs of ``history`` not merged before.
 
@@ -279,25 +315,30 @@ def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list
     table, so a stop in between only makes the next merge redo the same work.
     Returns the run ids merged.
     """
-    from ..sources.sinks import path_exists, replace_atomically
+    from ..sources.sinks import replace_atomically
 
-    spark = history.sparkSession
-    counts = history.groupBy("run_id").agg(F.count("*").alias("rows"))
-    done = spark.read.parquet(runs_path) if path_exists(spark, runs_path) else None
-    todo = counts if done is None else counts.join(done, ["run_id", "rows"], "left_anti")
-    run_ids = sorted(r["run_id"] for r in todo.select("run_id").collect())
+    counts, run_ids = _runs_to_merge(history, runs_path)
     if not run_ids:
         return []
-    touched = (
-        history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull())
-        .select("isbn")
-        .distinct()
-    )
-    answers = stored_answers(history.join(touched, "isbn", "left_semi"))
-    fresh = silver_rows(answers.select("isbn", "body")).select(*SILVER_COLUMNS)
-    if path_exists(spark, silver_path):
-        kept = spark.read.parquet(silver_path).join(touched, "isbn", "left_anti").select(*SILVER_COLUMNS)
-        fresh = kept.unionByName(fresh)
-    replace_atomically(fresh, silver_path)
+    _upsert_touched(history, run_ids, silver_path, silver_books, SILVER_COLUMNS)
+    replace_atomically(counts, runs_path)
+    return run_ids
+
+
+RATING_VERSION_COLUMNS = ["isbn", "average_rating", "ratings_count", "valid_from", "valid_to", "is_current"]
+
+
+def merge_rating_versions(history: DataFrame, versions_path: str, runs_path: str) -> list[int]:
+    """Merge the rating versions of new (or grown) runs into the stored version
+    history: for every ISBN those runs name, its versions are rebuilt from its
+    whole history, which closes the previous current version (its valid_to
+    becomes the new version's valid_from) and opens the new one.  Rerunning
+    after a stop redoes the same merge.  Returns the run ids merged."""
+    from ..sources.sinks import replace_atomically
+
+    counts, run_ids = _runs_to_merge(history, runs_path)
+    if not run_ids:
+        return []
+    _upsert_touched(history, run_ids, versions_path, book_rating_history, RATING_VERSION_COLUMNS)
     replace_atomically(counts, runs_path)
     return run_ids

@@ -84,3 +84,16 @@ def test_merge_runs_in_order_with_late_rows(spark, tables, lake):
     assert merged_again == run_ids
     assert _rows(spark.read.parquet(silver_path)) == _rows(silver_books(history))
     assert merge_new_runs(history, silver_path, runs_path) == []
+
+
+def test_rating_versions_merge(spark, tables, lake):
+    from librarium.plans.silver import book_rating_history, merge_rating_versions
+
+    history = RawTables(spark, tables["odd"]).lookup_responses
+    versions, runs = f"{lake}/versions", f"{lake}/vruns"
+    for run in sorted(r[0] for r in history.select("run_id").distinct().collect()):
+        merge_rating_versions(history.where(F.col("run_id") <= run), versions, runs)
+        current = spark.read.parquet(versions)
+        assert current.where("is_current").groupBy("isbn").count().where("count > 1").count() == 0
+    assert _rows(spark.read.parquet(versions)) == _rows(book_rating_history(history))
+    assert merge_rating_versions(history, versions, runs) == []
