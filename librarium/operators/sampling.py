@@ -1,9 +1,10 @@
 """Uniform sampling without replacement of up to m rows per group.
 
 Every row draws a uniform key; a group's sample is its m rows with the least
-keys, which is a uniform draw without replacement.  The least m are found in
-two rounds: first within random sub-groups (so a group holding a third of all
-rows is spread over many tasks), then among the at most m * salts survivors.
+keys, which is a uniform draw without replacement.  ``row_number() <= m`` is
+planned with a window group limit, so each task keeps at most m rows per group
+before the shuffle and a group holding a third of all rows never reaches one
+task whole.
 """
 
 from __future__ import annotations
@@ -12,17 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stratified_sample(
-    df: DataFrame, group_cols: list[str], m: int, seed: int = 7, salts: int = 64
-) -> DataFrame:
-    """Up to ``m`` rows per group, drawn uniformly; same seed, same draw."""
+def stratified_sample(df: DataFrame, group_cols: list[str], m: int, seed: int = 7) -> DataFrame:
+    """Up to ``m`` rows per group, drawn uniformly; same seed and input, same draw."""
     keyed = df.withColumn("_u", F.rand(seed))
-    keyed = keyed.withColumn("_salt", F.floor(F.col("_u") * 1e9).cast("long") % salts)
-    local = Window.partitionBy(*group_cols, "_salt").orderBy("_u")
-    survivors = keyed.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= m)
-    whole = Window.partitionBy(*group_cols).orderBy("_u")
-    return (
-        survivors.withColumn("_r", F.row_number().over(whole))
-        .where(F.col("_r") <= m)
-        .drop("_u", "_salt", "_r")
-    )
+    window = Window.partitionBy(*group_cols).orderBy("_u")
+    return keyed.withColumn("_r", F.row_number().over(window)).where(F.col("_r") <= m).drop("_u", "_r")

@@ -1,10 +1,10 @@
-"""Top-n rows per group that keep ties, without sorting a whole group in one task.
+"""Top-n rows per group that keep ties.
 
-A plain ``rank()`` window sends every row of a group to one task.  Here rows
-are first spread over ``salts`` sub-groups (by a hash of a row column) and each
-sub-group keeps its own rank <= n; any row whose rank in the whole group is
-<= n also has rank <= n in its sub-group, so the final ``rank()`` over the
-survivors (at most n-plus-ties per sub-group) is exact.
+``rank() <= n`` over a window is planned by Spark with a window group limit:
+each task keeps only its own top n (plus ties) per group *before* the shuffle,
+so a group holding a large share of the rows arrives at its final task already
+cut down to n rows per upstream task.  Any row whose rank in the whole group
+is <= n also has rank <= n within its task, so the result is exact.
 """
 
 from __future__ import annotations
@@ -14,21 +14,8 @@ from pyspark.sql import functions as F
 
 
 def top_n_with_ties(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    n: int,
-    salt_cols: list[str],
-    salts: int = 64,
-    rank_col: str = "rank",
+    df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_col: str = "rank"
 ) -> DataFrame:
     """Rows of each group whose rank (1 + rows strictly before them) is <= n."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
-    local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    survivors = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= n)
-    whole = Window.partitionBy(*group_cols).orderBy(*order)
-    return (
-        survivors.withColumn(rank_col, F.rank().over(whole))
-        .where(F.col(rank_col) <= n)
-        .drop("_salt", "_local")
-    )
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= n)

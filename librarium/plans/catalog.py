@@ -20,6 +20,7 @@ from ..functions.isbn import has_isbn, isbn_status, pair_consistent
 from ..functions.keys import stripped_payload
 from ..functions.values import first_year, normalized_text
 from ..operators.components import connected_components, with_component_sizes
+from ..operators.joins import spread_key
 from ..operators.latest import latest_per_key
 from ..operators.pairs import distinct_sorted, unordered_pairs
 from ..sources.schemas import author_fields, edition_fields
@@ -177,28 +178,41 @@ def orphan_author_refs(edition_dump: DataFrame, authors: DataFrame) -> DataFrame
 def orphan_rating_refs(ratings: DataFrame, edition_dump: DataFrame) -> DataFrame:
     """Ratings whose work, or else whose edition, is missing from every edition dump.
 
-    Ratings are first counted per (work_key, edition_key), so the joins see one
-    row per distinct pair however heavily a work is rated.
+    Ratings are first counted per (work_key, edition_key), so the lookups of
+    known works and editions see one row per distinct pair however heavily a
+    work is rated.  The lookups are outer joins with a flag, which keeps them
+    after the counting (an anti-join would be pushed below it).
     """
     parsed = parse_records(edition_dump, edition_fields("key", "works"))
-    known_works = parsed.select(F.explode(_keys_of(F.col("works"))).alias("work_key")).distinct()
-    known_editions = parsed.where(F.col("key").isNotNull()).select(F.col("key").alias("edition_key")).distinct()
+    known_works = (
+        parsed.select(F.explode(_keys_of(F.col("works"))).alias("work_key"))
+        .distinct()
+        .withColumn("_work_known", F.lit(True))
+    )
+    known_editions = (
+        parsed.where(F.col("key").isNotNull())
+        .select(F.col("key").alias("_ek"))
+        .distinct()
+        .withColumn("_edition_known", F.lit(True))
+    )
     counted = (
         ratings.where(F.col("work_key").isNotNull())
         .groupBy("work_key", "edition_key")
         .agg(F.count("*").alias("ratings"))
     )
-    unknown_work = counted.join(known_works, "work_key", "left_anti").withColumn(
-        "reason", F.lit("work_unknown")
+    usable = F.col("edition_key").isNotNull() & (F.col("edition_key") != "")
+    flagged = (
+        counted.join(known_works, "work_key", "left")
+        .select("*", usable.alias("_usable"), spread_key(F.col("edition_key"), usable).alias("_jk"))
+        .join(known_editions, (F.col("_jk") == F.col("_ek")) & F.col("_usable"), "left")
     )
-    unknown_edition = (
-        counted.join(known_works, "work_key", "left_semi")
-        .where(F.col("edition_key").isNotNull() & (F.col("edition_key") != ""))
-        .join(known_editions, "edition_key", "left_anti")
-        .withColumn("reason", F.lit("edition_unknown"))
+    reason = F.when(F.col("_work_known").isNull(), "work_unknown").when(
+        F.col("_usable") & F.col("_edition_known").isNull(), "edition_unknown"
+    )
+    return (
+        flagged.select("work_key", "edition_key", reason.alias("reason"), "ratings")
+        .where(F.col("reason").isNotNull())
     )
-    cols = ["work_key", "edition_key", "reason", "ratings"]
-    return unknown_work.select(*cols).unionByName(unknown_edition.select(*cols))
 
 
 def publish_year_histogram(edition_dump: DataFrame) -> DataFrame:

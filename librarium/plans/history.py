@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.jsontext import has_top_level, is_json_object
+from ..operators.joins import spread_key
 from ..operators.latest import latest_per_key
 
 HISTORY_COLUMNS = ["isbn", "run_id", "fetched_at", "result", "error", "body"]
@@ -59,14 +60,17 @@ def pending_isbns(books: DataFrame, history: DataFrame | None) -> DataFrame:
     """Bronze book rows whose ISBN still needs a lookup (column isbn).
 
     Pending: null isbn, no stored answer, or a stored answer without 'kind'.
-    Rows with a null isbn never join, so they skip the shuffle altogether.
-    ``history`` None means no history at all (a cold start).
+    Null ISBNs never match; they join on a spread-out filler key so that many
+    of them cannot crowd one shuffle partition.  ``history`` None means no
+    history at all (a cold start).
     """
     isbns = books.select("isbn")
     if history is None:
         return isbns
-    known = isbns.where(F.col("isbn").isNotNull()).join(settled_isbns(history), "isbn", "left_anti")
-    return isbns.where(F.col("isbn").isNull()).unionByName(known)
+    usable = F.col("isbn").isNotNull()
+    keyed = isbns.select("isbn", usable.alias("_usable"), spread_key(F.col("isbn"), usable).alias("_jk"))
+    settled = settled_isbns(history).select(F.col("isbn").alias("_settled"))
+    return keyed.join(settled, (F.col("_jk") == F.col("_settled")) & F.col("_usable"), "left_anti").select("isbn")
 
 
 def lookup_requests(books: DataFrame, history: DataFrame | None) -> DataFrame:

@@ -3,8 +3,8 @@
 A valid rating is a Bronze row whose rating text is exactly '1'..'5'; identical
 rows are distinct ratings.  One work draws a large share of all ratings, so
 every job here aggregates by key with partial (map-side) aggregation before any
-shuffle, and windows only ever run over already-aggregated rows (a work's
-months, a year's candidate works), never over raw ratings of one key.
+shuffle; windows run over already-aggregated rows (a work's months) or under a
+rank/row-number limit that Spark applies per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.values import star_rating
 from ..operators.sampling import stratified_sample
 from ..operators.sketches import frequent_items
+from ..operators.joins import spread_key
 from ..operators.topn import top_n_with_ties
 
 
@@ -129,7 +130,7 @@ def work_rank_by_year(ratings: DataFrame, n: int = 10) -> DataFrame:
         .groupBy(F.year("date").alias("year"), "work_key")
         .agg(F.count("*").alias("ratings"))
     )
-    ranked = top_n_with_ties(per_year, ["year"], [F.col("ratings").desc()], n, salt_cols=["work_key"])
+    ranked = top_n_with_ties(per_year, ["year"], [F.col("ratings").desc()], n)
     return ranked.select("year", "work_key", "ratings", F.col("rank").cast("int").alias("rank"))
 
 
@@ -137,18 +138,16 @@ def ratings_enriched(ratings: DataFrame, current: DataFrame) -> DataFrame:
     """Every Bronze rating with the ISBN and title of its edition in the current
     catalog (null when the edition key is null, '' or unknown).
 
-    Rows without a usable edition key never enter the join; the rest join on
-    edition_key, where adaptive execution splits skewed keys.
+    Ratings without a usable edition key (often most of them) get a spread-out
+    filler key that never matches, so they neither skip the single scan nor
+    pile up in one shuffle partition; skewed real keys are split by adaptive
+    execution.
     """
-    editions = current.select(F.col("key").alias("edition_key"), "isbn", "title")
-    keyed = F.col("edition_key").isNotNull() & (F.col("edition_key") != "")
-    cols = ["work_key", "edition_key", "rating", "date", "isbn", "title"]
-    joined = ratings.where(keyed).join(editions, "edition_key", "left").select(*cols)
-    unkeyed = ratings.where(~keyed | F.col("edition_key").isNull()).select(
-        "work_key", "edition_key", "rating", "date",
-        F.lit(None).cast("string").alias("isbn"), F.lit(None).cast("string").alias("title"),
-    )
-    return joined.unionByName(unkeyed)
+    editions = current.select(F.col("key").alias("_ek"), "isbn", "title")
+    usable = F.col("edition_key").isNotNull() & (F.col("edition_key") != "")
+    keyed = ratings.select("*", usable.alias("_usable"), spread_key(F.col("edition_key"), usable).alias("_jk"))
+    joined = keyed.join(editions, (F.col("_jk") == F.col("_ek")) & F.col("_usable"), "left")
+    return joined.select("work_key", "edition_key", "rating", "date", "isbn", "title")
 
 
 def rating_source_comparison(ratings: DataFrame, current: DataFrame, books: DataFrame) -> DataFrame:

@@ -59,3 +59,19 @@ def test_view_plan_prunes_and_aggregates_partially(spark, tables):
     physical = _plan(df)
     assert physical.count("Exchange") == 2
     assert "partial_max" in text and "partial_collect_set" in text
+
+
+def test_group_limits_apply_before_the_shuffle(spark, tables):
+    for name, fn in (("work_rank_by_year", "rank"), ("ratings_sample_by_work", "row_number")):
+        lines = _plan(getattr(queries, name)(spark, tables["sf0.001"])).splitlines()
+        final = next(i for i, l in enumerate(lines) if "WindowGroupLimit" in l and "Final" in l)
+        partial = next(i for i, l in enumerate(lines) if "WindowGroupLimit" in l and "Partial" in l)
+        assert fn in lines[final], name
+        assert any("Exchange" in l for l in lines[final:partial]), name
+
+
+def test_unusable_keys_are_spread_not_split(spark, tables):
+    for name in ("ratings_enriched", "pending_isbns"):
+        plan = _plan(getattr(queries, name)(spark, tables["sf0.001"]))
+        assert plan.count("FileScan parquet") == 2, name
+        assert "_usable" in plan, name
