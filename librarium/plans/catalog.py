@@ -29,13 +29,9 @@ from .bronze import book_identifiers, parse_records
 REMOVED_TYPES = ["delete", "redirect"]
 
 
-def _current_records(
-    dump: DataFrame, schema_of: Callable[..., StructType], fields: list[str]
-) -> DataFrame:
-    heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"])
-    winners = latest_per_key(
-        heads.where(F.col("key").isNotNull()), ["key"], ["revision", "dump_date", "line"]
-    )
+def _live_records(winners: DataFrame, schema_of: Callable[..., StructType], fields: list[str]) -> DataFrame:
+    """Parse the winning lines (key, revision, dump_date, line) and drop keys
+    whose current record is a delete or redirect."""
     wanted = [f for f in fields if f not in ("key", "revision", "type")]
     parsed = winners.select(
         "key",
@@ -49,6 +45,45 @@ def _current_records(
     )
 
 
+def _current_records(
+    dump: DataFrame, schema_of: Callable[..., StructType], fields: list[str]
+) -> DataFrame:
+    heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"])
+    winners = latest_per_key(
+        heads.where(F.col("key").isNotNull()), ["key"], ["revision", "dump_date", "line"]
+    )
+    return _live_records(winners, schema_of, fields)
+
+
+def upsert_current(dump: DataFrame, state_path: str, schema_of: Callable[..., StructType] = edition_fields) -> None:
+    """Upsert a batch of dump lines into a stored table of current records.
+
+    The state keeps, per key, the winning line (greatest revision, then dump
+    date, then line text) including delete and redirect records, so a later
+    batch holding an older revision can never bring a removed key back.
+    Applying dumps one at a time gives the same state as applying them all at
+    once; the state is replaced atomically, so a rerun after a stop is safe.
+    Read the current records with ``current_from_state``.
+    """
+    from ..sources.sinks import path_exists, replace_atomically
+
+    spark = dump.sparkSession
+    heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"]).where(
+        F.col("key").isNotNull()
+    ).select("key", "revision", "dump_date", "line")
+    if path_exists(spark, state_path):
+        heads = spark.read.parquet(state_path).select("key", "revision", "dump_date", "line").unionByName(heads)
+    replace_atomically(latest_per_key(heads, ["key"], ["revision", "dump_date", "line"]), state_path)
+
+
+def current_from_state(
+    state: DataFrame, fields: list[str], schema_of: Callable[..., StructType] = edition_fields
+) -> DataFrame:
+    """Live current records (key, revision, dump_date and ``fields``) from an
+    upserted state: tombstones (delete, redirect) are dropped here."""
+    return _live_records(state, schema_of, fields)
+
+
 def current_edition_records(edition_dump: DataFrame, fields: list[str]) -> DataFrame:
     """Per live edition key, the requested fields of its current record
     (with key, revision and dump_date); no ISBN test."""
@@ -396,10 +431,14 @@ def enrichment_coverage(edition_dump: DataFrame, history: DataFrame) -> DataFram
     """Per catalog language (first language key of the current record, null a
     group): live editions and how many are matched, unmatched, unsettled or
     never tried at the lookup service."""
+    usable = F.col("isbn").isNotNull()
     current = edition_current(edition_dump, extra=["languages"]).select(
-        "isbn", F.get(F.col("languages"), 0).getField("key").alias("language")
+        spread_key(F.col("isbn"), usable).alias("_jk"),
+        usable.alias("_usable"),
+        F.get(F.col("languages"), 0).getField("key").alias("language"),
     )
-    with_status = current.join(lookup_status(history), "isbn", "left").select(
+    status = lookup_status(history).select(F.col("isbn").alias("_sk"), "status")
+    with_status = current.join(status, (F.col("_jk") == F.col("_sk")) & F.col("_usable"), "left").select(
         "language", F.coalesce(F.col("status"), F.lit("never_tried")).alias("status")
     )
     return with_status.groupBy("language").agg(

@@ -97,3 +97,33 @@ def test_rating_versions_merge(spark, tables, lake):
         assert current.where("is_current").groupBy("isbn").count().where("count > 1").count() == 0
     assert _rows(spark.read.parquet(versions)) == _rows(book_rating_history(history))
     assert merge_rating_versions(history, versions, runs) == []
+
+
+def test_current_records_upserted_one_dump_at_a_time(spark, tables, lake):
+    from librarium.plans.catalog import current_from_state, edition_current, upsert_current
+    from librarium.sources.schemas import author_fields
+
+    raw = RawTables(spark, tables["odd"])
+    for dump, schema_of, fields in (
+        (raw.edition_dump, None, ["title", "isbn_10", "isbn_13"]),
+        (raw.author_dump, author_fields, ["name", "personal_name"]),
+    ):
+        state = f"{lake}/state-{fields[0]}"
+        kwargs = {} if schema_of is None else {"schema_of": schema_of}
+        dates = sorted(r[0] for r in dump.select("dump_date").distinct().collect())
+        for d in reversed(dates):
+            upsert_current(dump.where(F.col("dump_date") == d), state, **kwargs)
+        upsert_current(dump.where(F.col("dump_date") == dates[0]), state, **kwargs)
+        got = current_from_state(spark.read.parquet(state), fields, **kwargs)
+        if schema_of is None:
+            from librarium.functions.isbn import has_isbn
+            from librarium.plans.bronze import book_identifiers
+
+            got = got.where(has_isbn(F.col("isbn_10"), F.col("isbn_13"))).select(
+                "key", "title", *book_identifiers(F.col("isbn_10"), F.col("isbn_13")), "revision", "dump_date"
+            )
+            assert _rows(got) == _rows(edition_current(dump))
+        else:
+            from librarium.plans.catalog import current_author_records
+
+            assert _rows(got) == _rows(current_author_records(dump, fields))
