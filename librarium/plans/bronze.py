@@ -22,13 +22,21 @@ BRONZE_BOOK_COLUMNS = ["key", "title", "isbn_10", "isbn_13", "isbn"]
 BRONZE_RATING_COLUMNS = ["work_key", "edition_key", "rating", "date"]
 
 
-def parse_records(dump: DataFrame, schema: StructType, keep: list[str] = ()) -> DataFrame:
-    """Lines whose stripped payload is a JSON object, parsed under ``schema``.
+def parse_records(
+    dump: DataFrame, schema: StructType, keep: list[str] = (), strip: str = "text"
+) -> DataFrame:
+    """Lines whose payload is a JSON object, parsed under ``schema``.
 
     Returns the record's fields at top level plus the ``keep`` columns of the
     dump.  A field of an unfitting JSON type is null; other fields survive.
+    ``strip="text"`` removes key namespaces from the whole payload before
+    parsing (the catalog's convention, which also rewrites '/word/' inside
+    titles); ``strip="keys"`` parses the payload as it is and leaves the
+    namespaces for the caller to strip from key fields only.
     """
-    payload = stripped_payload(F.col("line"))
+    if strip not in ("text", "keys"):
+        raise ValueError("strip must be 'text' or 'keys'")
+    payload = stripped_payload(F.col("line")) if strip == "text" else json_payload(F.col("line"))
     return (
         dump.select(*keep, payload.alias("_payload"))
         .where(is_json_object(F.col("_payload")))
@@ -44,15 +52,19 @@ def book_identifiers(isbn_10: Column, isbn_13: Column) -> list[Column]:
     return [i10.alias("isbn_10"), i13.alias("isbn_13"), F.coalesce(i13, i10).alias("isbn")]
 
 
-def bronze_books(edition_dump: DataFrame) -> DataFrame:
+def bronze_books(edition_dump: DataFrame, strip: str = "text") -> DataFrame:
     """One row per edition line that parses and carries an ISBN array.
 
     key and title are kept as parsed (namespaces stripped); isbn_10 / isbn_13 are
     the cleaned first elements; isbn prefers isbn_13.  Repeated lines repeat.
+    With ``strip="keys"`` only the key loses its namespace and titles stay intact.
     """
-    records = parse_records(edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"))
+    records = parse_records(
+        edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"), strip=strip
+    )
+    key = F.col("key") if strip == "text" else strip_key_namespaces(F.col("key"))
     return records.where(has_isbn(F.col("isbn_10"), F.col("isbn_13"))).select(
-        "key", "title", *book_identifiers(F.col("isbn_10"), F.col("isbn_13"))
+        key.alias("key"), "title", *book_identifiers(F.col("isbn_10"), F.col("isbn_13"))
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ..functions.jsontext import has_top_level
 from ..operators.flatten import flatten
@@ -72,20 +72,38 @@ def _volume_path(volume: Column, path: str) -> Column:
     return col
 
 
-def silver_rows(answers: DataFrame) -> DataFrame:
-    """Silver rows from (isbn, body) answers: one per answer with an items array."""
-    parsed = answers.select("isbn", F.from_json("body", _items_schema(SILVER_VOLUME)).alias("_r"))
+def _silver_volume(rating_type: str) -> StructType:
+    if rating_type == "double":
+        return SILVER_VOLUME
+    if rating_type != "long":
+        raise ValueError("rating_type must be 'double' or 'long'")
+    info = StructType(
+        [
+            StructField(f.name, LongType(), True) if f.name == "averageRating" else f
+            for f in SILVER_VOLUME["volumeInfo"].dataType.fields
+        ]
+    )
+    return fields_of(SILVER_VOLUME, "selfLink").add("volumeInfo", info)
+
+
+def silver_rows(answers: DataFrame, rating_type: str = "double") -> DataFrame:
+    """Silver rows from (isbn, body) answers: one per answer with an items array.
+
+    ``rating_type="long"`` reads averageRating as an integer, so fractional
+    ratings become null (the legacy table type); the default keeps 4 and 4.5.
+    """
+    parsed = answers.select("isbn", F.from_json("body", _items_schema(_silver_volume(rating_type))).alias("_r"))
     first = F.get(F.col("_r.items"), 0)
     return parsed.where(F.col("_r.items").isNotNull()).select(
         "isbn", *[_volume_path(first, path).alias(name) for name, path in SILVER_FIELDS]
     )
 
 
-def silver_books(history: DataFrame) -> DataFrame:
+def silver_books(history: DataFrame, rating_type: str = "double") -> DataFrame:
     """The Silver book table: one typed row per ISBN from the first volume of its
     stored answer (even one describing another book).  ``items: []`` gives a
     row that is null except for isbn; an answer without items gives none."""
-    return silver_rows(stored_answers(history).select("isbn", "body"))
+    return silver_rows(stored_answers(history).select("isbn", "body"), rating_type)
 
 
 def flatten_responses(history: DataFrame) -> DataFrame:

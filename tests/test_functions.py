@@ -158,3 +158,27 @@ def test_rating_lines(spark):
         lines[4]: "bad_rating",
         lines[6]: "extra_fields",
     }
+
+
+def test_strip_keys_only_keeps_titles(spark):
+    # An edition line made up for the test.
+    line = '/type/edition\t/books/OL1M\t{"key":"/books/OL1M","title":"Either/Or/Both","isbn_10":["1"]}'
+    dump = spark.createDataFrame([(line, dt.date(2026, 10, 31))], "line string, dump_date date")
+    assert bronze_books(dump).first()["title"] == "EitherBoth"
+    row = bronze_books(dump, strip="keys").first()
+    assert (row["key"], row["title"]) == ("OL1M", "Either/Or/Both")
+
+
+def test_legacy_integer_ratings(spark):
+    from librarium.plans.silver import silver_rows
+
+    # Answers made up for the test.
+    answers = spark.createDataFrame(
+        [("1", '{"items":[{"volumeInfo":{"averageRating":4.5,"ratingsCount":2}}]}'),
+         ("2", '{"items":[{"volumeInfo":{"averageRating":4,"ratingsCount":3}}]}')],
+        "isbn string, body string",
+    )
+    as_double = {r["isbn"]: r["average_rating"] for r in silver_rows(answers).collect()}
+    as_long = {r["isbn"]: (r["average_rating"], r["ratings_count"]) for r in silver_rows(answers, "long").collect()}
+    assert as_double == {"1": 4.5, "2": 4.0}
+    assert as_long == {"1": (None, 2), "2": (4, 3)}
