@@ -559,3 +559,46 @@ def near_duplicate_titles(edition_dump: DataFrame) -> DataFrame:
     return editions.join(stats.where(F.col("group_works") >= 2), "group_key").select(
         "key", "title", "work_key", "group_key", "group_titles", "group_editions", "group_works"
     )
+
+
+def author_rating_summary(author_dump: DataFrame, edition_dump: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per current author: the distinct works of their live editions, how many
+    of those works have valid ratings, and the count and mean of those ratings.
+
+    Ratings are reduced to one row per work before joining, so a work holding
+    a large share of all ratings costs one row, and a work shared by several
+    authors counts for each of them.
+    """
+    from ..functions.values import star_rating
+
+    per_work = (
+        ratings.select("work_key", star_rating(F.col("rating")).alias("stars"))
+        .where(F.col("work_key").isNotNull() & F.col("stars").isNotNull())
+        .groupBy("work_key")
+        .agg(F.count("*").alias("_n"), F.sum("stars").alias("_s"))
+    )
+    recs = current_edition_records(edition_dump, ["authors", "works"])
+    author_works = (
+        recs.select(F.explode(_keys_of(F.col("authors"))).alias("author_key"), _keys_of(F.col("works")).alias("_w"))
+        .select("author_key", F.explode("_w").alias("work_key"))
+        .distinct()
+    )
+    per_author = (
+        author_works.join(per_work, "work_key", "left")
+        .groupBy("author_key")
+        .agg(
+            F.count("*").alias("works"),
+            F.count("_n").alias("rated_works"),
+            F.sum("_n").alias("_n"),
+            F.sum("_s").alias("_s"),
+        )
+    )
+    authors = author_current(author_dump).select(F.col("key").alias("author_key"), "name")
+    return authors.join(per_author, "author_key", "left").select(
+        "author_key",
+        "name",
+        F.coalesce(F.col("works"), F.lit(0)).cast("long").alias("works"),
+        F.coalesce(F.col("rated_works"), F.lit(0)).cast("long").alias("rated_works"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("ratings"),
+        (F.col("_s") / F.col("_n")).alias("avg_rating"),
+    )

@@ -426,3 +426,8 @@ def category_prediction(spark: SparkSession, root: str) -> DataFrame:
     from .plans import ml
 
     return ml.category_prediction(_raw(spark, root).edition_dump, _books(spark, root))
+
+
+def author_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return catalog.author_rating_summary(raw.author_dump, raw.edition_dump, _bronze_ratings(spark, root))
