@@ -36,11 +36,9 @@ from .history import HISTORY_COLUMNS, lookup_requests
 Fetcher = Callable[[str], str]
 FetcherFactory = Callable[[], Fetcher]
 
-LOOKUP_URL = "https://www.googleapis.com/books/v1/volumes?q=isbn:"
-
-
-def http_fetcher_factory(prefix: str = LOOKUP_URL, timeout: float = 20.0) -> FetcherFactory:
-    """Fetchers that GET ``prefix + isbn`` and return the body text."""
+def http_fetcher_factory(prefix: str, timeout: float = 20.0) -> FetcherFactory:
+    """Fetchers that GET ``prefix + isbn`` (the service's volume search by
+    ISBN, e.g. ``https://<service>/volumes?q=isbn:``) and return the body text."""
 
     def factory() -> Fetcher:
         import urllib.parse
