@@ -33,7 +33,6 @@ def spark():
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "6g")
-        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

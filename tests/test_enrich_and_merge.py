@@ -127,3 +127,21 @@ def test_current_records_upserted_one_dump_at_a_time(spark, tables, lake):
             from librarium.plans.catalog import current_author_records
 
             assert _rows(got) == _rows(current_author_records(dump, fields))
+
+
+def test_url_fetcher_through_file_urls(spark, scratch_dir):
+    from pathlib import Path
+
+    from librarium.plans.enrich import http_fetcher_factory, lookup
+
+    folder = Path(scratch_dir.replace("file:", "")) / f"service-{uuid.uuid4().hex}"
+    folder.mkdir(parents=True)
+    # Answers made up for the test, served as files instead of over the network.
+    (folder / "111").write_text(json.dumps({"kind": "books#volumes", "totalItems": 0}))
+    (folder / "222").write_text("[1, 2]")
+    requests = spark.createDataFrame([("111",), ("222",), ("333",)], "isbn string")
+    rows = {r["isbn"]: r for r in lookup(requests, http_fetcher_factory(f"file://{folder}/"), 7, 2).collect()}
+    assert rows["111"]["result"] == "OK" and json.loads(rows["111"]["body"])["isbn"] == "111"
+    assert rows["222"]["result"] == "Error" and "not a JSON object" in rows["222"]["error"]
+    assert rows["333"]["result"] == "Error" and rows["333"]["body"] is None
+    assert {r["run_id"] for r in rows.values()} == {7}
