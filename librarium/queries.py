@@ -32,300 +32,370 @@ def _bronze_ratings(spark: SparkSession, root: str) -> DataFrame:
 # Bronze ---------------------------------------------------------------------
 
 def bronze_books(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze books: one row per edition line with an ISBN array; key, title and cleaned ISBNs."""
     return bronze.bronze_books(_raw(spark, root).edition_dump)
 
 
 def bronze_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze ratings: every ratings line split into work key, edition key, rating text and date."""
     return _bronze_ratings(spark, root)
 
 
 def bronze_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze authors: every author line that holds a JSON object, typed under the author schema."""
     return bronze.bronze_authors(_raw(spark, root).author_dump)
 
 
 def edition_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Edition lines the Bronze ingest drops, with the reason (no_json, bad_json, no_isbn)."""
     return bronze.edition_quarantine(_raw(spark, root).edition_dump)
 
 
 def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings lines that cannot give a usable rating, with the first failing test."""
     return bronze.rating_quarantine(_raw(spark, root).rating_dump)
 
 
 # Live catalog -----------------------------------------------------------------
 
 def edition_current(spark: SparkSession, root: str) -> DataFrame:
+    """Live editions at their current revision across all dumps, deletes and redirects applied."""
     return catalog.edition_current(_raw(spark, root).edition_dump)
 
 
 def edition_dump_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change feed of the latest edition dump: keys added, updated, deleted or redirected."""
     return catalog.edition_dump_changes(_raw(spark, root).edition_dump)
 
 
 def author_current(spark: SparkSession, root: str) -> DataFrame:
+    """Live authors at their current revision across all author dumps."""
     return catalog.author_current(_raw(spark, root).author_dump)
 
 
 def shared_isbns(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs held by two or more live editions, which make lookups ambiguous."""
     return catalog.shared_isbns(catalog.edition_current(_raw(spark, root).edition_dump))
 
 
 def edition_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Edition lines repeated within the same dump, a sign of a faulty export."""
     return catalog.edition_exact_duplicates(_raw(spark, root).edition_dump)
 
 
 def isbn_checksum_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct Bronze ISBN classified by shape and check digit."""
     return catalog.isbn_checksum_audit(bronze_books(spark, root))
 
 
 def isbn_pair_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each edition's ISBN-10 and ISBN-13 denote the same book."""
     return catalog.isbn_pair_consistency(bronze_books(spark, root))
 
 
 def title_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog title against the looked-up title of the same ISBN, after normalization."""
     current = catalog.edition_current(_raw(spark, root).edition_dump)
     return catalog.title_agreement(current, _books(spark, root))
 
 
 def orphan_author_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Author keys referenced by editions that have no current author record."""
     raw = _raw(spark, root)
     return catalog.orphan_author_refs(raw.edition_dump, catalog.author_current(raw.author_dump))
 
 
 def orphan_rating_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings that name works or editions missing from every edition dump."""
     return catalog.orphan_rating_refs(_bronze_ratings(spark, root), _raw(spark, root).edition_dump)
 
 
 def publish_year_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Live editions per publication year read from the free-form publish date."""
     return catalog.publish_year_histogram(_raw(spark, root).edition_dump)
 
 
 def author_bibliography(spark: SparkSession, root: str) -> DataFrame:
+    """Per current author: live editions, distinct works and editions with an ISBN."""
     raw = _raw(spark, root)
     return catalog.author_bibliography(raw.author_dump, raw.edition_dump)
 
 
 def work_edition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per work: live editions, those with an ISBN, languages and publisher count."""
     return catalog.work_edition_summary(_raw(spark, root).edition_dump)
 
 
 def publisher_edition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher name: live editions and distinct works."""
     return catalog.publisher_edition_counts(_raw(spark, root).edition_dump)
 
 
 def subject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live editions per subject heading."""
     return catalog.subject_counts(_raw(spark, root).edition_dump)
 
 
 def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of authors sharing live editions, with the number they share."""
     return catalog.coauthor_pairs(_raw(spark, root).edition_dump)
 
 
 def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
+    """Co-authorship networks, each labelled by its least author key."""
     return catalog.coauthor_components(_raw(spark, root).edition_dump)
 
 
 def edition_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Live editions clustered transitively by shared ISBN or shared work."""
     return catalog.edition_clusters(_raw(spark, root).edition_dump)
 
 
 def author_alias_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every name an author is known by, with where it first comes from."""
     return catalog.author_alias_names(_raw(spark, root).author_dump)
 
 
 def author_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized names shared by two or more current author keys."""
     return catalog.author_name_collisions(_raw(spark, root).author_dump)
 
 
 # Lookup history ---------------------------------------------------------------
 
 def pending_isbns(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze book rows whose ISBN still needs a lookup (never answered, or no 'kind')."""
     raw = _raw(spark, root)
     return history.pending_isbns(bronze.bronze_books(raw.edition_dump), raw.lookup_responses)
 
 
 def pending_isbns_cold(spark: SparkSession, root: str) -> DataFrame:
+    """Pending ISBNs when there is no lookup history at all: every Bronze book row."""
     return history.pending_isbns(bronze_books(spark, root), None)
 
 
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct non-null pending ISBNs one enrichment run must request."""
     raw = _raw(spark, root)
     return history.lookup_requests(bronze.bronze_books(raw.edition_dump), raw.lookup_responses)
 
 
 def response_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest stored answer per ISBN with its run, time, counts and number of attempts."""
     return history.response_latest(_raw(spark, root).lookup_responses)
 
 
 def lookup_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per lookup run: requests, outcomes and the span of fetch times."""
     return history.lookup_run_summary(_raw(spark, root).lookup_responses)
 
 
 def retry_queue(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs tried but not settled, with attempts, failures and the last try."""
     return history.retry_queue(_raw(spark, root).lookup_responses)
 
 
 def stale_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Settled ISBNs whose stored answer is older than 30 days before the latest fetch."""
     return history.stale_answers(_raw(spark, root).lookup_responses)
 
 
 def failure_holdback(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs whose latest lookups failed three or more times in a row."""
     return history.failure_holdback(_raw(spark, root).lookup_responses)
 
 
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup history without exact repeated rows."""
     return history.history_compaction(_raw(spark, root).lookup_responses)
 
 
 def response_schema_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf paths of the JSON schema of all answer bodies against the declared one."""
     return history.response_schema_inferred(_raw(spark, root).lookup_responses, RESPONSE_SCHEMA)
 
 
 # Silver ------------------------------------------------------------------------
 
 def silver_books(spark: SparkSession, root: str) -> DataFrame:
+    """Silver books: one typed row per ISBN from the first volume of its stored answer."""
     return _books(spark, root)
 
 
 def flatten_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored answer flattened to dot-named columns over all declared leaves."""
     return silver.flatten_responses(_raw(spark, root).lookup_responses)
 
 
 def volume_sale_access(spark: SparkSession, root: str) -> DataFrame:
+    """Sale and access facts of the first volume of each matched stored answer."""
     return silver.volume_sale_access(_raw(spark, root).lookup_responses)
 
 
 def volume_isbn_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs whose stored answer's first volume does not list the requested ISBN."""
     return silver.volume_isbn_mismatch(_raw(spark, root).lookup_responses)
 
 
 def unmatched_isbns(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs answered with a 'kind' but no items."""
     return silver.unmatched_isbns(_raw(spark, root).lookup_responses)
 
 
 def book_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each book's service rating, one per change (valid from / to)."""
     return silver.book_rating_history(_raw(spark, root).lookup_responses)
 
 
 def ebook_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """List and retail price statistics per sale country and currency."""
     return silver.ebook_price_summary(_raw(spark, root).lookup_responses)
 
 
 def category_page_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Page-count statistics per service category, with the exact median."""
     return silver.category_page_stats(_books(spark, root))
 
 
 def approx_median_pages_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median page count per service category."""
     return silver.approx_median_pages_by_category(_books(spark, root))
 
 
 def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of service categories found on the same book, with the book count."""
     return silver.category_cooccurrence(_books(spark, root))
 
 
 # Gold ----------------------------------------------------------------------------
 
 def authors_view(spark: SparkSession, root: str) -> DataFrame:
+    """Gold authors view, counted over author x category pairs."""
     return gold.view_by_pairs(_books(spark, root), "authors")
 
 
 def categories_view(spark: SparkSession, root: str) -> DataFrame:
+    """Gold categories view, counted over author x category pairs."""
     return gold.view_by_pairs(_books(spark, root), "categories")
 
 
 def languages_view(spark: SparkSession, root: str) -> DataFrame:
+    """Gold languages view, counted over author x category pairs."""
     return gold.view_by_pairs(_books(spark, root), "languages")
 
 
 def publishers_view(spark: SparkSession, root: str) -> DataFrame:
+    """Gold publishers view, counted over author x category pairs."""
     return gold.view_by_pairs(_books(spark, root), "publishers")
 
 
 def authors_view_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Authors view that counts each book once per author."""
     return gold.view_by_book(_books(spark, root), "authors")
 
 
 def categories_view_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Categories view that counts each book once per category."""
     return gold.view_by_book(_books(spark, root), "categories")
 
 
 def languages_view_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Languages view that counts each book once per language."""
     return gold.view_by_book(_books(spark, root), "languages")
 
 
 def publishers_view_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Publishers view that counts each book once per publisher."""
     return gold.view_by_book(_books(spark, root), "publishers")
 
 
 # Ratings ---------------------------------------------------------------------------
 
 def work_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per work: lines, valid ratings, their mean and date span."""
     return ratings.work_rating_summary(_bronze_ratings(spark, root))
 
 
 def edition_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition: count and mean of valid ratings and the works they name."""
     return ratings.edition_rating_summary(_bronze_ratings(spark, root))
 
 
 def rating_distribution_by_work(spark: SparkSession, root: str) -> DataFrame:
+    """Per work: valid ratings of each star value side by side."""
     return ratings.rating_distribution_by_work(_bronze_ratings(spark, root))
 
 
 def ratings_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: dated valid ratings, their mean and distinct works."""
     return ratings.ratings_monthly(_bronze_ratings(spark, root))
 
 
 def ratings_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Rating counts and means by year and month, with yearly subtotals and a total."""
     return ratings.ratings_rollup(_bronze_ratings(spark, root))
 
 
 def work_trailing_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per work and month: ratings that month and over the trailing twelve months."""
     return ratings.work_trailing_year(_bronze_ratings(spark, root))
 
 
 def top_rated_works(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 best-rated works with at least 20 valid ratings."""
     return ratings.top_rated_works(_bronze_ratings(spark, root))
 
 
 def work_rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the works ranked 10 or better by rating count, ties kept."""
     return ratings.work_rank_by_year(_bronze_ratings(spark, root))
 
 
 def ratings_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating with the ISBN and title of its edition in the live catalog."""
     current = catalog.edition_current(_raw(spark, root).edition_dump)
     return ratings.ratings_enriched(_bronze_ratings(spark, root), current)
 
 
 def rating_source_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per ISBN: dump ratings against the service's average rating and count."""
     current = catalog.edition_current(_raw(spark, root).edition_dump)
     return ratings.rating_source_comparison(_bronze_ratings(spark, root), current, _books(spark, root))
 
 
 def approx_rating_quantiles_by_work(spark: SparkSession, root: str) -> DataFrame:
+    """Per work: exact count and approximate quartiles of valid ratings."""
     return ratings.approx_rating_quantiles_by_work(_bronze_ratings(spark, root))
 
 
 def approx_distinct_works_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: exact rating count and an HLL estimate of distinct works."""
     return ratings.approx_distinct_works_monthly(_bronze_ratings(spark, root))
 
 
 def heavy_hitter_works(spark: SparkSession, root: str) -> DataFrame:
+    """Works drawing at least 1% of all valid ratings, from bounded summaries."""
     return ratings.heavy_hitter_works(_bronze_ratings(spark, root))
 
 
 def ratings_sample_by_work(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 50 valid ratings per work, drawn uniformly without replacement."""
     return ratings.ratings_sample_by_work(_bronze_ratings(spark, root))
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog language: live editions matched, unmatched, unsettled or never tried."""
     raw = _raw(spark, root)
     return catalog.enrichment_coverage(raw.edition_dump, raw.lookup_responses)
 
 
 def approx_distinct_isbns_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher: exact edition count and an HLL estimate of distinct ISBNs."""
     return catalog.approx_distinct_isbns_by_publisher(_raw(spark, root).edition_dump)
 
 
 def edition_type_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared edition field: records carrying another JSON type in its place."""
     return catalog.edition_type_anomalies(_raw(spark, root).edition_dump)
 
 
@@ -364,6 +434,8 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def bronze_books_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze books maintained from edition lines read as a stream (restart-safe)."""
+
     from .sources.tables import EDITION_DUMP, stream_source
     from .streaming import jobs as streams
 
@@ -377,6 +449,8 @@ def bronze_books_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze ratings maintained from ratings lines read as a stream, exactly once."""
+
     from .sources.tables import RATING_DUMP, stream_source
     from .streaming import jobs as streams
 
@@ -386,6 +460,8 @@ def bronze_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count and mean of valid ratings, kept current as lines stream in."""
+
     from .sources.tables import RATING_DUMP, stream_source
     from .streaming import jobs as streams
 
@@ -395,6 +471,8 @@ def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_books_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver book table kept current from the lookup history read as a stream."""
+
     from .sources.tables import LOOKUP_RESPONSES, stream_source
     from .streaming import jobs as streams
 
@@ -419,15 +497,18 @@ def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
 # Learned ----------------------------------------------------------------------------
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Live editions whose titles are near copies (same normalized title) across works."""
     return catalog.near_duplicate_titles(_raw(spark, root).edition_dump)
 
 
 def category_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted service category for live editions the service did not categorize."""
     from .plans import ml
 
     return ml.category_prediction(_raw(spark, root).edition_dump, _books(spark, root))
 
 
 def author_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per current author: works of their live editions and the ratings of those works."""
     raw = _raw(spark, root)
     return catalog.author_rating_summary(raw.author_dump, raw.edition_dump, _bronze_ratings(spark, root))
