@@ -66,6 +66,10 @@ class Lake:
     def silver_books(self) -> str:
         return self.path("silver", "books")
 
+    @property
+    def enriched_ratings(self) -> str:
+        return self.path("silver", "enriched_ratings")
+
     def gold_view(self, view: str) -> str:
         return self.path("gold", f"{view}_view")
 
@@ -137,6 +141,8 @@ def refresh_gold(spark: SparkSession, lake: Lake, report: Report | None = None,
         written[view] = spark.read.parquet(path)
         key = gold.VIEWS[view][0]
         report.previews[view] = written[view].orderBy(key).limit(preview).collect()
+        for row in report.previews[view]:
+            log.info("%s view: %s", view, row.asDict())
     return gold.gold_union(written)
 
 
@@ -163,3 +169,30 @@ def refresh(raw: RawTables, lake: Lake, factory: FetcherFactory, concurrency: in
         report.counts[f"lookups.{row['result']}"] = int(row["count"])
     build_silver(full_history(spark, lake, raw.lookup_responses), lake, report)
     return refresh_gold(spark, lake, report), report
+
+
+def compact_history(spark: SparkSession, lake: Lake) -> Report:
+    """Rewrite the lake's lookup history without exact repeated rows, replacing
+    it atomically (readers see the old table or the new one, never a mix)."""
+    report = Report()
+    stored = read_history(spark, lake.lookup_history)
+    if stored is None:
+        return report
+    before = stored.count()
+    compacted = history.history_compaction(stored)
+    replace_atomically(compacted.repartition("run_id"), lake.lookup_history, partition_by=["run_id"])
+    report.counts["history_rows_before"] = before
+    report.counts["history_rows_after"] = read_history(spark, lake.lookup_history).count()
+    return report
+
+
+def write_enriched_ratings(raw: RawTables, lake: Lake) -> Report:
+    """Write every rating with the ISBN and title of its edition in the live catalog."""
+    from . import catalog, ratings
+
+    report = Report()
+    enriched = ratings.ratings_enriched(
+        bronze.bronze_ratings(raw.rating_dump), catalog.edition_current(raw.edition_dump)
+    )
+    _write_counted(enriched, lake.enriched_ratings, "enriched_ratings", report)
+    return report

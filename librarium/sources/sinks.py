@@ -39,7 +39,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def replace_atomically(df: DataFrame, path: str) -> None:
+def replace_atomically(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` without exposing a partial table.
 
     The new copy is committed under a fresh sibling folder first; then the old
@@ -49,7 +49,10 @@ def replace_atomically(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     token = uuid.uuid4().hex
     staged = f"{path.rstrip('/')}.staged-{token}"
-    df.write.mode("errorifexists").parquet(staged)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staged)
     fs, target = _fs(spark, path)
     _, staged_path = _fs(spark, staged)
     aside = None

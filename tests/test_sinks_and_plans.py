@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -75,3 +76,18 @@ def test_unusable_keys_are_spread_not_split(spark, tables):
         plan = _plan(getattr(queries, name)(spark, tables["sf0.001"]))
         assert plan.count("FileScan parquet") == 2, name
         assert "_usable" in plan, name
+
+
+def test_history_compaction_job(spark, tables, scratch_dir):
+    from librarium.plans.pipeline import compact_history, write_enriched_ratings
+
+    lake = Lake(f"{scratch_dir}/lake-{uuid.uuid4().hex}")
+    history = RawTables(spark, tables["odd"]).lookup_responses
+    history.write.partitionBy("run_id").parquet(lake.lookup_history)
+    report = compact_history(spark, lake)
+    distinct = history.distinct().count()
+    assert report.counts["history_rows_before"] == history.count() > distinct
+    assert report.counts["history_rows_after"] == distinct
+    assert any(p.name.startswith("run_id=") for p in Path(lake.lookup_history.replace("file:", "")).iterdir())
+    report = write_enriched_ratings(RawTables(spark, tables["sf0.001"]), lake)
+    assert report.counts["enriched_ratings"] == RawTables(spark, tables["sf0.001"]).rating_dump.count()
