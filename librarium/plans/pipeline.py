@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.sinks import replace_atomically, write_table
 from ..sources.tables import RawTables
 from . import bronze, gold, history, silver
-from .enrich import FetcherFactory, read_history, run_enrichment
+from .enrich import FetcherFactory, read_history, run_enrichment, run_status
 
 log = logging.getLogger(__name__)
 
@@ -165,8 +165,8 @@ def refresh(raw: RawTables, lake: Lake, factory: FetcherFactory, concurrency: in
     report = ingest_bronze(raw, lake)
     books = spark.read.parquet(lake.bronze_books)
     run_rows = run_enrichment(books, lake.lookup_history, factory, concurrency, prior_history=raw.lookup_responses)
-    for row in run_rows.groupBy("result").count().collect():
-        report.counts[f"lookups.{row['result']}"] = int(row["count"])
+    for row in run_status(run_rows).collect():
+        report.counts[f"lookups.{row['result']}"] = int(row["requests"])
     build_silver(full_history(spark, lake, raw.lookup_responses), lake, report)
     return refresh_gold(spark, lake, report), report
 

@@ -39,12 +39,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def replace_atomically(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def replace_atomically(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, keep_previous: bool = False
+) -> str | None:
     """Replace the table at ``path`` with ``df`` without exposing a partial table.
 
     The new copy is committed under a fresh sibling folder first; then the old
-    folder is moved aside, the new one moved in, and the old copy (made aside by
-    this call) removed.  ``df`` may read from ``path`` itself.
+    folder is moved aside and the new one moved in.  Replacing discards the old
+    copy that this call moved aside, unless ``keep_previous`` is set, in which
+    case its location is returned.  ``df`` may read from ``path`` itself.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex
@@ -65,7 +68,10 @@ def replace_atomically(df: DataFrame, path: str, partition_by: list[str] | None
             fs.rename(aside, target)
         raise OSError(f"could not move the new copy into {path}")
     if aside is not None:
+        if keep_previous:
+            return aside.toString()
         fs.delete(aside, True)
+    return None
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -182,3 +182,23 @@ def test_legacy_integer_ratings(spark):
     as_long = {r["isbn"]: (r["average_rating"], r["ratings_count"]) for r in silver_rows(answers, "long").collect()}
     assert as_double == {"1": 4.5, "2": 4.0}
     assert as_long == {"1": (None, 2), "2": (4, 3)}
+
+
+def test_flatten_declared_answers(spark, tables):
+    from librarium.operators.flatten import flatten, leaf_paths
+    from librarium.sources.schemas import RESPONSE_SCHEMA, VOLUME_SCHEMA
+    from librarium import queries
+
+    assert len(leaf_paths(VOLUME_SCHEMA)) == 67
+    paths = leaf_paths(RESPONSE_SCHEMA)
+    assert len(paths) == 70 and "items.volumeInfo.industryIdentifiers.identifier" in paths
+    flat = queries.flatten_responses(spark, tables["odd"])
+    assert flat.columns == paths
+    assert flat.count() == queries.response_latest(spark, tables["odd"]).count()
+    # Two answers made up for the test: arrays of structs inside arrays stay nested.
+    nested = spark.createDataFrame(
+        [([("a", [("x", 1)])],), (None,)], "items array<struct<id:string, ids:array<struct<t:string, n:int>>>>"
+    )
+    got = flatten(nested).collect()
+    assert got[0]["items.id"] == ["a"] and got[0]["items.ids.t"] == [["x"]] and got[0]["items.ids.n"] == [[1]]
+    assert got[1]["items.id"] is None
