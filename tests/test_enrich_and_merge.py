@@ -145,3 +145,16 @@ def test_url_fetcher_through_file_urls(spark, scratch_dir):
     assert rows["222"]["result"] == "Error" and "not a JSON object" in rows["222"]["error"]
     assert rows["333"]["result"] == "Error" and rows["333"]["body"] is None
     assert {r["run_id"] for r in rows.values()} == {7}
+
+
+def test_lookup_concurrency_is_bounded(spark):
+    from librarium.plans.enrich import lookup
+
+    def factory():
+        # A made-up service that answers every key with an empty result.
+        return lambda isbn: json.dumps({"kind": "books#volumes", "totalItems": 0})
+
+    requests = spark.range(200).select(F.col("id").cast("string").alias("isbn")).repartition(17)
+    rows = lookup(requests, factory, 1, 5)
+    assert rows.rdd.getNumPartitions() == 5
+    assert rows.count() == 200
