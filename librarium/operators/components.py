@@ -47,17 +47,20 @@ def connected_components(
     spark = memberships.sparkSession
     scratch_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (
+    # Hash-partitioning by node already groups equal (node, hub) pairs, so the
+    # de-duplication after it needs no second shuffle.
+    by_node = (
         memberships.where(F.col(node).isNotNull() & F.col(hub).isNotNull())
         .select(F.col(node).alias("n"), F.col(hub).alias("h"))
-        .distinct()
+        .repartition(parts, "n")
+        .dropDuplicates()
+        .checkpoint()
     )
-    by_node = edges.repartition(parts, "n").checkpoint()
     by_hub = by_node.repartition(parts, "h").checkpoint()
     nodes = by_node.select("n")
     if isolated is not None:
         nodes = nodes.unionByName(isolated.select(F.col(node).alias("n")).where(F.col("n").isNotNull()))
-    labels = nodes.distinct().repartition(parts, "n").withColumn("label", F.col("n")).checkpoint()
+    labels = nodes.repartition(parts, "n").dropDuplicates().withColumn("label", F.col("n")).checkpoint()
 
     for round_no in range(1, max_rounds + 1):
         hub_labels = by_node.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))

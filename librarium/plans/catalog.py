@@ -352,14 +352,22 @@ def coauthor_components(edition_dump: DataFrame) -> DataFrame:
 def edition_clusters(edition_dump: DataFrame) -> DataFrame:
     """Live editions clustered transitively by a shared ISBN or a shared work,
     labelled by the least edition key of the cluster."""
-    current = edition_current(edition_dump, extra=["works"])
+    from ..sources.sinks import scratch_root
+
+    scratch_root(edition_dump.sparkSession)
+    # The live editions feed three inputs below; materialize their few columns
+    # once instead of parsing the dump three times.
+    current = (
+        edition_current(edition_dump, extra=["works"])
+        .select("key", "isbn", _keys_of(F.col("works")).alias("work_keys"))
+        .checkpoint()
+    )
     by_isbn = current.where(F.col("isbn").isNotNull() & (F.col("isbn") != "")).select(
         F.col("key").alias("node"), F.concat(F.lit("isbn:"), "isbn").alias("hub")
     )
-    by_work = current.select(
-        F.col("key").alias("node"),
-        F.explode(_keys_of(F.col("works"))).alias("w"),
-    ).select("node", F.concat(F.lit("work:"), "w").alias("hub"))
+    by_work = current.select(F.col("key").alias("node"), F.explode("work_keys").alias("w")).select(
+        "node", F.concat(F.lit("work:"), "w").alias("hub")
+    )
     labels = connected_components(
         by_isbn.unionByName(by_work), isolated=current.select(F.col("key").alias("node"))
     )
@@ -544,13 +552,21 @@ def near_duplicate_titles(edition_dump: DataFrame) -> DataFrame:
     group_titles (distinct raw titles), group_editions, group_works; only
     groups spanning two or more works.
     """
+    from ..sources.sinks import scratch_root
+
+    scratch_root(edition_dump.sparkSession)
     recs = current_edition_records(edition_dump, ["title", "works"]).where(F.col("title").isNotNull())
-    editions = recs.select(
-        "key",
-        "title",
-        F.get(F.col("works"), 0).getField("key").alias("work_key"),
-        title_key(F.col("title")).alias("group_key"),
-    ).where(F.col("group_key") != "")
+    # Keys are computed once (one pass of the normalization UDF) and read twice.
+    editions = (
+        recs.select(
+            "key",
+            "title",
+            F.get(F.col("works"), 0).getField("key").alias("work_key"),
+            title_key(F.col("title")).alias("group_key"),
+        )
+        .where(F.col("group_key") != "")
+        .checkpoint()
+    )
     stats = editions.groupBy("group_key").agg(
         F.count_distinct("title").alias("group_titles"),
         F.count("*").alias("group_editions"),
