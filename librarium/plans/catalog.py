@@ -218,9 +218,17 @@ def orphan_rating_refs(ratings: DataFrame, edition_dump: DataFrame) -> DataFrame
     work is rated.  The lookups are outer joins with a flag, which keeps them
     after the counting (an anti-join would be pushed below it).
     """
-    parsed = parse_records(edition_dump, edition_fields("key", "works"))
+    from ..sources.sinks import scratch_root
+
+    scratch_root(edition_dump.sparkSession)
+    # Parsed once, read twice: the keys of every parsed edition and its works.
+    parsed = (
+        parse_records(edition_dump, edition_fields("key", "works"))
+        .select("key", _keys_of(F.col("works")).alias("work_keys"))
+        .checkpoint()
+    )
     known_works = (
-        parsed.select(F.explode(_keys_of(F.col("works"))).alias("work_key"))
+        parsed.select(F.explode("work_keys").alias("work_key"))
         .distinct()
         .withColumn("_work_known", F.lit(True))
     )
