@@ -153,7 +153,8 @@ def shared_isbns(current: DataFrame) -> DataFrame:
     return (
         current.where(F.col("isbn").isNotNull() & (F.col("isbn") != ""))
         .groupBy("isbn")
-        .agg(F.count_distinct("key").alias("n_keys"), F.sort_array(F.collect_set("key")).alias("keys"))
+        .agg(F.sort_array(F.collect_set("key")).alias("keys"))
+        .select("isbn", F.size("keys").cast("long").alias("n_keys"), "keys")
         .where(F.col("n_keys") >= 2)
     )
 
@@ -415,7 +416,8 @@ def author_name_collisions(author_dump: DataFrame) -> DataFrame:
     return (
         authors.select("key", normalized_text(F.col("name")).alias("normalized"))
         .groupBy("normalized")
-        .agg(F.count_distinct("key").alias("n_keys"), F.sort_array(F.collect_set("key")).alias("keys"))
+        .agg(F.sort_array(F.collect_set("key")).alias("keys"))
+        .select("normalized", F.size("keys").cast("long").alias("n_keys"), "keys")
         .where(F.col("n_keys") >= 2)
     )
 
