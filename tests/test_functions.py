@@ -202,3 +202,22 @@ def test_flatten_declared_answers(spark, tables):
     got = flatten(nested).collect()
     assert got[0]["items.id"] == ["a"] and got[0]["items.ids.t"] == [["x"]] and got[0]["items.ids.n"] == [[1]]
     assert got[1]["items.id"] is None
+
+
+def test_author_name_collisions(spark):
+    from librarium.plans.catalog import author_name_collisions
+
+    # Author lines made up for the test.
+    def line(key, name, rev=1):
+        return f'/type/author\t/authors/{key}\t{rev}\t2020\t{{"key":"/authors/{key}","name":"{name}","revision":{rev}}}'
+
+    lines = [
+        line("OL1A", "Ana  Lima"),
+        line("OL2A", " ana lima "),
+        line("OL3A", "Ána Lima"),
+        line("OL4A", "Bo Berg"),
+        line("OL4A", "BO BERG", 2),
+    ]
+    dump = spark.createDataFrame([(l, dt.date(2026, 10, 31)) for l in lines], "line string, dump_date date")
+    got = {r["normalized"]: (r["n_keys"], list(r["keys"])) for r in author_name_collisions(dump).collect()}
+    assert got == {"ana lima": (2, ["OL1A", "OL2A"])}
