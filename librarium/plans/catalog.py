@@ -14,17 +14,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType
 
 from ..functions.isbn import has_isbn, isbn_status, pair_consistent
+from ..functions.jsontext import is_json_object
 from ..functions.keys import stripped_payload
-from ..functions.values import first_year, normalized_text
+from ..functions.values import first_year, normalized_text, star_rating
 from ..operators.components import connected_components, with_component_sizes
 from ..operators.joins import spread_key
 from ..operators.latest import latest_per_key
 from ..operators.pairs import distinct_sorted, unordered_pairs
-from ..sources.schemas import author_fields, edition_fields
+from ..sources.schemas import EDITION_SCHEMA, author_fields, edition_fields
+from ..sources.sinks import path_exists, replace_atomically, scratch_root
 from .bronze import book_identifiers, parse_records
+from .history import ANSWER_ORDER, is_answer
 
 REMOVED_TYPES = ["delete", "redirect"]
 
@@ -65,8 +68,6 @@ def upsert_current(dump: DataFrame, state_path: str, schema_of: Callable[..., St
     once; the state is replaced atomically, so a rerun after a stop is safe.
     Read the current records with ``current_from_state``.
     """
-    from ..sources.sinks import path_exists, replace_atomically
-
     spark = dump.sparkSession
     heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"]).where(
         F.col("key").isNotNull()
@@ -219,8 +220,6 @@ def orphan_rating_refs(ratings: DataFrame, edition_dump: DataFrame) -> DataFrame
     work is rated.  The lookups are outer joins with a flag, which keeps them
     after the counting (an anti-join would be pushed below it).
     """
-    from ..sources.sinks import scratch_root
-
     scratch_root(edition_dump.sparkSession)
     # Parsed once, read twice: the keys of every parsed edition and its works.
     parsed = (
@@ -361,8 +360,6 @@ def coauthor_components(edition_dump: DataFrame) -> DataFrame:
 def edition_clusters(edition_dump: DataFrame) -> DataFrame:
     """Live editions clustered transitively by a shared ISBN or a shared work,
     labelled by the least edition key of the cluster."""
-    from ..sources.sinks import scratch_root
-
     scratch_root(edition_dump.sparkSession)
     # The live editions feed three inputs below; materialize their few columns
     # once instead of parsing the dump three times.
@@ -425,8 +422,6 @@ def author_name_collisions(author_dump: DataFrame) -> DataFrame:
 def lookup_status(history: DataFrame) -> DataFrame:
     """Per ISBN tried at least once: matched (stored answer has an item),
     unmatched (answer with 'kind' but no items) or unsettled."""
-    from .history import ANSWER_ORDER, is_answer
-
     per_isbn = (
         history.where(F.col("isbn").isNotNull())
         .groupBy("isbn")
@@ -482,8 +477,6 @@ def approx_distinct_isbns_by_publisher(edition_dump: DataFrame, lg_k: int = 14)
 
 
 def _json_kind(dtype) -> str:
-    from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType
-
     if isinstance(dtype, ArrayType):
         return f"ARRAY<{_json_kind(dtype.elementType)}>"
     if isinstance(dtype, (StructType, MapType)):
@@ -512,15 +505,13 @@ def edition_type_anomalies(edition_dump: DataFrame) -> DataFrame:
     Each record is parsed once to a variant and exploded into its top-level
     (field, value) pairs, so the work is one row per field actually present.
     """
-    from ..sources.schemas import EDITION_SCHEMA
-
     spark = edition_dump.sparkSession
     declared = F.create_map(
         *[x for f in EDITION_SCHEMA.fields for x in (F.lit(f.name), F.lit(_json_kind(f.dataType)))]
     )
     records = (
         edition_dump.select(stripped_payload(F.col("line")).alias("_p"))
-        .where(is_json_object_col("_p"))
+        .where(is_json_object(F.col("_p")))
         .select(F.parse_json("_p").alias("v"))
     )
     fields = records.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
@@ -539,12 +530,6 @@ def edition_type_anomalies(edition_dump: DataFrame) -> DataFrame:
     )
 
 
-def is_json_object_col(name: str) -> Column:
-    from ..functions.jsontext import is_json_object
-
-    return is_json_object(F.col(name))
-
-
 def title_key(title: Column) -> Column:
     """A title reduced for comparison: Unicode NFC, lower case, every run of
     characters other than letters and digits turned into one space, trimmed."""
@@ -562,8 +547,6 @@ def near_duplicate_titles(edition_dump: DataFrame) -> DataFrame:
     group_titles (distinct raw titles), group_editions, group_works; only
     groups spanning two or more works.
     """
-    from ..sources.sinks import scratch_root
-
     scratch_root(edition_dump.sparkSession)
     recs = current_edition_records(edition_dump, ["title", "works"]).where(F.col("title").isNotNull())
     # Keys are computed once (one pass of the normalization UDF) and read twice.
@@ -595,8 +578,6 @@ def author_rating_summary(author_dump: DataFrame, edition_dump: DataFrame, ratin
     a large share of all ratings costs one row, and a work shared by several
     authors counts for each of them.
     """
-    from ..functions.values import star_rating
-
     per_work = (
         ratings.select("work_key", star_rating(F.col("rating")).alias("stars"))
         .where(F.col("work_key").isNotNull() & F.col("stars").isNotNull())

@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ..functions.jsontext import has_top_level, is_json_object
 from ..operators.joins import spread_key
@@ -23,13 +23,13 @@ HISTORY_COLUMNS = ["isbn", "run_id", "fetched_at", "result", "error", "body"]
 ANSWER_ORDER = ["run_id", "fetched_at", "body"]
 
 
-def is_answer(history_row_body: Column = None) -> Column:
+def is_answer(body: Column | None = None) -> Column:
     """Rows that can be a stored answer: result 'OK' with a JSON-object body."""
-    body = F.col("body") if history_row_body is None else history_row_body
+    body = F.col("body") if body is None else body
     return (F.col("result") == "OK") & is_json_object(body)
 
 
-def has_kind(body: Column = None) -> Column:
+def has_kind(body: Column | None = None) -> Column:
     """The body is a JSON object with a non-null top-level 'kind'."""
     body = F.col("body") if body is None else body
     return is_json_object(body) & has_top_level(body, "kind")
@@ -210,8 +210,6 @@ def history_compaction(history: DataFrame) -> DataFrame:
 
 def _leaf_types(dtype, path: str = "") -> dict[str, str]:
     """Leaf path -> type name; array levels are written as [] in the path."""
-    from pyspark.sql.types import ArrayType
-
     if isinstance(dtype, StructType):
         out: dict[str, str] = {}
         for field in dtype.fields:
@@ -246,8 +244,6 @@ def response_schema_inferred(history: DataFrame, declared: StructType) -> DataFr
     bodies = history.where(is_answer()).select(F.parse_json("body").alias("v"))
     merged = bodies.agg(F.schema_of_variant_agg("v")).first()[0]
     ddl = (merged or "OBJECT<>").replace("OBJECT<", "STRUCT<").replace("VOID", "VOID")
-    from pyspark.sql.types import DataType
-
     inferred = DataType.fromDDL(ddl) if merged else StructType()
     seen = _leaf_types(inferred)
     expected = _leaf_types(declared)

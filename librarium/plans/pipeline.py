@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import replace_atomically, write_table
 from ..sources.tables import RawTables
-from . import bronze, gold, history, silver
+from . import bronze, catalog, gold, history, ratings, silver
 from .enrich import FetcherFactory, read_history, run_enrichment, run_status
 
 log = logging.getLogger(__name__)
@@ -188,8 +188,6 @@ def compact_history(spark: SparkSession, lake: Lake) -> Report:
 
 def write_enriched_ratings(raw: RawTables, lake: Lake) -> Report:
     """Write every rating with the ISBN and title of its edition in the live catalog."""
-    from . import catalog, ratings
-
     report = Report()
     enriched = ratings.ratings_enriched(
         bronze.bronze_ratings(raw.rating_dump), catalog.edition_current(raw.edition_dump)

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bronze, catalog, gold, history, ratings, silver
+from .plans import bronze, catalog, gold, history, ml, ratings, silver
+from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
 from .sources.schemas import RESPONSE_SCHEMA
-from .sources.tables import RawTables
+from .sources.sinks import scratch_path
+from .sources.tables import EDITION_DUMP, LOOKUP_RESPONSES, RATING_DUMP, RawTables, stream_source
+from .streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -297,8 +300,6 @@ def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merges the history's runs one at a time, in run order, into a fresh Silver
     table under the checkpoint folder, and returns the merged table."""
-    from .sources.sinks import scratch_path
-
     history_rows = _raw(spark, root).lookup_responses
     base = scratch_path(spark, "silver-merge")
     runs = sorted(r[0] for r in history_rows.select("run_id").distinct().collect())
@@ -428,9 +429,6 @@ def ratings_sample_by_work(spark: SparkSession, root: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Writes Silver and the four Gold views into a fresh lake under the
     checkpoint folder and returns the views' union read back from it."""
-    from .plans.pipeline import Lake, Report, build_silver, refresh_gold
-    from .sources.sinks import scratch_path
-
     lake = Lake(scratch_path(spark, "lake"))
     report = Report()
     build_silver(_raw(spark, root).lookup_responses, lake, report)
@@ -439,9 +437,6 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilds every layer into a fresh lake under the checkpoint folder."""
-    from .plans.pipeline import Lake, rebuild
-    from .sources.sinks import scratch_path
-
     views, _ = rebuild(_raw(spark, root), Lake(scratch_path(spark, "lake")))
     return views
 
@@ -451,7 +446,6 @@ def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:
 # folder under the checkpoint folder and returns the maintained table.
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from .sources.sinks import scratch_path
 
     base = scratch_path(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -459,10 +453,6 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def bronze_books_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bronze books maintained from edition lines read as a stream (restart-safe)."""
-
-    from .sources.tables import EDITION_DUMP, stream_source
-    from .streaming import jobs as streams
-
     out, checkpoint = _stream_dirs(spark, "bronze-books-stream")
     streams.run_to_end(
         streams.stream_bronze_books(
@@ -474,10 +464,6 @@ def bronze_books_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bronze ratings maintained from ratings lines read as a stream, exactly once."""
-
-    from .sources.tables import RATING_DUMP, stream_source
-    from .streaming import jobs as streams
-
     out, checkpoint = _stream_dirs(spark, "bronze-ratings-stream")
     streams.run_to_end(streams.stream_bronze_ratings(spark, stream_source(root, RATING_DUMP), out, checkpoint))
     return spark.read.parquet(out).select(*streams.BRONZE_RATING_COLUMNS)
@@ -485,10 +471,6 @@ def bronze_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily count and mean of valid ratings, kept current as lines stream in."""
-
-    from .sources.tables import RATING_DUMP, stream_source
-    from .streaming import jobs as streams
-
     out, checkpoint = _stream_dirs(spark, "ratings-daily-stream")
     streams.run_to_end(streams.stream_daily_ratings(spark, stream_source(root, RATING_DUMP), out, checkpoint))
     return spark.read.parquet(out)
@@ -496,10 +478,6 @@ def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_books_stream(spark: SparkSession, root: str) -> DataFrame:
     """The Silver book table kept current from the lookup history read as a stream."""
-
-    from .sources.tables import LOOKUP_RESPONSES, stream_source
-    from .streaming import jobs as streams
-
     out, checkpoint = _stream_dirs(spark, "silver-books-stream")
     streams.run_to_end(streams.stream_silver_books(spark, stream_source(root, LOOKUP_RESPONSES), out, checkpoint))
     return spark.read.parquet(out)
@@ -510,6 +488,4 @@ def silver_books_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def category_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted service category for live editions the service did not categorize."""
-    from .plans import ml
-
     return ml.category_prediction(_raw(spark, root).edition_dump, _books(spark, root))
