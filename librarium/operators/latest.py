@@ -24,7 +24,13 @@ def latest_per_key(
     order: list[str],
     payload: list[str] = (),
 ) -> DataFrame:
-    """One row per key: the row that is greatest by ``order`` (then ``payload``)."""
-    packed = latest_struct(order, payload).alias("_latest")
+    """One row per key: the row that is greatest by ``order``.
+
+    ``payload`` columns ride along without taking part in the comparison (so
+    they may be of any type, maps included); rows equal on ``order`` should
+    carry equal payloads.
+    """
+    packed = latest_struct(order, payload)
+    latest = F.max_by(packed, F.struct(*order)) if payload else F.max(packed)
     fields = [F.col(f"_latest.{c}").alias(c) for c in [*order, *payload]]
-    return df.groupBy(*keys).agg(F.max(packed).alias("_latest")).select(*keys, *fields)
+    return df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, *fields)

@@ -51,11 +51,21 @@ def _live_records(winners: DataFrame, schema_of: Callable[..., StructType], fiel
 def _current_records(
     dump: DataFrame, schema_of: Callable[..., StructType], fields: list[str]
 ) -> DataFrame:
-    heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"])
+    # One parse per line: the requested fields ride along with the winning
+    # line (which the shuffle carries anyway for the tie-break).
+    wanted = [f for f in fields if f not in ("key", "revision", "type")]
+    records = parse_records(dump, schema_of("key", "revision", "type", *wanted), keep=["line", "dump_date"])
+    packed = F.struct(F.col("type.key").alias("_type"), *[F.col(f) for f in wanted]).alias("_rec")
     winners = latest_per_key(
-        heads.where(F.col("key").isNotNull()), ["key"], ["revision", "dump_date", "line"]
+        records.where(F.col("key").isNotNull()).select("key", "revision", "dump_date", "line", packed),
+        ["key"],
+        ["revision", "dump_date", "line"],
+        ["_rec"],
+    )
+    live = ~F.coalesce(F.col("_rec._type").isin(*REMOVED_TYPES), F.lit(False))
+    return winners.where(live).select(
+        "key", "revision", "dump_date", *[F.col(f"_rec.{f}").alias(f) for f in wanted]
     )
-    return _live_records(winners, schema_of, fields)
 
 
 def upsert_current(dump: DataFrame, state_path: str, schema_of: Callable[..., StructType] = edition_fields) -> None:
