@@ -10,7 +10,10 @@ minimums, which aggregate partially before the shuffle, so a huge hub is
 cheap), then lets every node jump to its label's label (pointer jumping), which
 cuts the number of rounds from the graph's diameter to about its logarithm.
 The membership table is stored twice, hash-partitioned by node and by hub, so
-the per-round joins against it need no shuffle of the largest table.  Labels
+the per-round joins against it need no shuffle of the largest table; the
+number of partitions follows the number of edges (capped by the session's
+shuffle partitions), so a small graph does not pay for hundreds of tasks a
+round.  Labels
 are checkpointed each round into the session's checkpoint folder, so lineage
 stays short and a lost executor recomputes at most one round.
 """
@@ -31,6 +34,15 @@ class ComponentsDidNotConverge(RuntimeError):
     pass
 
 
+EDGES_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(edges: int, configured: int) -> int:
+    """Partitions for the per-round tables: about EDGES_PER_PARTITION edges
+    each, never more than the session's shuffle partitions."""
+    return max(1, min(configured, -(-edges // EDGES_PER_PARTITION)))
+
+
 def connected_components(
     memberships: DataFrame,
     node: str = "node",
@@ -46,16 +58,15 @@ def connected_components(
     """
     spark = memberships.sparkSession
     scratch_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Hash-partitioning by node already groups equal (node, hub) pairs, so the
-    # de-duplication after it needs no second shuffle.
-    by_node = (
+    raw_edges = (
         memberships.where(F.col(node).isNotNull() & F.col(hub).isNotNull())
         .select(F.col(node).alias("n"), F.col(hub).alias("h"))
-        .repartition(parts, "n")
-        .dropDuplicates()
         .checkpoint()
     )
+    parts = _partitions_for(raw_edges.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Hash-partitioning by node already groups equal (node, hub) pairs, so the
+    # de-duplication after it needs no second shuffle.
+    by_node = raw_edges.repartition(parts, "n").dropDuplicates().checkpoint()
     by_hub = by_node.repartition(parts, "h").checkpoint()
     nodes = by_node.select("n")
     if isolated is not None:
