@@ -221,3 +221,28 @@ def test_author_name_collisions(spark):
     dump = spark.createDataFrame([(l, dt.date(2026, 10, 31)) for l in lines], "line string, dump_date date")
     got = {r["normalized"]: (r["n_keys"], list(r["keys"])) for r in author_name_collisions(dump).collect()}
     assert got == {"ana lima": (2, ["OL1A", "OL2A"])}
+
+
+def test_edition_dump_changes(spark):
+    from librarium.plans.catalog import edition_dump_changes
+
+    # Edition lines made up for the test, over two dump dates.
+    def line(key, rev, kind="edition"):
+        return f'/type/{kind}\t/books/{key}\t{rev}\t2020\t{{"type":{{"key":"/type/{kind}"}},"key":"/books/{key}","revision":{rev}}}'
+
+    old, new = dt.date(2026, 9, 30), dt.date(2026, 10, 31)
+    rows = [
+        (line("OL1M", 1), old), (line("OL1M", 2), new),
+        (line("OL2M", 1), new),
+        (line("OL3M", 4), old), (line("OL3M", 5, "delete"), new),
+        (line("OL4M", 2), old), (line("OL4M", 3, "redirect"), new),
+        (line("OL5M", 7), old),
+    ]
+    dump = spark.createDataFrame(rows, "line string, dump_date date")
+    got = {r["key"]: (r["change"], r["old_revision"], r["new_revision"]) for r in edition_dump_changes(dump).collect()}
+    assert got == {
+        "OL1M": ("updated", 1, 2),
+        "OL2M": ("added", None, 1),
+        "OL3M": ("deleted", 4, 5),
+        "OL4M": ("redirected", 2, 3),
+    }
