@@ -246,3 +246,31 @@ def test_edition_dump_changes(spark):
         "OL3M": ("deleted", 4, 5),
         "OL4M": ("redirected", 2, 3),
     }
+
+
+def test_failure_holdback_streaks(spark):
+    from librarium.plans.history import failure_holdback
+
+    # Lookup history rows made up for the test.
+    t = lambda d: dt.datetime(2026, 11, d)
+    ok = '{"kind":"books#volumes","totalItems":0}'
+    quota = '{"error":{"code":429}}'
+    rows = [
+        ("A", 1, t(1), "Error", "timeout 1", None),
+        ("A", 2, t(2), "OK", None, ok),
+        ("A", 3, t(3), "Error", "timeout 3", None),
+        ("A", 4, t(4), "OK", None, quota),
+        ("A", 5, t(5), "Error", "timeout 5", None),
+        ("A", 5, t(5), "Error", "timeout 5", None),
+        ("B", 1, t(1), "Error", "e1", None),
+        ("B", 2, t(2), "Error", "e2", None),
+        ("B", 3, t(3), "OK", None, ok),
+        ("C", 1, t(1), "OK", None, quota),
+        ("C", 2, t(2), "OK", None, quota),
+        ("C", 3, t(3), "OK", None, "not json"),
+    ]
+    history = spark.createDataFrame(
+        rows, "isbn string, run_id bigint, fetched_at timestamp, result string, error string, body string"
+    )
+    got = {r["isbn"]: (r["streak"], r["last_error"]) for r in failure_holdback(history).collect()}
+    assert got == {"A": (3, "timeout 5"), "C": (3, None)}
