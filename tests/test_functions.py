@@ -274,3 +274,25 @@ def test_failure_holdback_streaks(spark):
     )
     got = {r["isbn"]: (r["streak"], r["last_error"]) for r in failure_holdback(history).collect()}
     assert got == {"A": (3, "timeout 5"), "C": (3, None)}
+
+
+def test_stale_answers_boundaries(spark):
+    from librarium.plans.history import stale_answers
+
+    # Lookup history rows made up for the test.
+    ok = '{"kind":"books#volumes","totalItems":0}'
+    as_of = dt.datetime(2026, 12, 31, 12, 0)
+    rows = [
+        ("exactly", 1, as_of - dt.timedelta(days=30), "OK", None, ok),
+        ("older", 1, as_of - dt.timedelta(days=30, seconds=1), "OK", None, ok),
+        ("much_older", 1, as_of - dt.timedelta(days=45, hours=23), "OK", None, ok),
+        ("unsettled", 1, as_of - dt.timedelta(days=90), "OK", None, '{"error":{}}'),
+        ("refreshed", 1, as_of - dt.timedelta(days=90), "OK", None, ok),
+        ("refreshed", 2, as_of - dt.timedelta(days=2), "OK", None, ok),
+    ]
+    history = spark.createDataFrame(
+        rows, "isbn string, run_id bigint, fetched_at timestamp, result string, error string, body string"
+    )
+    got = {r["isbn"]: r["age_days"] for r in stale_answers(history, as_of=as_of).collect()}
+    assert got == {"older": 30, "much_older": 45}
+    assert {r["isbn"] for r in stale_answers(history, as_of=as_of, max_age_days=40).collect()} == {"much_older"}
