@@ -296,3 +296,28 @@ def test_stale_answers_boundaries(spark):
     got = {r["isbn"]: r["age_days"] for r in stale_answers(history, as_of=as_of).collect()}
     assert got == {"older": 30, "much_older": 45}
     assert {r["isbn"] for r in stale_answers(history, as_of=as_of, max_age_days=40).collect()} == {"much_older"}
+
+
+def test_pending_rules(spark):
+    from librarium.plans.history import lookup_requests, pending_isbns
+
+    # Books and lookup history rows made up for the test.
+    books = spark.createDataFrame([("A",), ("B",), ("C",), ("D",), ("E",), (None,), ("A",), ("",)], "isbn string")
+    t = lambda d: dt.datetime(2026, 11, d)
+    final = '{"kind":"books#volumes","totalItems":0}'
+    quota = '{"error":{"code":429}}'
+    rows = [
+        ("A", 1, t(1), "OK", None, final),
+        ("B", 1, t(1), "OK", None, final),
+        ("B", 2, t(2), "OK", None, quota),
+        ("C", 1, t(1), "Error", "timeout", None),
+        ("D", 1, t(1), "OK", None, final),
+        ("D", 2, t(2), "Error", "timeout", None),
+        ("", 1, t(1), "OK", None, final),
+    ]
+    history = spark.createDataFrame(
+        rows, "isbn string, run_id bigint, fetched_at timestamp, result string, error string, body string"
+    )
+    pending = sorted((r["isbn"] is None, r["isbn"] or "") for r in pending_isbns(books, history).collect())
+    assert pending == [(False, "B"), (False, "C"), (False, "E"), (True, "")]
+    assert sorted(r["isbn"] for r in lookup_requests(books, history).collect()) == ["B", "C", "E"]
