@@ -321,3 +321,30 @@ def test_pending_rules(spark):
     pending = sorted((r["isbn"] is None, r["isbn"] or "") for r in pending_isbns(books, history).collect())
     assert pending == [(False, "B"), (False, "C"), (False, "E"), (True, "")]
     assert sorted(r["isbn"] for r in lookup_requests(books, history).collect()) == ["B", "C", "E"]
+
+
+def test_latest_answer_and_unmatched(spark):
+    from librarium.plans.history import response_latest
+    from librarium.plans.silver import unmatched_isbns
+
+    # Lookup history rows made up for the test.
+    t = lambda d: dt.datetime(2026, 11, d)
+    empty = '{"kind":"k","totalItems":0,"items":[]}'
+    absent = '{"kind":"k","totalItems":"0"}'
+    matched = '{"kind":"k","totalItems":1,"items":[{"id":"v"}]}'
+    rows = [
+        ("A", 1, t(1), "OK", None, matched),
+        ("A", 2, t(2), "OK", None, empty),
+        ("A", 2, t(2), "OK", None, empty),
+        ("A", 3, t(3), "Error", "timeout", None),
+        ("B", 1, t(1), "OK", None, absent),
+        ("C", 1, t(1), "OK", None, "[1]"),
+    ]
+    history = spark.createDataFrame(
+        rows, "isbn string, run_id bigint, fetched_at timestamp, result string, error string, body string"
+    )
+    latest = {r["isbn"]: (r["run_id"], r["kind"], r["total_items"], r["n_items"], r["attempts"])
+              for r in response_latest(history).collect()}
+    assert latest == {"A": (2, "k", 0, 0, 3), "B": (1, "k", None, None, 1)}
+    unmatched = {r["isbn"]: (r["total_items"], r["has_empty_items"]) for r in unmatched_isbns(history).collect()}
+    assert unmatched == {"A": (0, True), "B": (None, False)}
