@@ -348,3 +348,25 @@ def test_latest_answer_and_unmatched(spark):
     assert latest == {"A": (2, "k", 0, 0, 3), "B": (1, "k", None, None, 1)}
     unmatched = {r["isbn"]: (r["total_items"], r["has_empty_items"]) for r in unmatched_isbns(history).collect()}
     assert unmatched == {"A": (0, True), "B": (None, False)}
+
+
+def test_run_summary_counts(spark):
+    from librarium.plans.history import lookup_run_summary
+
+    # Lookup history rows made up for the test.
+    t = lambda d, h: dt.datetime(2026, 11, d, h)
+    matched = '{"kind":"k","items":[{"id":"v"}]}'
+    rows = [
+        ("A", 1, t(1, 1), "OK", None, matched),
+        ("A", 1, t(1, 1), "OK", None, matched),
+        ("B", 1, t(1, 2), "OK", None, '{"kind":"k","items":[]}'),
+        ("C", 1, t(1, 3), "OK", None, "<html>"),
+        ("D", 1, t(3, 9), "Error", "timeout", None),
+        (None, 1, t(1, 4), "OK", None, '{"error":{}}'),
+    ]
+    history = spark.createDataFrame(
+        rows, "isbn string, run_id bigint, fetched_at timestamp, result string, error string, body string"
+    )
+    r = lookup_run_summary(history).first()
+    assert (r["rows"], r["isbns"], r["ok"], r["errors"], r["no_kind"], r["matched"]) == (5, 4, 4, 1, 2, 1)
+    assert (r["first_fetched_at"], r["last_fetched_at"]) == (t(1, 1), t(3, 9))
