@@ -128,3 +128,21 @@ def test_sample_by_work(spark, root):
             assert k <= available[row]
     again = queries.ratings_sample_by_work(spark, root).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, sample), key=str)
+
+
+def test_rollup_levels_add_up(spark, root):
+    from collections import Counter
+
+    rows = queries.ratings_rollup(spark, root).collect()
+    months, years, total = Counter(), {}, None
+    for r in rows:
+        if r["level"] == "month":
+            months[r["year"]] += r["ratings"]
+        elif r["level"] == "year":
+            assert r["month"] is None
+            years[r["year"]] = r["ratings"]
+        else:
+            assert r["year"] is None and r["month"] is None
+            total = r["ratings"]
+    assert years == dict(months)
+    assert total == sum(years.values())
