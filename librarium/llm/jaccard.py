@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .tables import column, documents, stored
-from .words import Words, blocks, is_blank_separated, mix
+from .tables import IdFilter, column, documents, stored
+from .words import Words, blocks, is_blank_separated
 
 #: Counters for the n-grams' frequencies, as a power of two, and their parts.
 COUNTER_BITS = 22
@@ -142,10 +142,11 @@ def _prefixes(order, n: int, percent: int):
     return run
 
 
-def _fragments(order, n: int, count: int):
-    """Each text's n-grams, one row for each fragment of the global order."""
+def _fragments(order, members, n: int, count: int):
+    """Each member's n-grams, one row for each fragment of the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (b.filter(members.value.may_hold(column(b, "doc_id"))) for b in batches)
         for block in blocks(batches):
             for doc, grams in zip(column(block, "doc_id").to_pylist(), shingle_sets(block, n)):
                 part = order.value.fragments(order.value.keys(grams), count)
@@ -171,8 +172,9 @@ def _may_link(percent: int, a: tuple[str, str], b: tuple[str, str]) -> Column:
 def _linked(docs: DataFrame, pairs: DataFrame, order, n: int, percent: int, fragments: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    parts = docs.join(wanted, "doc_id", "left_semi").mapInArrow(
-        _fragments(order, n, fragments), "doc long, fragment int, grams array<long>"
+    members = docs.sparkSession.sparkContext.broadcast(IdFilter.of(wanted, "doc_id"))
+    parts = docs.where("doc_id is not null").mapInArrow(
+        _fragments(order, members, n, fragments), "doc long, fragment int, grams array<long>"
     )
     parts = stored(parts, "fragments")
     left = pairs.join(parts.select(F.col("doc").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")

@@ -29,7 +29,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
 @lru_cache(1)
-def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def characters() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """By code point: class, lower case, whether the two are certain, and whether a
     text with it may not be in normal form C."""
     n = 0x110000
@@ -72,7 +72,7 @@ class PreTokenizer:
     def split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Code points of all texts, starts and ends of the pre-tokens, and the
         first pre-token of each text (with the total at the end)."""
-        kinds, lowered, _, _ = _characters()
+        kinds, lowered, _, _ = characters()
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
         n = len(chars)
@@ -112,7 +112,7 @@ class PreTokenizer:
         """Whether the library has to encode the text as a whole."""
         if text.isascii():
             return any(s in text for s in self.special)
-        _, _, sure, composes = _characters()
+        _, _, sure, composes = characters()
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         return (
             not sure[chars].all()

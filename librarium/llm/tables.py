@@ -6,9 +6,10 @@ works on, so columns of any name pass through without clashing with its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ..sources.sinks import scratch_path
 from ..sources.tables import read_table
+from .words import mix
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +86,56 @@ def hash_ranges(docs: DataFrame, text: str, per_range: int) -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // per_range))
 
 
+class IdFilter:
+    """A fixed-size bitmap that holds every id of a set, and few others.
+
+    Scans drop most other rows with it before any shuffle; a join still decides.
+    It has ``BITS`` bits at any size of the set, so it can be broadcast.
+    """
+
+    BITS = 26
+    PARTS = 64
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @classmethod
+    def slots(cls, ids: pa.Array) -> np.ndarray:
+        values = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)
+        return (mix(values) >> np.uint64(64 - cls.BITS)).astype(np.int64)
+
+    def may_hold(self, ids: pa.Array) -> pa.Array:
+        slots = self.slots(ids)
+        return pa.array((self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool))
+
+    @classmethod
+    def of(cls, df: DataFrame, name: str) -> IdFilter:
+        size = 1 << cls.BITS - 3
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.zeros(size * 8, bool)
+            for batch in batches:
+                bits[cls.slots(column(batch, name))] = True
+            for i, part in enumerate(np.split(np.packbits(bits, bitorder="little"), cls.PARTS)):
+                if part.any():
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "bits": [part.tobytes()]})
+
+        def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for i, bits in zip(column(batch, "part").to_pylist(), column(batch, "bits").to_pylist()):
+                    parts[i] = parts.get(i, np.uint8(0)) | np.frombuffer(bits, np.uint8)
+            for i, bits in parts.items():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "bits": [bits.tobytes()]})
+
+        kind = "part int, bits binary"
+        rows = df.select(name).mapInArrow(mark, kind).repartition("part").mapInArrow(unite, kind).collect()
+        whole = np.zeros((cls.PARTS, size // cls.PARTS), np.uint8)
+        for i, bits in rows:
+            whole[i] = np.frombuffer(bits, np.uint8)
+        return cls(whole.ravel())
+
+
 def unclashing(taken: Iterable[str], name: str) -> str:
     """``name``, with underscores added until no name in ``taken`` equals it."""
     used = {c.lower() for c in taken}
