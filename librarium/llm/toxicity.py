@@ -30,7 +30,7 @@ REPORTING = [
 ]
 #: Words on either side of a find that make up its context.
 CONTEXT = 4
-STEM_LENGTHS = range(3, 11)
+STEM_LENGTHS = range(4, 11)
 FEATURES = ["direct", "quoted", "direct_typos", "quoted_typos", "any_direct", "density"]
 
 DEAD, START = 0, 1
