@@ -9,17 +9,16 @@ Each round pushes the least label from nodes to hubs and back (two grouped
 minimums, which aggregate partially before the shuffle, so a huge hub is
 cheap), then lets every node jump to its label's label (pointer jumping), which
 cuts the number of rounds from the graph's diameter to about its logarithm.
-The membership table is stored twice, hash-partitioned by node and by hub, so
-the per-round joins against it need no shuffle of the largest table; the
-number of partitions follows the number of edges (capped by the session's
-shuffle partitions), so a small graph does not pay for hundreds of tasks a
-round.  Labels
-are checkpointed each round into the session's checkpoint folder, so lineage
-stays short and a lost executor recomputes at most one round.
+Joins and minimums follow each other without a fixed
+partitioning, so adaptive execution sizes the partitions and splits hubs and nodes
+with very many members.  Rounds go on until no label changes.  Labels are
+checkpointed each round into the session's checkpoint folder, so lineage stays short
+and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -30,25 +29,11 @@ from ..sources.sinks import scratch_root
 log = logging.getLogger(__name__)
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
-EDGES_PER_PARTITION = 2_000_000
-
-
-def _partitions_for(edges: int, configured: int) -> int:
-    """Partitions for the per-round tables: about EDGES_PER_PARTITION edges
-    each, never more than the session's shuffle partitions."""
-    return max(1, min(configured, -(-edges // EDGES_PER_PARTITION)))
-
-
 def connected_components(
     memberships: DataFrame,
     node: str = "node",
     hub: str = "hub",
     isolated: DataFrame | None = None,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label every node with the least node id of its component.
 
@@ -58,24 +43,20 @@ def connected_components(
     """
     spark = memberships.sparkSession
     scratch_root(spark)
-    raw_edges = (
+    edges = (
         memberships.where(F.col(node).isNotNull() & F.col(hub).isNotNull())
         .select(F.col(node).alias("n"), F.col(hub).alias("h"))
+        .distinct()
         .checkpoint()
     )
-    parts = _partitions_for(raw_edges.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Hash-partitioning by node already groups equal (node, hub) pairs, so the
-    # de-duplication after it needs no second shuffle.
-    by_node = raw_edges.repartition(parts, "n").dropDuplicates().checkpoint()
-    by_hub = by_node.repartition(parts, "h").checkpoint()
-    nodes = by_node.select("n")
+    nodes = edges.select("n")
     if isolated is not None:
         nodes = nodes.unionByName(isolated.select(F.col(node).alias("n")).where(F.col("n").isNotNull()))
-    labels = nodes.repartition(parts, "n").dropDuplicates().withColumn("label", F.col("n")).checkpoint()
+    labels = nodes.distinct().withColumn("label", F.col("n")).checkpoint()
 
-    for round_no in range(1, max_rounds + 1):
-        hub_labels = by_node.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        pushed = by_hub.join(hub_labels, "h").groupBy("n").agg(F.min("hl").alias("pl"))
+    for round_no in itertools.count(1):
+        hub_labels = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
+        pushed = edges.join(hub_labels, "h").groupBy("n").agg(F.min("hl").alias("pl"))
         stepped = labels.join(pushed, "n", "left").select(
             "n", "label", F.least("label", F.coalesce("pl", "label")).alias("stepped")
         )
@@ -83,7 +64,6 @@ def connected_components(
         new_labels = (
             stepped.join(parents, "stepped", "left")
             .select("n", "label", F.least("stepped", F.coalesce("jump", "stepped")).alias("new"))
-            .repartition(parts, "n")
             .checkpoint()
         )
         changed = new_labels.where(F.col("new") < F.col("label")).count()
@@ -91,7 +71,6 @@ def connected_components(
         labels = new_labels.select("n", F.col("new").alias("label"))
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
 
 
 def with_component_sizes(labels: DataFrame, component: str = "component") -> DataFrame:
