@@ -16,7 +16,7 @@ from ..operators.flatten import flatten
 from ..operators.pairs import unordered_pairs
 from ..sources.schemas import RESPONSE_SCHEMA, VOLUME_SCHEMA, fields_of
 from ..sources.sinks import path_exists, replace_atomically
-from .history import stored_answers
+from .history import HISTORY_COLUMNS, stored_answers
 
 # Silver column name and its path inside the first volume, in table order.
 SILVER_FIELDS = [
@@ -286,13 +286,19 @@ def category_cooccurrence(books: DataFrame) -> DataFrame:
     return pairs.groupBy("p.category_a", "p.category_b").agg(F.count("*").alias("books"))
 
 
-def _runs_to_merge(history: DataFrame, runs_path: str) -> tuple[DataFrame, list[int]]:
-    """Row counts per run, and the runs that are new or have grown since the
-    counts recorded at ``runs_path`` (the number of runs is small)."""
+def _runs_to_merge(history: DataFrame, table_path: str, runs_path: str) -> tuple[DataFrame, list[int]]:
+    """A fingerprint of each run's distinct rows, and the runs that are new or have
+    other rows than when recorded at ``runs_path`` (the number of runs is small).
+
+    Removing repeated rows leaves a fingerprint as it was; a late row changes it.
+    Without the table, as after a stop between its removal and its replacement,
+    every run has to be merged again."""
     spark = history.sparkSession
-    counts = history.groupBy("run_id").agg(F.count("*").alias("rows"))
-    done = spark.read.parquet(runs_path) if path_exists(spark, runs_path) else None
-    todo = counts if done is None else counts.join(done, ["run_id", "rows"], "left_anti")
+    rows = history.select("run_id", F.xxhash64(*HISTORY_COLUMNS).alias("row")).distinct()
+    counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"), F.bit_xor("row").alias("fingerprint"))
+    recorded = path_exists(spark, runs_path) and path_exists(spark, table_path)
+    done = spark.read.parquet(runs_path) if recorded else None
+    todo = counts if done is None else counts.join(done, counts.columns, "left_anti")
     return counts, sorted(r["run_id"] for r in todo.select("run_id").collect())
 
 
@@ -321,8 +327,8 @@ def _upsert_touched(
 def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
     """Merge into the Silver table the runs of ``history`` not merged before.
 
-    ``runs_path`` records each merged run with its row count; a run whose count
-    has grown since (its late rows arrived) is merged again, so the table ends
+    ``runs_path`` records each merged run with a fingerprint of its rows; a run
+    whose rows have changed since (late ones arrived) is merged again, so the table ends
     equal to ``silver_books`` over the whole history.  Only ISBNs named by the
     runs being merged are recomputed (over their full history, so a late row
     of an older run never beats a newer answer); their old rows are replaced
@@ -330,7 +336,7 @@ def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list
     table, so a stop in between only makes the next merge redo the same work.
     Returns the run ids merged.
     """
-    counts, run_ids = _runs_to_merge(history, runs_path)
+    counts, run_ids = _runs_to_merge(history, silver_path, runs_path)
     if not run_ids:
         return []
     _upsert_touched(history, run_ids, silver_path, silver_books, SILVER_COLUMNS)
@@ -347,7 +353,7 @@ def merge_rating_versions(history: DataFrame, versions_path: str, runs_path: str
     whole history, which closes the previous current version (its valid_to
     becomes the new version's valid_from) and opens the new one.  Rerunning
     after a stop redoes the same merge.  Returns the run ids merged."""
-    counts, run_ids = _runs_to_merge(history, runs_path)
+    counts, run_ids = _runs_to_merge(history, versions_path, runs_path)
     if not run_ids:
         return []
     _upsert_touched(history, run_ids, versions_path, book_rating_history, RATING_VERSION_COLUMNS)
