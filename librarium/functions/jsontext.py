@@ -10,12 +10,17 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (false for arrays, scalars,
     truncated or empty text and null).
 
-    ``json_object_keys`` validates the outermost object and is null for anything
-    else; the trailing check rejects text that continues after the object.
+    ``json_object_keys`` is null for anything but an object, but stops reading at
+    its end; put inside an array and a field, the text must be all there is.
     """
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False)
-    )
+    inside_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside_field = F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & inside_array & inside_field, F.lit(False))
+
+
+def only_text(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def has_top_level(text: Column, field: str) -> Column:

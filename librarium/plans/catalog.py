@@ -310,13 +310,20 @@ def work_edition_summary(edition_dump: DataFrame) -> DataFrame:
         has_isbn(F.col("isbn_10"), F.col("isbn_13")).cast("int").alias("with_isbn"),
         F.explode(_keys_of(F.col("works"))).alias("work_key"),
         _keys_of(F.col("languages")).alias("langs"),
-        distinct_sorted(F.col("publishers")).alias("pubs"),
+        F.col("publishers").alias("pubs"),
     )
-    return rows.groupBy("work_key").agg(
+    publishers = (
+        rows.select("work_key", F.explode("pubs").alias("publisher"))
+        .groupBy("work_key")
+        .agg(F.count_distinct("publisher").alias("publishers"))
+    )
+    works = rows.groupBy("work_key").agg(
         F.count("*").alias("editions"),
         F.sum("with_isbn").cast("long").alias("with_isbn"),
         distinct_sorted(F.flatten(F.collect_set("langs"))).alias("languages"),
-        F.size(distinct_sorted(F.flatten(F.collect_set("pubs")))).cast("long").alias("publishers"),
+    )
+    return works.join(publishers, "work_key", "left").select(
+        *works.columns, F.coalesce("publishers", F.lit(0)).cast("long").alias("publishers")
     )
 
 
@@ -522,7 +529,8 @@ def edition_type_anomalies(edition_dump: DataFrame) -> DataFrame:
     records = (
         edition_dump.select(stripped_payload(F.col("line")).alias("_p"))
         .where(is_json_object(F.col("_p")))
-        .select(F.parse_json("_p").alias("v"))
+        .select(F.try_parse_json("_p").alias("v"))
+        .where(F.col("v").isNotNull())
     )
     fields = records.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
         F.col("key").alias("field"),
@@ -565,16 +573,20 @@ def near_duplicate_titles(edition_dump: DataFrame) -> DataFrame:
             "key",
             "title",
             F.get(F.col("works"), 0).getField("key").alias("work_key"),
+            _keys_of(F.col("works")).alias("work_keys"),
             title_key(F.col("title")).alias("group_key"),
         )
         .where(F.col("group_key") != "")
         .checkpoint()
     )
-    stats = editions.groupBy("group_key").agg(
-        F.count_distinct("title").alias("group_titles"),
-        F.count("*").alias("group_editions"),
-        F.count_distinct("work_key").alias("group_works"),
+    works = (
+        editions.select("group_key", F.explode("work_keys").alias("work"))
+        .groupBy("group_key")
+        .agg(F.count_distinct("work").alias("group_works"))
     )
+    stats = editions.groupBy("group_key").agg(
+        F.count_distinct("title").alias("group_titles"), F.count("*").alias("group_editions")
+    ).join(works, "group_key")
     return editions.join(stats.where(F.col("group_works") >= 2), "group_key").select(
         "key", "title", "work_key", "group_key", "group_titles", "group_editions", "group_works"
     )

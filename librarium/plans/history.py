@@ -241,9 +241,9 @@ def response_schema_inferred(history: DataFrame, declared: StructType) -> DataFr
     (declared but never seen), or always_null.
     """
     spark = history.sparkSession
-    bodies = history.where(is_answer()).select(F.parse_json("body").alias("v"))
+    bodies = history.where(is_answer()).select(F.try_parse_json("body").alias("v"))
     merged = bodies.agg(F.schema_of_variant_agg("v")).first()[0]
-    ddl = (merged or "OBJECT<>").replace("OBJECT<", "STRUCT<").replace("VOID", "VOID")
+    ddl = (merged or "OBJECT<>").replace("OBJECT<", "STRUCT<")
     inferred = DataType.fromDDL(ddl) if merged else StructType()
     seen = _leaf_types(inferred)
     expected = _leaf_types(declared)

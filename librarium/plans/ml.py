@@ -15,7 +15,9 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .catalog import edition_current
+from ..sources.sinks import scratch_root
+from .bronze import book_identifiers
+from .catalog import current_edition_records
 
 
 def _document(title: Column, subjects: Column) -> Column:
@@ -24,14 +26,19 @@ def _document(title: Column, subjects: Column) -> Column:
 
 def category_training_set(edition_dump: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(labeled, unlabeled) live editions: labeled ones have a Silver row with a
-    first category; unlabeled ones have none."""
-    current = edition_current(edition_dump, extra=["subjects"]).select(
-        "key", "isbn", "title", _document(F.col("title"), F.col("subjects")).alias("text")
+    first category; unlabeled ones have none, for want of an ISBN or of an answer."""
+    records = current_edition_records(edition_dump, ["title", "subjects", "isbn_10", "isbn_13"])
+    current = records.select(
+        "key",
+        "title",
+        book_identifiers(F.col("isbn_10"), F.col("isbn_13"))[-1],
+        _document(F.col("title"), F.col("subjects")).alias("text"),
     )
     labels = books.select("isbn", F.get(F.col("categories"), 0).alias("label")).where(
         F.col("label").isNotNull()
     ).dropDuplicates(["isbn"])
-    joined = current.join(labels, "isbn", "left")
+    scratch_root(edition_dump.sparkSession)
+    joined = current.join(labels, "isbn", "left").checkpoint()  # fitting reads it several times
     return joined.where(F.col("label").isNotNull()), joined.where(F.col("label").isNull()).drop("label")
 
 

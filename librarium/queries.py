@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bronze, catalog, gold, history, ml, ratings, silver
+from .plans import bronze, catalog, enrich, gold, history, ml, ratings, silver
 from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
 from .sources.schemas import RESPONSE_SCHEMA
 from .sources.sinks import scratch_path
-from .sources.tables import EDITION_DUMP, LOOKUP_RESPONSES, RATING_DUMP, RawTables, stream_source
+from .sources.tables import EDITION_DUMP, LOOKUP_RESPONSES, RATING_DUMP, RawTables, stream_source, table_path
 from .streaming import jobs as streams
 
 
@@ -193,10 +193,15 @@ def author_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # Lookup history ---------------------------------------------------------------
 
+def _history(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored lookup history; None, a cold start, where there is none yet."""
+    return enrich.read_history(spark, table_path(root, LOOKUP_RESPONSES))
+
+
 def pending_isbns(spark: SparkSession, root: str) -> DataFrame:
     """Bronze book rows whose ISBN still needs a lookup (never answered, or no 'kind')."""
     raw = _raw(spark, root)
-    return history.pending_isbns(bronze.bronze_books(raw.edition_dump), raw.lookup_responses)
+    return history.pending_isbns(bronze.bronze_books(raw.edition_dump), _history(spark, root))
 
 
 def pending_isbns_cold(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +212,7 @@ def pending_isbns_cold(spark: SparkSession, root: str) -> DataFrame:
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """The distinct non-null pending ISBNs one enrichment run must request."""
     raw = _raw(spark, root)
-    return history.lookup_requests(bronze.bronze_books(raw.edition_dump), raw.lookup_responses)
+    return history.lookup_requests(bronze.bronze_books(raw.edition_dump), _history(spark, root))
 
 
 def response_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_edition_lines(spark):
         ("OL3M", None, "000000003", None, "000000003"),
         ("OL4M", None, "000000002X", "", ""),
         ("OL5M", None, None, None, None),
-        ("OL9M", '{"x":1}', "1", None, "1"),
+        ("OL9M", None, "1", None, "1"),
     ])
     reasons = sorted((r["line"][-12:], r["reason"]) for r in edition_quarantine(dump).collect())
     assert [r for _, r in reasons].count("no_json") == 1
