@@ -10,6 +10,12 @@ Rarity comes from a fixed number of counters that all n-grams of the corpus are
 hashed into, so the order needs little memory at any size.  Any order gives exact
 results; a good one keeps common passages out of the first n-grams.
 
+Most candidates share a rare n-gram by chance.  Each set therefore has a small parity
+sketch: one bit for each slot that its n-grams are hashed into, telling whether their
+number is odd.  Bits that differ between two sketches are at most as many as n-grams
+that only one set has, so pairs with too many are dropped before any n-gram is moved,
+and no link is lost.
+
 Hot groups: documents with equal sets are joined once.  Where many documents share
 a first n-gram, each is first compared with one leader; only those that this leaves
 in different groups are then compared with each other, and only where size and
@@ -117,26 +123,41 @@ def gram_order(docs: DataFrame, n: int) -> GramOrder:
     return GramOrder(levels, sum(np.frombuffer(r.weights) for r in rows))
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether each slot has an odd number of the n-grams, in 64-bit words.
+
+    There are one to two slots for each n-gram; their number is a power of two.
+    """
+    slots = 64
+    while slots < len(grams):
+        slots *= 2
+    odd = np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]).astype(np.int32), np.concatenate(values))
+
+
 def _prefixes(order, n: int, percent: int):
-    """Size, digest and first n-grams of each text's set."""
+    """Size, digest, parity sketch and first n-grams of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            sizes, digests, firsts = [], [], []
+            sizes, digests, sketches, firsts = [], [], [], []
             for grams in shingle_sets(block, n):
                 size = len(grams)
                 first = size - -(-percent * size // 100) + 1 if size else 0
                 sizes.append(size)
                 digests.append(blake2b(grams.tobytes(), digest_size=16).digest())
+                sketches.append(parity_sketch(grams))
                 firsts.append(np.sort(order.value.keys(grams))[:first].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     column(block, "doc_id"), pa.array(sizes, pa.int64()), pa.array(digests),
-                    pa.ListArray.from_arrays(
-                        np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate(firsts)
-                    ),
+                    _lists(sketches), _lists(firsts),
                 ],
-                names=["doc_id", "n_shingles", "digest", "first"],
+                names=["doc_id", "n_shingles", "digest", "sketch", "first"],
             )
 
     return run
@@ -154,6 +175,7 @@ def _fragments(order, members, n: int, count: int):
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc": pa.array([doc] * len(parts), pa.int64()),
+                        "size": pa.array([len(grams)] * len(parts), pa.int64()),
                         "fragment": pa.array(parts, pa.int32()),
                         "grams": pa.array([grams[part == p].astype(np.int64) for p in parts], pa.list_(pa.int64())),
                     }
@@ -169,19 +191,45 @@ def _may_link(percent: int, a: tuple[str, str], b: tuple[str, str]) -> Column:
     return (100 + percent) * (F.least(size_a - at_a, size_b - at_b)) >= percent * (size_a + size_b)
 
 
+def _apart(a: Column, b: Column) -> Column:
+    """In how many bits two parity sketches differ, the longer one folded to the
+    length of the other; lengths are equal or one is twice the other."""
+
+    def folded(x: Column, length: Column) -> Column:
+        halves = F.slice(x, F.lit(1), length), F.slice(x, length + 1, length)
+        return F.when(F.size(x) > length, F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+
+    length = F.least(F.size(a), F.size(b))
+    differ = F.zip_with(folded(a, length), folded(b, length), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, size_a, size_b) whose parity sketches still allow a link:
+    |A xor B| <= (1 - t) / (1 + t) * (|A| + |B|)."""
+    sketches = sets.select("doc_id", "n_shingles", "sketch")
+    both = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), ["a", "size_a"]).join(
+        sketches.toDF("b", "size_b", "sketch_b"), ["b", "size_b"]
+    )
+    apart = _apart(F.col("sketch_a"), F.col("sketch_b"))
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select(
+        *pairs.columns
+    ).distinct()
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, order, n: int, percent: int, fragments: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     members = docs.sparkSession.sparkContext.broadcast(IdFilter.of(wanted, "doc_id"))
     parts = docs.where("doc_id is not null").mapInArrow(
-        _fragments(order, members, n, fragments), "doc long, fragment int, grams array<long>"
+        _fragments(order, members, n, fragments), "doc long, size long, fragment int, grams array<long>"
     )
     parts = stored(parts, "fragments")
-    left = pairs.join(parts.select(F.col("doc").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")
-    both = left.join(parts.select(F.col("doc").alias("b"), "fragment", F.col("grams").alias("grams_b")), ["b", "fragment"])
+    left = pairs.join(parts.toDF("a", "size_a", "fragment", "grams_a"), ["a", "size_a"])
+    both = left.join(parts.toDF("b", "size_b", "fragment", "grams_b"), ["b", "size_b", "fragment"])
     partial = both.select(
         "a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("common")
-    )
+    ).distinct()  # a repeated row has each fragment more than once
     total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
     return total.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common")))
 
@@ -212,7 +260,7 @@ def similar_documents(
     order = spark.sparkContext.broadcast(gram_order(docs, n))
     sets = stored(
         docs.mapInArrow(
-            _prefixes(order, n, percent), "doc_id long, n_shingles long, digest binary, first array<long>"
+            _prefixes(order, n, percent), "doc_id long, n_shingles long, digest binary, sketch array<long>, first array<long>"
         ),
         "sets",
     )
@@ -236,7 +284,7 @@ def similar_documents(
         shared.where("node <> a").where(_may_link(percent, ("size_a", "at_a"), ("size", "at")))
         .select("a", F.col("node").alias("b"), "size_a", F.col("size").alias("size_b")).distinct()
     )
-    first_links = stored(_linked(docs, stored(to_leader, "pairs"), order, n, percent, fragments), "links")
+    first_links = stored(_linked(docs, stored(_near(to_leader, known, percent), "pairs"), order, n, percent, fragments), "links")
     groups = _groups(first_links)
 
     rest = shared.select("gram", "node", "size", "at").join(groups, "node", "left").withColumn(
@@ -255,7 +303,7 @@ def similar_documents(
         .where("node_a < node_b and component_a <> component_b")
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b").distinct()
     )
-    more_links = _linked(docs, stored(others, "pairs"), order, n, percent, fragments)
+    more_links = _linked(docs, stored(_near(others, known, percent), "pairs"), order, n, percent, fragments)
     groups = _groups(first_links.unionByName(more_links)).withColumnRenamed("component", "linked")
 
     labels = nodes.join(groups, "node", "left").select("digest", F.coalesce("linked", "node").alias("component_id"))

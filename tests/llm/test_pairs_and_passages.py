@@ -4,8 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from librarium.llm.contamination import find_contamination
-from librarium.llm.jaccard import similar_documents
+from librarium.llm.jaccard import _apart, parity_sketch, similar_documents
 from librarium.llm.substrings import remove_repeated_passages
 
 BLANKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -40,6 +43,27 @@ def test_a_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_repeated_rows_do_not_count_twice(spark):
+    words = [f"t{i}" for i in range(100)]
+    half = [*words[:70], *(f"other{i}" for i in range(30))]
+    rows = [(1, " ".join(words))] * 3 + [(2, " ".join(half))] * 2
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1)] * 3 + [(2, 2)] * 2
+
+
+def test_sketches_differ_in_at_most_the_unshared_grams(spark):
+    chance = np.random.default_rng(3)
+    rows, unshared = [], []
+    for size, more, less in [(1, 0, 0), (60, 9, 0), (64, 1, 3), (500, 40, 30), (1000, 60, 5), (5000, 0, 700)]:
+        grams = chance.integers(0, 1 << 64, size + more, np.uint64, endpoint=False)
+        a, b = np.unique(grams[:size]), np.unique(grams[less:])
+        rows.append((parity_sketch(a).tolist(), parity_sketch(b).tolist()))
+        unshared.append(len(np.setxor1d(a, b)))
+    got = spark.createDataFrame(rows, "a array<long>, b array<long>").select(_apart(F.col("a"), F.col("b"))).collect()
+    assert all(found <= most and (most - found) % 2 == 0 for (found,), most in zip(got, unshared))
+    assert sum(found for (found,) in got) > sum(unshared) / 2
+
+
 def test_passages_equal_brute_force(docs, odd_rows):
     window = 35
     texts = [BLANKS.findall(t or "") for _, t in odd_rows]
