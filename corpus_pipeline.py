@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of near copies."""
-    groups = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
+    """One document, that with the least id, of each group of near copies.
+
+    Texts are near copies if at least 80 % of their runs of five words are shared,
+    directly or by way of others.  Rows that share an id count as one document."""
+    groups = similar_documents(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
 
 
