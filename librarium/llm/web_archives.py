@@ -37,6 +37,8 @@ from .words import blocks
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Payload bytes in one package, about.
 PACKAGE_BYTES = 32 << 20
+#: Packages that one task reads, once every core has one.
+PACKAGES_PER_TASK = 4
 
 # Signatures and fixed parts of the ZIP format.
 END, END64_LOCATOR, END64, ENTRY, LOCAL = b"PK\5\6", b"PK\6\7", b"PK\6\6", b"PK\1\2", b"PK\3\4"
@@ -213,13 +215,18 @@ def read_packages(packages: DataFrame, with_html: bool = True) -> DataFrame:
     Returns ``page_id, url, payload_bytes, payload_digest`` (SHA-1 in lower-case hex),
     ``record_type``, ``refers_to`` (for revisits) and, if asked, ``html`` (null for
     revisits).  Size and digest are those of the full payload for revisits too.
+    The list is stored first and dealt out by its length: its few bytes say nothing
+    about the work, so partitions sized by them would put all packages in one task.
     """
     kind = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    spread = packages.repartition(F.col("package"))
+    packages = stored(packages.select("package"), "packages")
+    count = packages.count()
+    cores = packages.sparkSession.sparkContext.defaultParallelism
+    spread = packages.repartition(max(1, min(count, cores), -(-count // PACKAGES_PER_TASK)))
     return spread.mapInArrow(_read(with_html), kind + (", html string" if with_html else ""))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web-archive packages, and read back what each record holds."""
-    packages = stored(write_packages(read_table(spark, root, "pages"), scratch_path(spark, "archives")), "packages")
+    packages = write_packages(read_table(spark, root, "pages"), scratch_path(spark, "archives"))
     return read_packages(packages, with_html=False).drop("url")
