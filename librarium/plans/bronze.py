@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from ..functions.isbn import clean_first_isbn, has_isbn
-from ..functions.jsontext import is_json_object, only_text
+from ..functions.jsontext import is_json_object, typed, untyped
 from ..functions.keys import json_payload, strip_key_namespaces, stripped_payload
 from ..functions.values import date_prefix, strict_date
 from ..sources.schemas import AUTHOR_SCHEMA, edition_fields
@@ -22,28 +22,6 @@ BRONZE_BOOK_COLUMNS = ["key", "title", "isbn_10", "isbn_13", "isbn"]
 BRONZE_RATING_COLUMNS = ["work_key", "edition_key", "rating", "date"]
 
 
-TEXTS = ArrayType(StringType())
-
-
-def _untyped(schema: StructType) -> StructType:
-    """The schema with variants for texts, which would else take any JSON value."""
-    kinds = {StringType(): VariantType(), TEXTS: ArrayType(VariantType())}
-    return StructType([StructField(f.name, kinds.get(f.dataType, f.dataType)) for f in schema])
-
-
-def _typed(schema: StructType) -> list[Column]:
-    """The fields of ``_r`` with texts as texts, null where the JSON has another type."""
-    columns = []
-    for field in schema:
-        value = F.col("_r").getField(field.name)
-        if field.dataType == StringType():
-            value = only_text(value)
-        elif field.dataType == TEXTS:
-            value = F.transform(value, only_text)
-        columns.append(value.alias(field.name))
-    return columns
-
-
 def parse_records(
     dump: DataFrame, schema: StructType, keep: list[str] = (), strip: str = "text"
 ) -> DataFrame:
@@ -62,8 +40,8 @@ def parse_records(
     return (
         dump.select(*keep, payload.alias("_payload"))
         .where(is_json_object(F.col("_payload")))
-        .select(*keep, F.from_json("_payload", _untyped(schema)).alias("_r"))
-        .select(*keep, *_typed(schema))
+        .select(*keep, F.from_json("_payload", untyped(schema)).alias("_r"))
+        .select(*keep, *[typed(F.col("_r").getField(f.name), f.dataType).alias(f.name) for f in schema])
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ..functions.jsontext import has_top_level, is_json_object
+from ..functions.jsontext import has_top_level, is_json_object, only_text
 from ..operators.joins import spread_key
 from ..operators.latest import latest_per_key
 
@@ -80,14 +80,14 @@ def lookup_requests(books: DataFrame, history: DataFrame | None) -> DataFrame:
     return isbns.join(settled_isbns(history), "isbn", "left_anti")
 
 
-_ANSWER_SHAPE = "kind string, totalItems long, items array<string>"
+_ANSWER_SHAPE = "kind variant, totalItems long, items array<string>"
 
 
 def _answer_counts(body: Column) -> list[Column]:
     parsed = F.from_json(body, _ANSWER_SHAPE)
     items = parsed.getField("items")
     return [
-        parsed.getField("kind").alias("kind"),
+        only_text(parsed.getField("kind")).alias("kind"),
         parsed.getField("totalItems").alias("total_items"),
         F.when(items.isNotNull(), F.size(items)).alias("n_items"),
     ]

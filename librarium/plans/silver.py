@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ..functions.jsontext import has_top_level
+from ..functions.jsontext import has_top_level, typed, untyped
 from ..operators.flatten import flatten
 from ..operators.pairs import unordered_pairs
 from ..sources.schemas import RESPONSE_SCHEMA, VOLUME_SCHEMA, fields_of
@@ -87,16 +87,27 @@ def _silver_volume(rating_type: str) -> StructType:
     return fields_of(SILVER_VOLUME, "selfLink").add("volumeInfo", info)
 
 
-def silver_rows(answers: DataFrame, rating_type: str = "double") -> DataFrame:
+def first_volumes(answers: DataFrame, volume: StructType, *keep: str) -> DataFrame:
+    """The first item of each (isbn, body) answer with an items array, as struct ``_v``
+    (null for an empty array), and the number of items, ``n_items``.  Fields of an
+    unfitting JSON type are null."""
+    items = F.col("_r.items")
+    return (
+        answers.select("isbn", *keep, F.from_json("body", untyped(_items_schema(volume))).alias("_r"))
+        .where(items.isNotNull())
+        .select("isbn", *keep, typed(F.get(items, 0), volume).alias("_v"), F.size(items).alias("n_items"))
+    )
+
+
+def silver_rows(answers: DataFrame, rating_type: str = "double", keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows from (isbn, body) answers: one per answer with an items array.
+    Columns named in ``keep`` follow the Silver columns.
 
     ``rating_type="long"`` reads averageRating as an integer, so fractional
     ratings become null (the legacy table type); the default keeps 4 and 4.5.
     """
-    parsed = answers.select("isbn", F.from_json("body", _items_schema(_silver_volume(rating_type))).alias("_r"))
-    first = F.get(F.col("_r.items"), 0)
-    return parsed.where(F.col("_r.items").isNotNull()).select(
-        "isbn", *[_volume_path(first, path).alias(name) for name, path in SILVER_FIELDS]
+    return first_volumes(answers, _silver_volume(rating_type), *keep).select(
+        "isbn", *[_volume_path(F.col("_v"), path).alias(name) for name, path in SILVER_FIELDS], *keep
     )
 
 
@@ -112,8 +123,8 @@ def flatten_responses(history: DataFrame) -> DataFrame:
     leaves: isbn (the requested key), kind, totalItems, and each of the 67
     volume leaves as a parallel array over the answer's items."""
     answers = stored_answers(history).select(
-        "isbn", F.from_json("body", RESPONSE_SCHEMA).alias("_r")
-    )
+        "isbn", F.from_json("body", untyped(RESPONSE_SCHEMA)).alias("_r")
+    ).select("isbn", typed(F.col("_r"), RESPONSE_SCHEMA).alias("_r"))
     nested = answers.select(
         "isbn", F.col("_r.kind").alias("kind"), F.col("_r.totalItems").alias("totalItems"),
         F.col("_r.items").alias("items"),
@@ -121,17 +132,11 @@ def flatten_responses(history: DataFrame) -> DataFrame:
     return flatten(nested)
 
 
-_SALE_ACCESS = _items_schema(
-    fields_of(VOLUME_SCHEMA, "saleInfo", "accessInfo")
-)
-
-
 def volume_sale_access(history: DataFrame) -> DataFrame:
     """Sale and access facts of the first volume of each matched stored answer."""
-    parsed = stored_answers(history).select("isbn", F.from_json("body", _SALE_ACCESS).alias("_r"))
-    v = F.get(F.col("_r.items"), 0)
-    sale, access = v.getField("saleInfo"), v.getField("accessInfo")
-    return parsed.where(F.size(F.col("_r.items")) > 0).select(
+    volumes = first_volumes(stored_answers(history), fields_of(VOLUME_SCHEMA, "saleInfo", "accessInfo"))
+    sale, access = F.col("_v.saleInfo"), F.col("_v.accessInfo")
+    return volumes.where("n_items > 0").select(
         "isbn",
         sale.getField("country").alias("country"),
         sale.getField("saleability").alias("saleability"),
@@ -212,7 +217,8 @@ def book_rating_history(history: DataFrame) -> DataFrame:
     # the versions unchanged while shuffling only small columns.
     obs = (
         history.where(F.col("isbn").isNotNull() & (F.col("result") == "OK"))
-        .select("isbn", "run_id", "fetched_at", F.from_json("body", shape).alias("_r"))
+        .select("isbn", "run_id", "fetched_at", F.from_json("body", untyped(shape)).alias("_r"))
+        .select("isbn", "run_id", "fetched_at", typed(F.col("_r"), shape).alias("_r"))
         .where(F.size(F.col("_r.items")) > 0)
         .select(
             "isbn", "run_id", "fetched_at",
