@@ -223,3 +223,35 @@ def ratings_sample_by_work(ratings: DataFrame, m: int = 50, seed: int = 7) -> Da
     return stratified_sample(rows, ["work_key"], m, seed=seed).select(
         "work_key", "edition_key", "rating", "date"
     )
+
+
+def work_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per work and month: rating count and mean against the same month a year earlier.
+
+    Each monthly total is read twice, for its own month and as the earlier value of
+    the month a year later, so a work that fell silent shows a fall to zero.
+    """
+    dated = dated_ratings(ratings)
+    last = dated.agg(F.trunc(F.max("date"), "month")).first()[0]
+    monthly = (
+        dated.where(F.col("work_key").isNotNull())
+        .groupBy("work_key", F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("_n"), F.sum("stars").alias("_s"))
+    )
+    years = F.explode(F.array(F.lit(0), F.lit(1))).alias("_later")
+    totals = (
+        monthly.select("*", years)
+        .groupBy("work_key", F.add_months("month", F.col("_later") * 12).alias("month"))
+        .agg(*[
+            F.coalesce(F.sum(F.when(F.col("_later") == later, F.col(column))), F.lit(0)).alias(name)
+            for later, column, name in
+            [(0, "_n", "ratings"), (0, "_s", "_sum"), (1, "_n", "prior_ratings"), (1, "_s", "_prior_sum")]
+        ])
+        .where(F.col("month") <= F.lit(last))
+    )
+    mean = F.try_divide("_sum", "ratings")
+    prior = F.try_divide("_prior_sum", "prior_ratings")
+    return totals.select(
+        "work_key", "month", "ratings", mean.alias("avg_rating"), "prior_ratings", prior.alias("prior_avg"),
+        (F.col("ratings") - F.col("prior_ratings")).alias("ratings_change"), (mean - prior).alias("avg_change"),
+    )

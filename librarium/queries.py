@@ -12,11 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bronze, catalog, enrich, gold, history, ml, ratings, silver
+from .plans import bronze, catalog, enrich, gold, history, lookups, ml, ratings, redirects, silver
 from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
 from .sources.schemas import RESPONSE_SCHEMA
 from .sources.sinks import scratch_path
-from .sources.tables import EDITION_DUMP, LOOKUP_RESPONSES, RATING_DUMP, RawTables, stream_source, table_path
+from .sources.tables import (
+    EDITION_DUMP,
+    LOOKUP_ARRIVALS,
+    LOOKUP_RESPONSES,
+    LOOKUP_WORKERS,
+    RATING_DUMP,
+    RawTables,
+    stream_source,
+    table_path,
+)
 from .streaming import jobs as streams
 
 
@@ -191,6 +200,12 @@ def author_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return catalog.author_rating_summary(raw.author_dump, raw.edition_dump, _bronze_ratings(spark, root))
 
 
+def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Where the redirects of merged edition and author keys end."""
+    raw = _raw(spark, root)
+    return redirects.redirect_targets(raw.edition_dump, raw.author_dump)
+
+
 # Lookup history ---------------------------------------------------------------
 
 def _history(spark: SparkSession, root: str) -> DataFrame | None:
@@ -250,6 +265,23 @@ def response_schema_inferred(spark: SparkSession, root: str) -> DataFrame:
     return history.response_schema_inferred(_raw(spark, root).lookup_responses, RESPONSE_SCHEMA)
 
 
+def lookup_cost_per_isbn(spark: SparkSession, root: str) -> DataFrame:
+    """Per settled ISBN: how many lookups it took to settle, and how the others ended."""
+    return lookups.lookup_cost_per_isbn(_raw(spark, root).lookup_responses)
+
+
+def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: how long after its start its answers arrived."""
+    raw = _raw(spark, root)
+    return lookups.lookup_latency(raw.lookup_responses, raw.table(LOOKUP_WORKERS))
+
+
+def alternate_isbn_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Untried other ISBNs of live editions whose own ISBN had no match."""
+    raw = _raw(spark, root)
+    return lookups.alternate_isbn_requests(raw.edition_dump, raw.lookup_responses)
+
+
 # Silver ------------------------------------------------------------------------
 
 def silver_books(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +345,12 @@ def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/books")
 
 
+def silver_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Silver books added, changed or removed by the answers of the last 14 days."""
+    raw = _raw(spark, root)
+    return lookups.silver_change_feed(raw.lookup_responses, raw.table(LOOKUP_ARRIVALS))
+
+
 # Gold ----------------------------------------------------------------------------
 
 def authors_view(spark: SparkSession, root: str) -> DataFrame:
@@ -387,6 +425,11 @@ def work_trailing_year(spark: SparkSession, root: str) -> DataFrame:
     return ratings.work_trailing_year(_bronze_ratings(spark, root))
 
 
+def work_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per work and month: rating count and mean against the same month a year earlier."""
+    return ratings.work_rating_trend(_bronze_ratings(spark, root))
+
+
 def top_rated_works(spark: SparkSession, root: str) -> DataFrame:
     """The 100 best-rated works with at least 20 valid ratings."""
     return ratings.top_rated_works(_bronze_ratings(spark, root))

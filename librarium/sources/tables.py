@@ -14,6 +14,8 @@ EDITION_DUMP = "edition_dump"
 AUTHOR_DUMP = "author_dump"
 RATING_DUMP = "rating_dump"
 LOOKUP_RESPONSES = "lookup_responses"
+LOOKUP_WORKERS = "lookup_workers"
+LOOKUP_ARRIVALS = "lookup_arrivals"
 
 
 def table_path(root: str, name: str) -> str:
