@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .tables import add_columns, column, documents, stored, text_rows, with_columns
+from .tables import add_columns, column, documents, labelled_sample, stored, text_rows, with_columns
 from .toxicity import is_held_out
 from .words import Words, blocks, is_alphanumeric, is_blank_separated
 
@@ -145,14 +145,14 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, least: int = 1, text: str
     return add_columns(text_rows(docs, text), run, "expected_grade double, tail_probability double, keep boolean", text)
 
 
-def document_quality(spark: SparkSession, root: str) -> DataFrame:
+def document_quality(spark: SparkSession, root: str, most_rows: int = 8_000) -> DataFrame:
     """Expected grade of each document: 0 poor, 1 well written but toxic, 2 good.
 
-    Learnt from the labelled documents that are not held out; ``keep`` marks those that
+    Learnt from at most ``most_rows`` labelled documents that are not held out; ``keep`` marks those that
     are more likely than not to be well written."""
     docs = documents(spark, root).select("doc_id", "text")
     labels = read_table(spark, root, "labels").where(~is_held_out() & F.col("quality").isNotNull())
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    rated = docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")
-    graded = grade_texts(docs, train_quality(rated, n_grades=3))
+    rated = labelled_sample(docs, labels.select("doc_id", grade.alias("grade")), most_rows)
+    graded = grade_texts(docs, train_quality(rated, 3, most_rows))
     return graded.drop("text").withColumn("held_out", F.coalesce(is_held_out(), F.lit(False)))

@@ -73,6 +73,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` different labelled texts, picked evenly by a hash of the text.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and any labels.  Rows
+    are matched and picked by id and hash, so only the texts picked ever move; null
+    texts are left out.
+    """
+    names = [c for c in labels.columns if c != "doc_id"]
+    hashed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    matched = hashed.drop("text").join(labels, "doc_id").groupBy("text_id", *names).agg(F.min("doc_id").alias("doc_id"))
+    picked = stored(matched.orderBy("text_id", *names).limit(most_rows), "picked")
+    texts = hashed.join(F.broadcast(picked), ["doc_id", "text_id"])
+    return texts.dropDuplicates(["text_id", *names]).select("text", *names)
+
+
 def column(batch: pa.RecordBatch | pa.Table, name: str) -> pa.Array:
     """One column as a single array."""
     found = batch.column(batch.schema.get_field_index(name))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .pretokens import LETTER, NUMBER, characters
-from .tables import add_columns, column, documents, stored, text_rows, with_columns
+from .tables import add_columns, column, documents, labelled_sample, stored, text_rows, with_columns
 from .words import blocks
 
 #: Verbs and nouns that report somebody else's words.
@@ -259,10 +259,10 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model learnt from the labelled documents that are not held out."""
-    known = labels.where(~is_held_out()).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+def toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> ToxicityModel:
+    """The model learnt from at most ``most_rows`` labelled documents that are not held out."""
+    known = labels.where(~is_held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    return train_toxicity(labelled_sample(docs, known, most_rows), most_rows)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from librarium.llm.licenses import scan_licenses, scan_text
 from librarium.llm.quality import grade_texts, train_quality
+from librarium.llm.tables import labelled_sample
 from librarium.llm.toxicity import LexiconAutomaton, score_toxicity, train_toxicity
 from librarium.llm.web_archives import find_members, read_packages, write_packages
 
@@ -132,3 +133,13 @@ def test_arrow_slices_keep_their_texts():
 
     texts = pa.array(["skip me", "a bb", None, "", "c"]).slice(1)
     assert Words(texts, is_blank_separated()).counts().tolist() == [2, 0, 0, 1]
+
+
+def test_a_labelled_sample_has_each_text_once(spark):
+    docs = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (4, None), (5, "d")], "doc_id long, text string"
+    )
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (3, 1), (4, 1)], "doc_id long, toxic int")
+    found = labelled_sample(docs, labels, 10).collect()
+    assert sorted(map(tuple, found)) == [("a", 0), ("b", 1), ("c", 1)]
+    assert labelled_sample(docs, labels, 2).count() == 2
