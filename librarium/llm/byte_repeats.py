@@ -188,11 +188,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, text: str = "text"
 
     total = stretches.agg(F.sum("windows")).first()[0] or 0
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TEXT_PER_SHARD)
+    counts = F.count("*").alias("n"), F.max("periodic").alias("within")
+    repeated = stretches.groupBy("anchor").agg(*counts).where("n > 1 or within")
+    stretches = stored(stretches.join(repeated, "anchor", "left_semi"), "compared-stretches")
     distinct = stretches.groupBy("anchor", "content", "periodic").agg(
         F.min(F.struct("row_key", "start", "windows")).alias("place"), (F.count("*") > 1).alias("whole")
     )
-    distinct = stored(distinct, "distinct-stretches")
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("within")).where("n > 1 or within")
+    shared = distinct.groupBy("anchor").agg(*counts).where("n > 1 or within")
     wanted = distinct.join(shared, "anchor", "left_semi").select(
         "place.row_key", F.struct("place.start", "place.windows", "content", "whole", F.pmod("anchor", F.lit(shards)).alias("shard")).alias("one")
     )
