@@ -52,19 +52,20 @@ def book_identifiers(isbn_10: Column, isbn_13: Column) -> list[Column]:
     return [i10.alias("isbn_10"), i13.alias("isbn_13"), F.coalesce(i13, i10).alias("isbn")]
 
 
-def bronze_books(edition_dump: DataFrame, strip: str = "text") -> DataFrame:
+def bronze_books(edition_dump: DataFrame, strip: str = "text", keep: list[str] = ()) -> DataFrame:
     """One row per edition line that parses and carries an ISBN array.
 
     key and title are kept as parsed (namespaces stripped); isbn_10 / isbn_13 are
     the cleaned first elements; isbn prefers isbn_13.  Repeated lines repeat.
     With ``strip="keys"`` only the key loses its namespace and titles stay intact.
+    Columns of the dump named in ``keep`` follow.
     """
     records = parse_records(
-        edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"), strip=strip
+        edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"), keep=list(keep), strip=strip
     )
     key = F.col("key") if strip == "text" else strip_key_namespaces(F.col("key"))
     return records.where(has_isbn(F.col("isbn_10"), F.col("isbn_13"))).select(
-        key.alias("key"), "title", *book_identifiers(F.col("isbn_10"), F.col("isbn_13"))
+        key.alias("key"), "title", *book_identifiers(F.col("isbn_10"), F.col("isbn_13")), *keep
     )
 
 
@@ -153,3 +154,12 @@ def bronze_authors(author_dump: DataFrame, keep: list[str] = ()) -> DataFrame:
         _date_value(c) if c in ("created", "last_modified") else F.col(c) for c in AUTHOR_COLUMNS
     ]
     return records.select(*cols, *keep)
+
+
+def author_quarantine(author_dump: DataFrame) -> DataFrame:
+    """Author lines that ``bronze_authors`` drops: no_json has no '{', bad_json has no
+    JSON object after it."""
+    reason = F.when(json_payload(F.col("line")).isNull(), "no_json").when(
+        ~is_json_object(stripped_payload(F.col("line"))), "bad_json"
+    )
+    return author_dump.select("line", "dump_date", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -24,8 +24,9 @@ from ..operators.components import connected_components, with_component_sizes
 from ..operators.joins import spread_key
 from ..operators.latest import latest_per_key
 from ..operators.pairs import distinct_sorted, unordered_pairs
+from ..sources.lake_table import LakeTable
 from ..sources.schemas import EDITION_SCHEMA, author_fields, edition_fields
-from ..sources.sinks import path_exists, replace_atomically, scratch_root
+from ..sources.sinks import scratch_root
 from .bronze import book_identifiers, parse_records
 from .history import ANSWER_ORDER, is_answer
 
@@ -76,15 +77,16 @@ def upsert_current(dump: DataFrame, state_path: str, schema_of: Callable[..., St
     batch holding an older revision can never bring a removed key back.
     Applying dumps one at a time gives the same state as applying them all at
     once; the state is replaced atomically, so a rerun after a stop is safe.
-    Read the current records with ``current_from_state``.
+    Read it with ``LakeTable`` and the current records with ``current_from_state``.
     """
     spark = dump.sparkSession
     heads = parse_records(dump, schema_of("key", "revision"), keep=["line", "dump_date"]).where(
         F.col("key").isNotNull()
     ).select("key", "revision", "dump_date", "line")
-    if path_exists(spark, state_path):
-        heads = spark.read.parquet(state_path).select("key", "revision", "dump_date", "line").unionByName(heads)
-    replace_atomically(latest_per_key(heads, ["key"], ["revision", "dump_date", "line"]), state_path)
+    state = LakeTable(spark, state_path)
+    if state.exists():
+        heads = state.read().select("key", "revision", "dump_date", "line").unionByName(heads)
+    state.replace(latest_per_key(heads, ["key"], ["revision", "dump_date", "line"]))
 
 
 def current_from_state(

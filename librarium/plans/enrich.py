@@ -5,16 +5,16 @@ One run:
 1. reads the response history (a missing location is an empty history; any
    other read failure is an error, never a silent cold start),
 2. computes the run's requests: distinct non-null ISBNs of the Bronze books
-   that have no stored answer with a 'kind',
-3. spreads them over ``concurrency`` partitions and looks them up with
-   ``mapInPandas``: each task builds one fetcher and calls it per key, keeping
+   that have no stored answer with a 'kind', and writes them down in batches,
+3. per batch, spreads the ISBNs over ``concurrency`` partitions and looks them up
+   with ``mapInPandas``: each task builds one fetcher and calls it per key, keeping
    failures per row (result 'Error' and the error text),
-4. appends the results, partitioned by run_id, with one write, and reads the
-   run's status back from what was written (never by re-running the lookups).
+4. appends the batch's results, partitioned by run_id, before it starts the next.
 
-Task retries make lookups at-least-once, but only one attempt's output is
-committed, so each key has one row per run.  A failed run commits nothing and
-its keys stay pending for the next run.
+A run that stops keeps the answers of all batches it finished.  The next run works
+out its requests from the history, so it asks only for the rest.  Task retries make
+lookups at-least-once, but only one attempt's output is committed, so each key has
+one row per run.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.lake_table import LakeTable
 from ..sources.schemas import HISTORY_SCHEMA
-from ..sources.sinks import path_exists
+from ..sources.sinks import scratch_path
 from .history import HISTORY_COLUMNS, lookup_requests
 
 # A fetcher takes an ISBN and returns the service's answer as JSON text; it
@@ -91,9 +92,22 @@ def lookup(requests: DataFrame, factory: FetcherFactory, run_id: int, concurrenc
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored history at ``path``; None when the location does not exist."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    table = LakeTable(spark, path)
+    return table.read(HISTORY_SCHEMA).select(*HISTORY_COLUMNS) if table.exists() else None
+
+
+def _in_batches(requests: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The requests, written down once, with the number of the batch each is in."""
+    spark = requests.sparkSession
+    path = scratch_path(spark, "lookup-requests")
+    requests.write.parquet(f"{path}/all")
+    listed = spark.read.schema(requests.schema).parquet(f"{path}/all")
+    batches = -(-listed.count() // size)
+    if batches:
+        dealt = listed.repartitionByRange(batches, "isbn").withColumn("batch", F.spark_partition_id())
+        dealt.write.partitionBy("batch").parquet(f"{path}/batches")
+        listed = spark.read.schema("isbn string, batch int").parquet(f"{path}/batches")
+    return listed, batches
 
 
 def run_enrichment(
@@ -102,12 +116,16 @@ def run_enrichment(
     factory: FetcherFactory,
     concurrency: int = 16,
     prior_history: DataFrame | None = None,
+    batch_size: int = 20_000,
+    on_saved: Callable[[int, int], None] | None = None,
 ) -> DataFrame:
     """Run one enrichment pass and return the rows it appended.
 
     ``history_path`` is the lake's history table (created on the first run);
     ``prior_history`` is any earlier history kept elsewhere (for example the
     answers gathered before this table existed).  Both decide what is pending.
+    Answers are saved after every ``batch_size`` lookups, or about so many;
+    ``on_saved(batches saved, batches in all)`` is called each time.
     """
     spark = books.sparkSession
     stored = read_history(spark, history_path)
@@ -119,11 +137,16 @@ def run_enrichment(
             history = history.unionByName(p)
     last = history.agg(F.max("run_id")).first()[0] if history is not None else None
     run_id = int(last or 0) + 1
-    requests = lookup_requests(books, history)
-    lookup(requests, factory, run_id, concurrency).write.mode("append").partitionBy("run_id").parquet(
-        history_path
-    )
-    written = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    requests, batches = _in_batches(lookup_requests(books, history), batch_size)
+    location = LakeTable(spark, history_path).location()
+    for batch in range(batches):
+        answers = lookup(requests.where(F.col("batch") == batch), factory, run_id, concurrency)
+        answers.write.mode("append").partitionBy("run_id").parquet(location)
+        if on_saved:
+            on_saved(batch + 1, batches)
+    written = read_history(spark, history_path)
+    if written is None:
+        written = spark.createDataFrame([], HISTORY_SCHEMA)
     return written.where(F.col("run_id") == run_id).select(*HISTORY_COLUMNS)
 
 

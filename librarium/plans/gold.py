@@ -12,8 +12,11 @@ to that key:
     languages view   no explode           weight = size(authors) * size(categories)
     publishers view  no explode           weight = size(authors) * size(categories)
 
-so the rows shuffled are the books (or book-author rows), never the pairs.  The
-sets of the unexploded arrays are merged as whole arrays.
+so the rows shuffled are the books (or book-author rows), never the pairs.
+
+Sets are made in two steps: values are first reduced to distinct (group, set, value)
+rows, which carry the sums along, and only those are collected.  No group ever holds a
+value twice, however many books repeat it.
 
 Book grain (the *_by_book variants).  Each book counts once per group.
 
@@ -49,32 +52,39 @@ _SET_SOURCES = {
 _ARRAY_SOURCES = {"categories", "authors"}
 
 
-def _scalar_set(c: str) -> Column:
-    return F.sort_array(F.collect_set(c))
-
-
-def _array_set(c: str) -> Column:
-    return distinct_sorted(F.flatten(F.collect_set(c)))
-
-
-def _set_columns(sets: list[str]) -> list[Column]:
-    """Scalar sources are collected as values; array sources (the view's other
-    array, never its exploded key) are collected as whole arrays and merged."""
-    return [
-        (_array_set if _SET_SOURCES[s] in _ARRAY_SOURCES else _scalar_set)(_SET_SOURCES[s]).alias(s)
-        for s in sets
-    ]
+def _values(name: str, source: str) -> Column:
+    """A book's values for one set, each with the set's name."""
+    named = lambda value: F.struct(F.lit(name).alias("name"), value.alias("value"))
+    return F.transform(source, named) if source in _ARRAY_SOURCES else F.array(named(F.col(source)))
+
+
+def _rolled_up(rows: DataFrame, key: str, sets: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Per group the ``sums`` over its rows, its titles and its sets."""
+    sources = {"books_titles": "title"} | {s: _SET_SOURCES[s] for s in sets}
+    entries = F.concat(*[_values(name, source) for name, source in sources.items() if source not in _ARRAY_SOURCES])
+    for name, source in sources.items():
+        if source in _ARRAY_SOURCES:
+            entries = F.concat(entries, F.coalesce(_values(name, source), F.slice(entries, 1, 0)))
+    spread = rows.select(key, *[c.alias(n) for n, c in sums.items()], F.explode(entries).alias("entry"))
+    once = F.col("entry.name") == "books_titles"
+    distinct = spread.groupBy(key, "entry.name", "entry.value").agg(*[F.sum(F.when(once, F.col(n))).alias(n) for n in sums])
+    return distinct.groupBy(key).agg(
+        *[F.sum(n).alias(n) for n in sums],
+        *[F.sort_array(F.collect_list(F.when(F.col("name") == n, F.col("value")))).alias(n) for n in sources],
+    )
 
 
-def _measures(weight: Column) -> list[Column]:
-    w = weight
-    rated = F.when(F.col("average_rating").isNotNull(), w)
-    return [
-        F.try_divide(F.sum(w * F.col("average_rating")), F.sum(rated)).alias("average_rating"),
-        F.sum(w * F.col("ratings_count")).cast("long").alias("total_ratings"),
-        F.sum(F.when(F.col("isbn").isNotNull(), w).otherwise(0)).cast("long").alias("total_books"),
-        _scalar_set("title").alias("books_titles"),
-    ]
+def _view(rows: DataFrame, key: str, sets: list[str], weight: Column, books: Column) -> DataFrame:
+    """The view's columns; each row counts ``weight`` times in the mean and totals."""
+    rated = F.when(F.col("average_rating").isNotNull(), weight)
+    sums = {
+        "points": weight * F.col("average_rating"), "rated": rated,
+        "total_ratings": weight * F.col("ratings_count"), "total_books": books,
+    }
+    return _rolled_up(rows, key, sets, sums).select(
+        key, F.try_divide("points", "rated").alias("average_rating"), F.col("total_ratings").cast("long").alias("total_ratings"),
+        F.col("total_books").cast("long").alias("total_books"), "books_titles", *sets,
+    )
 
 
 def view_by_pairs(books: DataFrame, view: str) -> DataFrame:
@@ -91,7 +101,7 @@ def view_by_pairs(books: DataFrame, view: str) -> DataFrame:
         rows = both
         weight = F.size("authors") * F.size("categories")
     rows = rows.where(F.col(key).isNotNull())
-    return rows.groupBy(key).agg(*_measures(weight), *_set_columns(sets))
+    return _view(rows, key, sets, weight, F.when(F.col("isbn").isNotNull(), weight).otherwise(0))
 
 
 def view_by_book(books: DataFrame, view: str) -> DataFrame:
@@ -103,13 +113,7 @@ def view_by_book(books: DataFrame, view: str) -> DataFrame:
         rows = books.select("*", F.explode(distinct_sorted(F.col("categories"))).alias("category"))
     else:
         rows = books.where(F.col(key).isNotNull())
-    return rows.groupBy(key).agg(
-        F.avg("average_rating").alias("average_rating"),
-        F.sum("ratings_count").cast("long").alias("total_ratings"),
-        F.count("*").alias("total_books"),
-        _scalar_set("title").alias("books_titles"),
-        *_set_columns(sets),
-    )
+    return _view(rows, key, sets, F.lit(1), F.lit(1))
 
 
 def gold_union(views: dict[str, DataFrame]) -> DataFrame:

@@ -93,6 +93,13 @@ def _answer_counts(body: Column) -> list[Column]:
     ]
 
 
+def answer_summary(history: DataFrame) -> DataFrame:
+    """Per isbn with a stored answer: kind, totalItems, number of items, and whether the
+    answer settles the ISBN (it has a 'kind') or it has to be looked up again."""
+    settled = has_top_level(F.col("body"), "kind").alias("settled")
+    return stored_answers(history).select("isbn", *_answer_counts(F.col("body")), settled)
+
+
 def history_facts(history: DataFrame) -> DataFrame:
     """One row per distinct history row, without the answer body.
 

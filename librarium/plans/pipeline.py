@@ -1,26 +1,28 @@
 """The lake as a whole: layer tables under one root, and the jobs that write them.
 
     <lake>/bronze/books, bronze/ratings, bronze/authors
-    <lake>/bronze/edition_quarantine, bronze/rating_quarantine
+    <lake>/bronze/edition_quarantine, bronze/rating_quarantine, bronze/author_quarantine
+    <lake>/bronze/load_report
     <lake>/silver/lookup_history   (appended by enrichment runs, by run_id)
     <lake>/silver/books
     <lake>/gold/authors_view, categories_view, languages_view, publishers_view
 
-Every layer is replaced whole (written beside the old copy and swapped in), so
-rerunning a job after a stop at any point gives the same tables.  Counts that a
-job reports are observed while it writes, not recomputed afterwards.
+Every table is a ``LakeTable``: a new version is written beside the old one, and readers
+see it once it is complete, so rerunning a job after a stop at any point gives the same
+tables.  Counts that a job reports are observed while it writes.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import replace_atomically, write_table
-from ..sources.tables import RawTables
+from ..sources.lake_table import LakeTable
+from ..sources.tables import DumpFiles, RawTables, import_answers
 from . import bronze, catalog, gold, history, ratings, silver
 from .enrich import FetcherFactory, read_history, run_enrichment, run_status
 
@@ -58,6 +60,14 @@ class Lake:
     def rating_quarantine(self) -> str:
         return self.path("bronze", "rating_quarantine")
 
+    @property
+    def author_quarantine(self) -> str:
+        return self.path("bronze", "author_quarantine")
+
+    @property
+    def load_report(self) -> str:
+        return self.path("bronze", "load_report")
+
     @property
     def lookup_history(self) -> str:
         return self.path("silver", "lookup_history")
@@ -84,35 +94,79 @@ class Report:
 
 def _write_counted(df: DataFrame, path: str, name: str, report: Report) -> None:
     obs = Observation(name)
-    replace_atomically(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    LakeTable(df.sparkSession, path).replace(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     report.counts[name] = int(obs.get["rows"])
     log.info("%s: %d rows written to %s", name, report.counts[name], path)
 
 
 def _write_by_reason(df: DataFrame, path: str, name: str, report: Report) -> None:
-    replace_atomically(df, path)
-    for row in df.sparkSession.read.parquet(path).groupBy("reason").count().collect():
+    table = LakeTable(df.sparkSession, path)
+    table.replace(df)
+    for row in table.read().groupBy("reason").count().collect():
         report.counts[f"{name}.{row['reason']}"] = int(row["count"])
 
 
-def ingest_bronze(raw: RawTables, lake: Lake, ratings_mode: str = "overwrite") -> Report:
-    """Bronze books, ratings and authors from the dumps, with the quarantines.
+def ingest_bronze(raw: RawTables | DumpFiles, lake: Lake, ratings_mode: str = "overwrite") -> Report:
+    """Bronze books, ratings and authors from the dumps, with the quarantines and a
+    load report (see :func:`load_report`).
 
     ``ratings_mode`` 'create' refuses to replace an existing ratings table.
     """
     report = Report()
-    _write_counted(bronze.bronze_books(raw.edition_dump), lake.bronze_books, "bronze_books", report)
-    ratings = bronze.bronze_ratings(raw.rating_dump)
-    if ratings_mode == "create":
-        write_table(ratings, lake.bronze_ratings, mode="create")
-    else:
-        _write_counted(ratings, lake.bronze_ratings, "bronze_ratings", report)
-    _write_counted(bronze.bronze_authors(raw.author_dump), lake.bronze_authors, "bronze_authors", report)
-    _write_by_reason(bronze.edition_quarantine(raw.edition_dump), lake.edition_quarantine, "edition_quarantine", report)
-    _write_by_reason(bronze.rating_quarantine(raw.rating_dump), lake.rating_quarantine, "rating_quarantine", report)
+    if ratings_mode == "create" and LakeTable(raw.spark, lake.bronze_ratings).exists():
+        raise FileExistsError(f"there are ratings at {lake.bronze_ratings}")
+    editions, authors, rating_lines = raw.edition_dump, raw.author_dump, raw.rating_dump
+    _write_counted(bronze.bronze_books(editions, keep=["dump_date"]), lake.bronze_books, "bronze_books", report)
+    _write_counted(bronze.bronze_ratings(rating_lines), lake.bronze_ratings, "bronze_ratings", report)
+    _write_counted(bronze.bronze_authors(authors, keep=["dump_date"]), lake.bronze_authors, "bronze_authors", report)
+    _write_by_reason(bronze.edition_quarantine(editions), lake.edition_quarantine, "edition_quarantine", report)
+    _write_by_reason(bronze.author_quarantine(authors), lake.author_quarantine, "author_quarantine", report)
+    _write_by_reason(bronze.rating_quarantine(rating_lines), lake.rating_quarantine, "rating_quarantine", report)
+    LakeTable(raw.spark, lake.load_report).replace(load_report(raw, lake))
     return report
 
 
+def load_report(raw: RawTables | DumpFiles, lake: Lake) -> DataFrame:
+    """Per dump and date: lines read, lines that gave a Bronze row, lines in quarantine.
+
+    A ratings line can be both: Bronze keeps it as it is, the quarantine says what is
+    wrong with it."""
+    sources = {
+        "editions": (raw.edition_dump, lake.bronze_books, lake.edition_quarantine),
+        "authors": (raw.author_dump, lake.bronze_authors, lake.author_quarantine),
+        "ratings": (raw.rating_dump, lake.bronze_ratings, lake.rating_quarantine),
+    }
+    names = ["lines", "loaded", "quarantined"]
+    counts = []
+    for dump, (lines, *written) in sources.items():
+        date = F.lit(None).cast("date") if dump == "ratings" else F.col("dump_date")
+        for name, rows in zip(names, [lines, *(LakeTable(raw.spark, path).read() for path in written)]):
+            counts.append(
+                rows.groupBy(date.alias("dump_date")).agg(F.count("*").alias("n"))
+                .select(F.lit(dump).alias("dump"), "dump_date", F.lit(name).alias("name"), "n")
+            )
+    found = reduce(DataFrame.unionByName, counts).groupBy("dump", "dump_date")
+    return found.agg(*[F.coalesce(F.sum(F.when(F.col("name") == n, F.col("n"))), F.lit(0)).alias(n) for n in names])
+
+
+def import_stored_answers(spark: SparkSession, answers_path: str, lake: Lake) -> DataFrame:
+    """Append answers kept as one JSON file each to the lake's lookup history, and
+    return what all imported answers say (see ``history.answer_summary``).
+
+    Answers that the history has already, by ISBN and text, are skipped, so importing
+    files again adds nothing.  Imported rows belong to run 0: answers of lookup runs,
+    which are newer, stay the stored ones.
+    """
+    known = read_history(spark, lake.lookup_history)
+    rows = import_answers(spark, answers_path).dropDuplicates(["isbn", "body"])
+    if known is not None:
+        rows = rows.join(known.where("result = 'OK'").select("isbn", "body"), ["isbn", "body"], "left_anti")
+    rows.select(*history.HISTORY_COLUMNS).write.mode("append").partitionBy("run_id").parquet(
+        LakeTable(spark, lake.lookup_history).location()
+    )
+    return history.answer_summary(read_history(spark, lake.lookup_history).where("run_id = 0"))
+
+
 def full_history(spark: SparkSession, lake: Lake, prior: DataFrame | None) -> DataFrame | None:
     """The given earlier history together with the lake's own appended runs."""
     stored = read_history(spark, lake.lookup_history)
@@ -133,12 +187,12 @@ def refresh_gold(spark: SparkSession, lake: Lake, report: Report | None = None,
     """Write the four Gold views from the lake's Silver table, replacing each,
     and return their union as read back from the written tables."""
     report = report or Report()
-    books = spark.read.parquet(lake.silver_books)
+    books = LakeTable(spark, lake.silver_books).read()
     written = {}
     for view in VIEW_NAMES:
         path = lake.gold_view(view)
         _write_counted(gold.view_by_pairs(books, view), path, f"{view}_view", report)
-        written[view] = spark.read.parquet(path)
+        written[view] = LakeTable(spark, path).read()
         key = gold.VIEWS[view][0]
         report.previews[view] = written[view].orderBy(key).limit(preview).collect()
         for row in report.previews[view]:
@@ -150,7 +204,7 @@ def rebuild(raw: RawTables, lake: Lake) -> tuple[DataFrame, Report]:
     """Every layer from the dumps and the existing history, without lookups."""
     spark = raw.spark
     report = ingest_bronze(raw, lake)
-    books = spark.read.parquet(lake.bronze_books)
+    books = LakeTable(spark, lake.bronze_books).read()
     answers = full_history(spark, lake, raw.lookup_responses)
     pending = history.pending_isbns(books, answers)
     report.counts["pending_isbns"] = pending.count()
@@ -163,7 +217,7 @@ def refresh(raw: RawTables, lake: Lake, factory: FetcherFactory, concurrency: in
     Silver and Gold."""
     spark = raw.spark
     report = ingest_bronze(raw, lake)
-    books = spark.read.parquet(lake.bronze_books)
+    books = LakeTable(spark, lake.bronze_books).read()
     run_rows = run_enrichment(books, lake.lookup_history, factory, concurrency, prior_history=raw.lookup_responses)
     for row in run_status(run_rows).collect():
         report.counts[f"lookups.{row['result']}"] = int(row["requests"])
@@ -173,14 +227,14 @@ def refresh(raw: RawTables, lake: Lake, factory: FetcherFactory, concurrency: in
 
 def compact_history(spark: SparkSession, lake: Lake) -> Report:
     """Rewrite the lake's lookup history without exact repeated rows, replacing
-    it atomically (readers see the old table or the new one, never a mix)."""
+    it as a whole.  Don't append answers meanwhile: they would stay in the old version."""
     report = Report()
     stored = read_history(spark, lake.lookup_history)
     if stored is None:
         return report
     before = stored.count()
     compacted = history.history_compaction(stored)
-    replace_atomically(compacted.repartition("run_id"), lake.lookup_history, partition_by=["run_id"])
+    LakeTable(spark, lake.lookup_history).replace(compacted.repartition("run_id"), partition_by=["run_id"])
     report.counts["history_rows_before"] = before
     report.counts["history_rows_after"] = read_history(spark, lake.lookup_history).count()
     return report

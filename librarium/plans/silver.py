@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ..functions.jsontext import has_top_level, typed, untyped
+from ..functions.jsontext import has_top_level, only_text, typed, untyped
 from ..operators.flatten import flatten
 from ..operators.pairs import unordered_pairs
+from ..sources.lake_table import LakeTable
 from ..sources.schemas import RESPONSE_SCHEMA, VOLUME_SCHEMA, fields_of
-from ..sources.sinks import path_exists, replace_atomically
-from .history import HISTORY_COLUMNS, stored_answers
+from .history import HISTORY_COLUMNS, is_answer, stored_answers
 
 # Silver column name and its path inside the first volume, in table order.
 SILVER_FIELDS = [
@@ -87,15 +87,25 @@ def _silver_volume(rating_type: str) -> StructType:
     return fields_of(SILVER_VOLUME, "selfLink").add("volumeInfo", info)
 
 
+_EACH_ITEM = "items array<variant>"
+
+
 def first_volumes(answers: DataFrame, volume: StructType, *keep: str) -> DataFrame:
     """The first item of each (isbn, body) answer with an items array, as struct ``_v``
     (null for an empty array), and the number of items, ``n_items``.  Fields of an
-    unfitting JSON type are null."""
-    items = F.col("_r.items")
+    unfitting JSON type are null, and so is an item that is no object.
+
+    The JSON reader gives up an array for one such item, so only then are the items
+    parsed one by one."""
+    items, each = F.col("_r.items"), F.col("_each")
+    alone = F.from_json(F.to_json(F.get(each, 0)), untyped(volume))
     return (
-        answers.select("isbn", *keep, F.from_json("body", untyped(_items_schema(volume))).alias("_r"))
-        .where(items.isNotNull())
-        .select("isbn", *keep, typed(F.get(items, 0), volume).alias("_v"), F.size(items).alias("n_items"))
+        answers.select("isbn", *keep, "body", F.from_json("body", untyped(_items_schema(volume))).alias("_r"))
+        .select("isbn", *keep, "_r", F.when(items.isNull(), F.from_json("body", _EACH_ITEM).getField("items")).alias("_each"))
+        .where(items.isNotNull() | each.isNotNull())
+        .select("isbn", *keep, F.when(items.isNotNull(), F.get(items, 0)).otherwise(alone).alias("_first"),
+                F.coalesce(F.array_size(items), F.array_size(each)).alias("n_items"))
+        .select("isbn", *keep, typed(F.col("_first"), volume).alias("_v"), "n_items")
     )
 
 
@@ -152,33 +162,22 @@ def volume_sale_access(history: DataFrame) -> DataFrame:
     )
 
 
-_IDS = _items_schema(
-    fields_of(VOLUME_SCHEMA, "id").add(
-        "volumeInfo", fields_of(_VOLUME_INFO, "industryIdentifiers")
-    )
-)
-
-
 def volume_isbn_mismatch(history: DataFrame) -> DataFrame:
     """ISBNs whose stored answer's first volume does not list the requested ISBN,
-    with the item count, the first item's id and the first position that does."""
-    parsed = stored_answers(history).select("isbn", F.from_json("body", _IDS).alias("_r"))
-    items = F.col("_r.items")
-    lists = F.transform(
-        items,
-        lambda it: F.coalesce(
-            F.exists(
-                it.getField("volumeInfo").getField("industryIdentifiers"),
-                lambda ident: ident.getField("identifier") == F.col("isbn"),
-            ),
-            F.lit(False),
-        ),
-    )
-    pos = F.array_position(lists, True).cast("int")
+    with the item count, the first item's id and the first position that does.
+    Only identifiers that are texts count."""
+    parsed = stored_answers(history).select("isbn", F.from_json("body", _EACH_ITEM).getField("items").alias("items"))
+
+    def lists_isbn(item: Column) -> Column:
+        identifiers = F.try_variant_get(item, "$.volumeInfo.industryIdentifiers", "array<variant>")
+        found = F.exists(identifiers, lambda i: only_text(F.try_variant_get(i, "$.identifier", "variant")) == F.col("isbn"))
+        return F.coalesce(found, F.lit(False))
+
+    pos = F.array_position(F.transform("items", lists_isbn), True).cast("int")
     return (
-        parsed.where(F.size(items) > 0)
-        .select("isbn", F.size(items).alias("n_items"),
-                F.get(items, 0).getField("id").alias("first_id"),
+        parsed.where(F.array_size("items") > 0)
+        .select("isbn", F.array_size("items").alias("n_items"),
+                only_text(F.try_variant_get(F.get("items", 0), "$.id", "variant")).alias("first_id"),
                 F.when(pos > 0, pos).alias("match_position"))
         .where(F.col("match_position").isNull() | (F.col("match_position") != 1))
     )
@@ -207,23 +206,18 @@ def book_rating_history(history: DataFrame) -> DataFrame:
     fetched_at order; consecutive equal (average_rating, ratings_count) pairs
     are one version, valid from its first observation to the next version.
     """
-    shape = StructType().add(
-        "items",
-        ArrayType(StructType().add("volumeInfo", fields_of(_VOLUME_INFO, "averageRating", "ratingsCount"))),
-    )
+    rating = StructType().add("volumeInfo", fields_of(_VOLUME_INFO, "averageRating", "ratingsCount"))
     # Rows repeated exactly give the same observation, and rows differing only in
     # parts of the body other than the rating give equal pairs at the same point
     # in the order, so de-duplicating the parsed values (not whole bodies) keeps
     # the versions unchanged while shuffling only small columns.
     obs = (
-        history.where(F.col("isbn").isNotNull() & (F.col("result") == "OK"))
-        .select("isbn", "run_id", "fetched_at", F.from_json("body", untyped(shape)).alias("_r"))
-        .select("isbn", "run_id", "fetched_at", typed(F.col("_r"), shape).alias("_r"))
-        .where(F.size(F.col("_r.items")) > 0)
+        first_volumes(history.where(F.col("isbn").isNotNull() & is_answer()), rating, "run_id", "fetched_at")
+        .where("n_items > 0")
         .select(
             "isbn", "run_id", "fetched_at",
-            F.get(F.col("_r.items"), 0).getField("volumeInfo").getField("averageRating").alias("average_rating"),
-            F.get(F.col("_r.items"), 0).getField("volumeInfo").getField("ratingsCount").alias("ratings_count"),
+            F.col("_v.volumeInfo.averageRating").alias("average_rating"),
+            F.col("_v.volumeInfo.ratingsCount").alias("ratings_count"),
         )
         .dropDuplicates()
     )
@@ -297,13 +291,12 @@ def _runs_to_merge(history: DataFrame, table_path: str, runs_path: str) -> tuple
     other rows than when recorded at ``runs_path`` (the number of runs is small).
 
     Removing repeated rows leaves a fingerprint as it was; a late row changes it.
-    Without the table, as after a stop between its removal and its replacement,
-    every run has to be merged again."""
+    Without the table every run has to be merged again."""
     spark = history.sparkSession
     rows = history.select("run_id", F.xxhash64(*HISTORY_COLUMNS).alias("row")).distinct()
     counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"), F.bit_xor("row").alias("fingerprint"))
-    recorded = path_exists(spark, runs_path) and path_exists(spark, table_path)
-    done = spark.read.parquet(runs_path) if recorded else None
+    runs = LakeTable(spark, runs_path)
+    done = runs.read() if runs.exists() and LakeTable(spark, table_path).exists() else None
     todo = counts if done is None else counts.join(done, counts.columns, "left_anti")
     return counts, sorted(r["run_id"] for r in todo.select("run_id").collect())
 
@@ -316,18 +309,14 @@ def _upsert_touched(
     columns: list[str],
 ) -> None:
     """Recompute the rows of the ISBNs named by ``run_ids`` from their whole
-    history and swap them into the table, keeping every other ISBN's rows."""
-    spark = history.sparkSession
+    history and merge them into the table; only the buckets they are in change."""
     touched = (
         history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull())
         .select("isbn")
         .distinct()
     )
     fresh = rebuild(history.join(touched, "isbn", "left_semi")).select(*columns)
-    if path_exists(spark, table_path):
-        kept = spark.read.parquet(table_path).join(touched, "isbn", "left_anti").select(*columns)
-        fresh = kept.unionByName(fresh)
-    replace_atomically(fresh, table_path)
+    LakeTable(history.sparkSession, table_path).merge(touched, fresh)
 
 
 def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
@@ -346,7 +335,7 @@ def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list
     if not run_ids:
         return []
     _upsert_touched(history, run_ids, silver_path, silver_books, SILVER_COLUMNS)
-    replace_atomically(counts, runs_path)
+    LakeTable(history.sparkSession, runs_path).replace(counts)
     return run_ids
 
 
@@ -363,5 +352,5 @@ def merge_rating_versions(history: DataFrame, versions_path: str, runs_path: str
     if not run_ids:
         return []
     _upsert_touched(history, run_ids, versions_path, book_rating_history, RATING_VERSION_COLUMNS)
-    replace_atomically(counts, runs_path)
+    LakeTable(history.sparkSession, runs_path).replace(counts)
     return run_ids

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import bronze, catalog, enrich, gold, history, lookups, ml, ratings, redirects, silver
 from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
+from .sources.lake_table import LakeTable
 from .sources.schemas import RESPONSE_SCHEMA
 from .sources.sinks import scratch_path
 from .sources.tables import (
@@ -342,7 +343,7 @@ def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
     runs = sorted(r[0] for r in history_rows.select("run_id").distinct().collect())
     for run in runs:
         silver.merge_new_runs(history_rows.where(history_rows.run_id <= run), f"{base}/books", f"{base}/runs")
-    return spark.read.parquet(f"{base}/books")
+    return LakeTable(spark, f"{base}/books").read()
 
 
 def silver_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -521,14 +522,14 @@ def ratings_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily count and mean of valid ratings, kept current as lines stream in."""
     out, checkpoint = _stream_dirs(spark, "ratings-daily-stream")
     streams.run_to_end(streams.stream_daily_ratings(spark, stream_source(root, RATING_DUMP), out, checkpoint))
-    return spark.read.parquet(out)
+    return LakeTable(spark, out).read()
 
 
 def silver_books_stream(spark: SparkSession, root: str) -> DataFrame:
     """The Silver book table kept current from the lookup history read as a stream."""
     out, checkpoint = _stream_dirs(spark, "silver-books-stream")
     streams.run_to_end(streams.stream_silver_books(spark, stream_source(root, LOOKUP_RESPONSES), out, checkpoint))
-    return spark.read.parquet(out)
+    return LakeTable(spark, out).read()
 
 
 # Learned ----------------------------------------------------------------------------

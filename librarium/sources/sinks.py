@@ -1,10 +1,8 @@
 """Writers for lake tables, and the shared scratch folder.
 
 Tables are Parquet folders.  ``overwrite`` replaces a table, ``create`` refuses
-to touch an existing one, ``append`` adds files.  ``replace_atomically`` writes
-a complete new copy beside the table and swaps folders only once the copy is
-committed, so readers never see a half-written table and a failed job leaves
-the old one in place.
+to touch an existing one, ``append`` adds files.  Tables that are replaced while
+others read them are ``lake_table.LakeTable``.
 """
 
 from __future__ import annotations
@@ -28,52 +26,6 @@ def write_table(
     writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def replace_atomically(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, keep_previous: bool = False
-) -> str | None:
-    """Replace the table at ``path`` with ``df`` without exposing a partial table.
-
-    The new copy is committed under a fresh sibling folder first; then the old
-    folder is moved aside and the new one moved in.  Replacing discards the old
-    copy that this call moved aside, unless ``keep_previous`` is set, in which
-    case its location is returned.  ``df`` may read from ``path`` itself.
-    """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}.staged-{token}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    fs, target = _fs(spark, path)
-    _, staged_path = _fs(spark, staged)
-    aside = None
-    if fs.exists(target):
-        _, aside = _fs(spark, f"{path.rstrip('/')}.replaced-{token}")
-        if not fs.rename(target, aside):
-            raise OSError(f"could not move {path} aside")
-    if not fs.rename(staged_path, target):
-        if aside is not None:
-            fs.rename(aside, target)
-        raise OSError(f"could not move the new copy into {path}")
-    if aside is not None:
-        if keep_previous:
-            return aside.toString()
-        fs.delete(aside, True)
-    return None
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -7,9 +7,14 @@ straight from text files, one row per line.  Paths are any Hadoop-compatible URI
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import is_json_object, only_text
+
 EDITION_DUMP = "edition_dump"
 AUTHOR_DUMP = "author_dump"
 RATING_DUMP = "rating_dump"
@@ -27,14 +32,45 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_text_dump(spark: SparkSession, path: str, dump_date: str | None = None) -> DataFrame:
-    """A dump file as lines (column ``line``), optionally tagged with its dump date."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+def read_text_dump(spark: SparkSession, path: str | list[str], dump_date: str | None = None) -> DataFrame:
+    """A dump file, or several, as lines (column ``line``), optionally with its dump date.
+
+    Only a line feed ends a line: carriage returns belong to the text.  Empty lines count.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     if dump_date is not None:
         lines = lines.withColumn("dump_date", F.to_date(F.lit(dump_date)))
     return lines
 
 
+@dataclass
+class DumpFiles:
+    """Dumps as downloaded: text files, by dump date (yyyy-MM-dd) but for the ratings.
+
+    Each path is a file, a folder or a glob.  Compressed files are read by one task each.
+    """
+
+    spark: SparkSession
+    editions: dict[str, str]
+    authors: dict[str, str]
+    ratings: str
+
+    def _dated(self, files: dict[str, str]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [read_text_dump(self.spark, path, date) for date, path in files.items()])
+
+    @property
+    def edition_dump(self) -> DataFrame:
+        return self._dated(self.editions)
+
+    @property
+    def author_dump(self) -> DataFrame:
+        return self._dated(self.authors)
+
+    @property
+    def rating_dump(self) -> DataFrame:
+        return read_text_dump(self.spark, self.ratings)
+
+
 class RawTables:
     """The raw inputs found in one table folder, read lazily."""
 
@@ -80,22 +116,27 @@ def read_responses_json(spark: SparkSession, path: str, schema=None) -> DataFram
     return reader.json(path)
 
 
-def import_response_directory(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
-    """History rows (isbn, run_id, fetched_at, result, error, body) from a
-    directory of stored answers, one JSON object per line or file.
+def import_answers(spark: SparkSession, path: str) -> DataFrame:
+    """History rows (isbn, run_id, fetched_at, result, error, body) from a folder, at any
+    depth, of stored answers with one JSON object per file.
 
-    The answer text is kept whole as the body; the ISBN is its 'isbn' field and
-    the fetch time the file's modification time.  Use it once to bring answers
-    kept in that layout into the history table.
+    The file's text is kept whole as the body, so no field is lost; the ISBN is its
+    'isbn' field, whatever the file is called, and the fetch time the file's
+    modification time.  The run is 0.  Files that hold anything but an object with an
+    'isbn' text are left out.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("fetched_at")
-    )
-    return lines.where(F.trim("body") != "").select(
-        F.get_json_object("body", "$.isbn").alias("isbn"),
-        F.lit(run_id).cast("long").alias("run_id"),
-        "fetched_at",
-        F.lit("OK").alias("result"),
-        F.lit(None).cast("string").alias("error"),
-        "body",
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    body = F.rtrim(F.col("value"), F.lit("\r\n"))
+    return (
+        files.select(body.alias("body"), F.col("_metadata.file_modification_time").alias("fetched_at"))
+        .where(is_json_object(F.col("body")))
+        .select(
+            only_text(F.from_json("body", "isbn variant").getField("isbn")).alias("isbn"),
+            F.lit(0).cast("long").alias("run_id"),
+            "fetched_at",
+            F.lit("OK").alias("result"),
+            F.lit(None).cast("string").alias("error"),
+            "body",
+        )
+        .where("isbn is not null")
     )

@@ -13,6 +13,7 @@ from librarium.plans.bronze import bronze_books
 from librarium.plans.enrich import read_history, run_enrichment
 from librarium.plans.history import lookup_requests, pending_isbns
 from librarium.plans.silver import merge_new_runs, silver_books
+from librarium.sources.lake_table import LakeTable
 from librarium.sources.tables import RawTables
 
 
@@ -82,7 +83,7 @@ def test_merge_runs_in_order_with_late_rows(spark, tables, lake):
     assert merge_new_runs(on_time, silver_path, runs_path) == []
     merged_again = merge_new_runs(history, silver_path, runs_path)
     assert merged_again == run_ids
-    assert _rows(spark.read.parquet(silver_path)) == _rows(silver_books(history))
+    assert _rows(LakeTable(spark, silver_path).read()) == _rows(silver_books(history))
     assert merge_new_runs(history, silver_path, runs_path) == []
 
 
@@ -93,9 +94,9 @@ def test_rating_versions_merge(spark, tables, lake):
     versions, runs = f"{lake}/versions", f"{lake}/vruns"
     for run in sorted(r[0] for r in history.select("run_id").distinct().collect()):
         merge_rating_versions(history.where(F.col("run_id") <= run), versions, runs)
-        current = spark.read.parquet(versions)
+        current = LakeTable(spark, versions).read()
         assert current.where("is_current").groupBy("isbn").count().where("count > 1").count() == 0
-    assert _rows(spark.read.parquet(versions)) == _rows(book_rating_history(history))
+    assert _rows(LakeTable(spark, versions).read()) == _rows(book_rating_history(history))
     assert merge_rating_versions(history, versions, runs) == []
 
 
@@ -114,7 +115,7 @@ def test_current_records_upserted_one_dump_at_a_time(spark, tables, lake):
         for d in reversed(dates):
             upsert_current(dump.where(F.col("dump_date") == d), state, **kwargs)
         upsert_current(dump.where(F.col("dump_date") == dates[0]), state, **kwargs)
-        got = current_from_state(spark.read.parquet(state), fields, **kwargs)
+        got = current_from_state(LakeTable(spark, state).read(), fields, **kwargs)
         if schema_of is None:
             from librarium.functions.isbn import has_isbn
             from librarium.plans.bronze import book_identifiers

@@ -33,3 +33,15 @@ def test_mistyped_nested_fields_of_dumps_are_null(spark):
     (row,) = bronze.bronze_authors(dump).collect()
     assert (row.key, row.name, row.bio.value) == ("OL1A", None, None)
     assert (row.remote_ids.viaf, row.remote_ids.wikidata, row.type) == ("9", None, None)
+
+
+def test_items_that_are_no_objects_lose_only_themselves(spark):
+    """Made-up answers whose items array holds a number."""
+    volume = '{"id": "v", "volumeInfo": {"title": "T", "industryIdentifiers": [{"identifier": "3"}, {"identifier": 1}]}}'
+    bodies = {"1": f'{{"kind": "k", "items": [5, {volume}]}}', "2": '{"kind": "k", "items": [null]}',
+              "3": f'{{"kind": "k", "items": [{volume}, 5]}}', "4": '{"kind": "k", "items": "none"}'}
+    rows = stored(spark, [(isbn, json.loads(body)) for isbn, body in bodies.items()])
+    books = {r.isbn: r.title for r in silver.silver_books(rows).collect()}
+    assert books == {"1": None, "2": None, "3": "T"}
+    assert {r.isbn for r in silver.volume_sale_access(rows).collect()} == {"1", "2", "3"}
+    assert sorted(map(tuple, silver.volume_isbn_mismatch(rows).collect())) == [("1", 2, None, None), ("2", 1, None, None)]

@@ -6,6 +6,7 @@ import json
 from librarium import queries
 from librarium.functions.jsontext import is_json_object
 from librarium.plans.silver import merge_new_runs, silver_books
+from librarium.sources.lake_table import LakeTable
 from librarium.sources.schemas import HISTORY_SCHEMA
 
 
@@ -25,7 +26,7 @@ def test_a_late_row_after_compaction_is_merged(spark, scratch_dir):
     # One repeated row went and one late row came: the count is as before.
     history = spark.createDataFrame([old, late], HISTORY_SCHEMA)
     assert merge_new_runs(history, table, runs) == [1]
-    assert titles(spark.read.parquet(table)) == titles(silver_books(history)) == [("1", "new")]
+    assert titles(LakeTable(spark, table).read()) == titles(silver_books(history)) == [("1", "new")]
     assert merge_new_runs(spark.createDataFrame([old, late, late], HISTORY_SCHEMA), table, runs) == []
 
 
@@ -35,7 +36,7 @@ def test_a_missing_table_is_rebuilt_whole(spark, scratch_dir):
     merge_new_runs(spark.createDataFrame([first], HISTORY_SCHEMA), f"{scratch_dir}/missing/books", runs)
     history, absent = spark.createDataFrame([first, second], HISTORY_SCHEMA), f"{scratch_dir}/missing/absent"
     assert merge_new_runs(history, absent, runs) == [1, 2]
-    assert titles(spark.read.parquet(absent)) == [("1", "a"), ("2", "b")]
+    assert titles(LakeTable(spark, absent).read()) == [("1", "a"), ("2", "b")]
 
 
 def test_only_whole_objects_count_as_objects(spark):

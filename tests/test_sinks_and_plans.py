@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 
 from librarium import queries
 from librarium.plans.pipeline import Lake, rebuild
-from librarium.sources.sinks import replace_atomically, write_table
+from librarium.sources.lake_table import LakeTable
+from librarium.sources.sinks import write_table
 from librarium.sources.tables import RawTables
 
 
@@ -27,8 +28,6 @@ def test_write_modes(spark, scratch_dir):
         write_table(spark.range(1), path, mode="create")
     write_table(spark.range(2), path, mode="append")
     assert spark.read.parquet(path).count() == 7
-    replace_atomically(spark.read.parquet(path).where("id < 2"), path)
-    assert spark.read.parquet(path).count() == 4
 
 
 def test_rebuild_is_rerunnable(spark, tables, scratch_dir):
@@ -58,8 +57,9 @@ def test_view_plan_prunes_and_aggregates_partially(spark, tables):
     for pushed in ("IsNotNull(isbn)", "EqualTo(result,OK)"):
         assert pushed in text
     physical = _plan(df)
-    assert physical.count("Exchange") == 2
-    assert "partial_max" in text and "partial_collect_set" in text
+    assert physical.count("Exchange") == 3
+    assert "partial_max" in text and "partial_sum" in text
+    assert "collect_set" not in text and "flatten" not in text
 
 
 def test_group_limits_apply_before_the_shuffle(spark, tables):
@@ -88,6 +88,7 @@ def test_history_compaction_job(spark, tables, scratch_dir):
     distinct = history.distinct().count()
     assert report.counts["history_rows_before"] == history.count() > distinct
     assert report.counts["history_rows_after"] == distinct
-    assert any(p.name.startswith("run_id=") for p in Path(lake.lookup_history.replace("file:", "")).iterdir())
+    current = LakeTable(spark, lake.lookup_history).location()
+    assert any(p.name.startswith("run_id=") for p in Path(current.replace("file:", "")).iterdir())
     report = write_enriched_ratings(RawTables(spark, tables["sf0.001"]), lake)
     assert report.counts["enriched_ratings"] == RawTables(spark, tables["sf0.001"]).rating_dump.count()

@@ -9,7 +9,7 @@ from pathlib import Path
 from librarium import queries
 from librarium.plans.silver import silver_books
 from librarium.sources.schemas import RESPONSE_SCHEMA
-from librarium.sources.tables import import_response_directory, read_responses_json, read_text_dump
+from librarium.sources.tables import import_answers, read_responses_json, read_text_dump
 
 
 def test_response_directory(spark, scratch_dir):
@@ -28,7 +28,7 @@ def test_response_directory(spark, scratch_dir):
     assert {"error", "items", "kind", "isbn", "totalItems"} <= set(inferred.columns)
     typed = read_responses_json(spark, str(folder), RESPONSE_SCHEMA)
     assert typed.columns == ["isbn", "kind", "totalItems", "items"]
-    history = import_response_directory(spark, str(folder))
+    history = import_answers(spark, str(folder))
     assert history.count() == 3
     books = {r["isbn"]: r for r in silver_books(history).collect()}
     assert set(books) == {"9780000000019"}
