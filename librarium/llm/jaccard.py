@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .tables import IdFilter, column, documents, stored
+from .tables import IdFilter, bounded_batches, column, documents, stored
 from .words import Words, blocks, is_blank_separated
 
 #: Counters for the n-grams' frequencies, as a power of two, and their parts.
@@ -63,7 +63,7 @@ def _count(n: int):
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for block in blocks(batches):
             slots = np.concatenate(list(shingle_sets(block, n))) >> np.uint64(64 - COUNTER_BITS)
-            counts += np.bincount(slots.astype(np.int64), minlength=len(counts)).astype(np.uint32)
+            np.add.at(counts, slots.astype(np.int64), np.uint32(1))
         if counts.any():
             parts = [p.tobytes() for p in np.split(counts, COUNTER_PARTS)]
             yield pa.RecordBatch.from_pydict({"part": pa.array(range(COUNTER_PARTS), pa.int32()), "counts": parts})
@@ -256,6 +256,7 @@ def similar_documents(
     share an id count as one document.  A null id stays null and links nothing.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     order = spark.sparkContext.broadcast(gram_order(docs, n))
     sets = stored(

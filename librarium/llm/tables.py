@@ -24,8 +24,24 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Let Spark hand Python workers at most ``BATCH_BYTES`` of rows at once, or one row.
+
+    Batches are sized by their number of rows otherwise, and 10,000 texts can be any size.
+    A lower setting of the session stays, and so does one with a unit, such as 8m.
+    """
+    now = spark.conf.get(BATCH_SETTING).removesuffix("b")
+    if now.isdigit() and int(now) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
 def text_rows(docs: DataFrame, text: str, *more: Column) -> DataFrame:
     """``row`` (the whole input row but its text), ``text``, and further columns."""
+    bounded_batches(docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(None).alias("no_column")]
     return docs.select(F.struct(*rest).alias("row"), F.col(f"`{text}`").cast("string").alias("text"), *more)
 
@@ -128,10 +144,11 @@ class IdFilter:
         size = 1 << cls.BITS - 3
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.zeros(size * 8, bool)
+            bits = np.zeros(size, np.uint8)
             for batch in batches:
-                bits[cls.slots(column(batch, name))] = True
-            for i, part in enumerate(np.split(np.packbits(bits, bitorder="little"), cls.PARTS)):
+                slots = cls.slots(column(batch, name))
+                np.bitwise_or.at(bits, slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8))
+            for i, part in enumerate(np.split(bits, cls.PARTS)):
                 if part.any():
                     yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "bits": [part.tobytes()]})
 

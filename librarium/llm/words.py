@@ -136,6 +136,7 @@ def blocks(
             upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, upto - at)
             at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def gathered(

@@ -53,6 +53,20 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tables):
     assert {r.doc_id for r in packed} == set(left[3])
 
 
+def test_repeated_rows_keep_one_text_and_columns_their_values(spark, tables):
+    """Columns named like the operators' own results, ids that repeat or are missing."""
+    text, other = (" ".join(f"{name}{i}" for i in range(60)) for name in ("again", "other"))
+    near = text.replace("again30", "changed")
+    rows = [(1, text), (1, text), (2, near), (1, other), (None, "no id " + text), (None, "no id " + text), (7, "short"), (8, "")]
+    names = "doc_id long, text string, score double, n_words long, row_key string, predicted int"
+    docs = spark.createDataFrame([(i, t, 0.25, 77, "k", 1) for i, t in rows], names).repartition(3)
+    for _, stage in STAGES[1:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, tables), "kept")
+    got = docs.collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, text), (1, other), (7, "short"), (8, "")])
+    assert {(r.score, r.n_words, r.row_key, r.predicted) for r in got} == {(0.25, 77, "k", 1)}
+
+
 def test_stages_take_an_empty_table(spark, tables):
     docs = made_up_documents(spark).where("false")
     for _, stage in STAGES:
