@@ -29,23 +29,25 @@ PHRASES = {
 }
 
 #: label | keyword | name | SPDX id | web address; names and ids are patterns whose
-#: spaces stand for any separators between words.
+#: spaces stand for any separators between words, " ?" for separators or none.
 LICENSES = """
-gpl-2.0 | general public | gnu general public license (version|v) 2 | gpl-2\\.0(-only|-or-later|\\+)? | gnu.org/licenses/old-licenses/gpl-2.0
-gpl-3.0 | general public | gnu general public license (version|v) 3 | gpl-3\\.0(-only|-or-later|\\+)? | gnu.org/licenses/gpl-3.0
+gpl-2.0 | gnu | gnu (general public license|gpl) (version |v ?)2 | gpl-2\\.0(-only|-or-later|\\+)? | gnu.org/licenses/old-licenses/gpl-2.0
+gpl-3.0 | gnu | gnu (general public license|gpl) (version |v ?)3 | gpl-3\\.0(-only|-or-later|\\+)? | gnu.org/licenses/gpl-3.0
 lgpl | lesser general | gnu lesser general public license | lgpl-[23]\\.[01](-only|-or-later|\\+)? | gnu.org/licenses/lgpl
 agpl | affero | gnu affero general public license | agpl-3\\.0(-only|-or-later|\\+)? | gnu.org/licenses/agpl
 gfdl | free documentation | gnu free documentation license | gfdl-1\\.[1-3] | gnu.org/licenses/fdl
-apache-2.0 | apache | apache license (version )?2 0 | apache-2\\.0 | apache.org/licenses/license-2.0
+apache-2.0 | apache | apache license (version |v ?)?2 0 | apache-2\\.0 | apache.org/licenses/license-2.0
+mit | mit | mit license | mit | opensource.org/licenses/mit
+bsd | bsd | bsd (style )?license | bsd | opensource.org/licenses/bsd-license
 bsd-2-clause | bsd | (simplified bsd|bsd 2 clause) license | bsd-2-clause | opensource.org/licenses/bsd-2-clause
 bsd-3-clause | bsd | (new bsd|modified bsd|bsd 3 clause) license | bsd-3-clause | opensource.org/licenses/bsd-3-clause
 bsd-4-clause | bsd | (original bsd|bsd 4 clause) license | bsd-4-clause | spdx.org/licenses/bsd-4-clause
 0bsd | bsd | (zero clause bsd|bsd zero clause) license | 0bsd | opensource.org/licenses/0bsd
 isc | isc | isc license | isc | opensource.org/licenses/isc
-mpl-1.1 | mozilla | mozilla public license (version |v )?1 1 | mpl-1\\.1 | mozilla.org/mpl/1.1
-mpl-2.0 | mozilla | mozilla public license (version |v )?2 0 | mpl-2\\.0 | mozilla.org/mpl/2.0
-epl-1.0 | eclipse | eclipse public license (version |v )?1 0 | epl-1\\.0 | eclipse.org/legal/epl-v10
-epl-2.0 | eclipse | eclipse public license (version |v )?2 0 | epl-2\\.0 | eclipse.org/legal/epl-2.0
+mpl-1.1 | mozilla | mozilla public license (version |v ?)?1 1 | mpl-1\\.1 | mozilla.org/mpl/1.1
+mpl-2.0 | mozilla | mozilla public license (version |v ?)?2 0 | mpl-2\\.0 | mozilla.org/mpl/2.0
+epl-1.0 | eclipse | eclipse public license (version |v ?)?1 0 | epl-1\\.0 | eclipse.org/legal/epl-v10
+epl-2.0 | eclipse | eclipse public license (version |v ?)?2 0 | epl-2\\.0 | eclipse.org/legal/epl-2.0
 cddl | common development | common development and distribution license | cddl-1\\.[01] | opensource.org/licenses/cddl
 cpl | common public | common public license | cpl-1\\.0 | opensource.org/licenses/cpl
 eupl | european union public | european union public licen[cs]e | eupl-1\\.[0-2] | joinup.ec.europa.eu/licence
@@ -60,9 +62,10 @@ ofl | open font | sil open font license | ofl-1\\.1 | scripts.sil.org/ofl
 odbl | open database | open database license | odbl-1\\.0 | opendatacommons.org/licenses/odbl
 odc-by | data commons attribution | open data commons attribution license | odc-by-1\\.0 | opendatacommons.org/licenses/by
 cc0 | creative commons zero | creative commons zero | cc0-1\\.0 | creativecommons.org/publicdomain/zero
+cc-by | creative commons | creative commons attribution | cc-by-[1-4]\\.[05] | creativecommons.org/licenses/by
 cc-by-sa | creative commons | creative commons attribution share ?alike | cc-by-sa-[1-4]\\.[05] | creativecommons.org/licenses/by-sa
-cc-by-nc | creative commons | creative commons attribution non ?commercial | cc-by-nc-[1-4]\\.[05] | creativecommons.org/licenses/by-nc/
-cc-by-nd | creative commons | creative commons attribution no ?deriv(ative)?s | cc-by-nd-[1-4]\\.[05] | creativecommons.org/licenses/by-nd/
+cc-by-nc | creative commons | creative commons attribution non ?commercial | cc-by-nc-[1-4]\\.[05] | creativecommons.org/licenses/by-nc
+cc-by-nd | creative commons | creative commons attribution no ?deriv(ative)?s | cc-by-nd-[1-4]\\.[05] | creativecommons.org/licenses/by-nd
 cc-by-nc-sa | creative commons | creative commons attribution non ?commercial share ?alike | cc-by-nc-sa-[1-4]\\.[05] | creativecommons.org/licenses/by-nc-sa
 public-domain | public domain | (released into|dedicated to|in) the public domain | cc-pddc | creativecommons.org/publicdomain/mark
 proprietary | all rights | all rights reserved | licenseref-proprietary | copyright.gov/title17
@@ -90,7 +93,8 @@ class Rule:
 
 
 def _pattern(words: str) -> re.Pattern[bytes]:
-    body = words.encode().replace(b" ", rb"[^" + _WORD + rb"]+")
+    between = rb"[^" + _WORD + rb"]"
+    body = words.encode().replace(b" ?", between + b"*").replace(b" ", between + b"+")
     return re.compile(rb"(?<![" + _WORD + rb"])(?:" + body + rb")(?![" + _WORD + rb"])")
 
 

@@ -9,7 +9,7 @@ import zipfile
 import numpy as np
 import pyarrow as pa
 
-from librarium.llm.licenses import scan_licenses, scan_text
+from librarium.llm.licenses import LICENSES, scan_licenses, scan_text
 from librarium.llm.quality import grade_texts, train_quality
 from librarium.llm.tables import labelled_sample
 from librarium.llm.toxicity import LexiconAutomaton, score_toxicity, train_toxicity
@@ -78,6 +78,64 @@ def test_quality_on_unseen_texts(spark, docs):
     assert grade_texts(docs, model).where("tail_probability between 0 and 1").count() == docs.count()
 
 
+#: Statements as projects make them, at least one for each license.
+STATEMENTS = """
+gpl-2.0 | distributed under the GNU General Public License v2
+gpl-2.0 | SPDX-License-Identifier: GPL-2.0-only
+gpl-3.0 | GNU General Public License v3
+gpl-3.0 | GNU General Public License, version 3 or later
+gpl-3.0 | released under GNU GPLv3, see https://www.gnu.org/licenses/gpl-3.0.html
+lgpl | under the terms of the GNU Lesser General Public License
+agpl | GNU Affero General Public License
+gfdl | the GNU Free Documentation License
+apache-2.0 | Licensed under the Apache License, Version 2.0 (the "License")
+mit | SPDX-License-Identifier: MIT
+mit | https://opensource.org/licenses/MIT
+bsd | BSD License
+bsd | licensed under a BSD-style license
+bsd-2-clause | Simplified BSD License
+bsd-3-clause | BSD 3-Clause License
+bsd-4-clause | BSD-4-Clause license
+0bsd | Zero-Clause BSD License
+isc | ISC License
+mpl-1.1 | Mozilla Public License Version 1.1
+mpl-2.0 | Mozilla Public License v2.0
+epl-1.0 | Eclipse Public License v1.0
+epl-2.0 | Eclipse Public License - v 2.0
+cddl | Common Development and Distribution License
+cpl | Common Public License
+eupl | European Union Public Licence
+artistic-2.0 | Artistic License 2.0
+boost | Boost Software License
+zlib | the zlib license
+unlicense | This is free and unencumbered software: https://unlicense.org
+wtfpl | WTFPL
+postgresql | PostgreSQL Licence
+python | Python Software Foundation License
+ofl | SIL Open Font License
+odbl | Open Database License
+odc-by | Open Data Commons Attribution License
+cc0 | Creative Commons Zero
+cc-by | Creative Commons Attribution 4.0 International
+cc-by | https://creativecommons.org/licenses/by/4.0/
+cc-by-sa | Creative Commons Attribution-ShareAlike 4.0
+cc-by-nc | https://creativecommons.org/licenses/by-nc/4.0/
+cc-by-nd | http://creativecommons.org/licenses/by-nd/3.0
+cc-by-nd | Creative Commons Attribution-NoDerivatives
+cc-by-nc-sa | https://creativecommons.org/licenses/by-nc-sa/4.0/
+public-domain | released into the public domain
+proprietary | All rights reserved.
+"""
+
+
+def test_every_license_is_found_in_a_statement():
+    known = {line.split(" | ")[0] for line in LICENSES.strip().splitlines()}
+    stated = [line.split(" | ") for line in STATEMENTS.strip().splitlines()]
+    assert known == {label for label, _ in stated}
+    for label, statement in stated:
+        assert {rule.label for _, _, rule in scan_text(statement.lower().encode())[1]} == {label}, statement
+
+
 def test_licenses(spark, docs):
     rows = [
         (1, "Under the Apache License, Version 2.0.\nMIT\n license; CC-BY", 11, 3, 2, 9, "apache,cc-by,mit", "apache,apache-2.0,cc-by,mit"),
