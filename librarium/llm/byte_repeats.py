@@ -29,7 +29,7 @@ from .words import blocks, mix, range_hashes, utf8_buffer
 #: Bytes of a gram; windows with no gram of this length in common are never compared.
 GRAM = 64
 #: Window starts handled at once; longer texts are taken in overlapping pieces.
-PIECE = 1 << 20
+PIECE = 1 << 19
 #: Bytes of the corpus for each shard; about a fifth of them reach it.
 TEXT_PER_SHARD = 16 << 20
 

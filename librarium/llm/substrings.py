@@ -28,6 +28,8 @@ from .words import Words, blocks, gathered, is_blank_separated
 
 #: Bytes of text whose probes one matching task holds.
 TEXT_PER_RANGE = 24 << 20
+#: Bytes of text whose probes one task packs together.
+TEXT_PER_CHUNK = 12 << 20
 #: Low bits that probe keys leave out; a false hit only costs a later comparison.
 PROBE_SHIFT = 20
 
@@ -88,7 +90,7 @@ def _probes(block_words: int, ranges: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_bytes = is_blank_separated()
-        for chunk, table in zip(_chunk_ids(), gathered(batches)):
+        for chunk, table in zip(_chunk_ids(), gathered(batches, size=TEXT_PER_CHUNK)):
             keys, places, anchors, first, total = [], [], [], [np.zeros(1, np.int64)], 0
             for block in blocks(table.to_batches()):
                 words = Words(column(block, "text"), word_bytes)
@@ -112,7 +114,7 @@ def _windows(window: int, block_words: int, ranges: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_bytes = is_blank_separated()
-        for chunk, table in zip(_chunk_ids(), gathered(batches)):
+        for chunk, table in zip(_chunk_ids(), gathered(batches, size=TEXT_PER_CHUNK)):
             keys, places, first, total = [], [], [np.zeros(1, np.int64)], 0
             for block in blocks(table.to_batches()):
                 words = Words(column(block, "text"), word_bytes)

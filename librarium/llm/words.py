@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a single longer text is one block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _STEP = np.uint64(0xD1342543DE82EF9B)
@@ -53,6 +53,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
+    """At least n powers; tables for a single very long text are not kept."""
+    if n > 2 * BLOCK_BYTES:
+        return _powers.__wrapped__(int(base), n)
     return _powers(int(base), 1 << max(16, int(n).bit_length()))
 
 
