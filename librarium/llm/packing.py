@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .pretokens import IdCache, PreTokenizer, read_tokenizer
-from .tables import column, documents, stored
+from .tables import bounded_batches, column, documents, stored
 from .words import blocks
 
 #: One sequence layout: (length, copies) in order, and how many sequences have it.
@@ -188,6 +188,7 @@ def pack_documents(
     Null and empty texts are one piece that holds only ``end_id``.  Repeated rows
     and null ids are documents of their own.  An empty table gives no pieces.
     """
+    bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     source = context.broadcast(read_tokenizer(tokenizer))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

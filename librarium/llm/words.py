@@ -8,6 +8,7 @@ window of any length costs the same few operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -126,10 +127,20 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give the system back what this process has freed.
+
+    Spark keeps Python workers for later tasks, and what each of them holds on to adds up."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def blocks(
     batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in pieces of about ``size`` bytes of text."""
+    return_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -139,7 +150,7 @@ def blocks(
             upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, upto - at)
             at = upto
-    pa.default_memory_pool().release_unused()
+    return_memory()
 
 
 def gathered(
