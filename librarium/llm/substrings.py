@@ -29,7 +29,7 @@ from .words import Words, blocks, gathered, is_blank_separated
 #: Bytes of text whose probes one matching task holds.
 TEXT_PER_RANGE = 24 << 20
 #: Bytes of text whose probes one task packs together.
-TEXT_PER_CHUNK = 12 << 20
+TEXT_PER_CHUNK = 5 << 20
 #: Low bits that probe keys leave out; a false hit only costs a later comparison.
 PROBE_SHIFT = 20
 

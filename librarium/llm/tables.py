@@ -36,7 +36,7 @@ def bounded_batches(spark: SparkSession) -> None:
 
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def text_rows(docs: DataFrame, text: str, *more: Column) -> DataFrame:
