@@ -144,8 +144,8 @@ class IdCache:
     Each pre-token has one slot by its hash; a newcomer replaces the old one.
     """
 
-    SLOTS = 1 << 22
-    MOST_IDS = 1 << 25
+    SLOTS = 1 << 20
+    MOST_IDS = 1 << 23
 
     def __init__(self, tokenizer: PreTokenizer):
         self.tokenizer = tokenizer
