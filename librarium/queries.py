@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bronze, catalog, enrich, gold, history, lookups, ml, ratings, redirects, silver
+from .plans import bronze, catalog, enrich, gold, history, inferred, lookups, ml, ratings, redirects, silver
 from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
 from .sources.lake_table import LakeTable
 from .sources.schemas import RESPONSE_SCHEMA
@@ -295,6 +295,13 @@ def flatten_responses(spark: SparkSession, root: str) -> DataFrame:
     return silver.flatten_responses(_raw(spark, root).lookup_responses)
 
 
+def flatten_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all stored answers to a fresh wide table with a column for each path found
+    in them, under the checkpoint folder, and returns the paths."""
+    table = LakeTable(spark, scratch_path(spark, "wide_answers"))
+    return inferred.flatten_inferred(_raw(spark, root).lookup_responses, table)
+
+
 def volume_sale_access(spark: SparkSession, root: str) -> DataFrame:
     """Sale and access facts of the first volume of each matched stored answer."""
     return silver.volume_sale_access(_raw(spark, root).lookup_responses)
