@@ -1,11 +1,12 @@
 """Toxicity scores from a learned lexicon, misspellings and context included.
 
-Labelled texts give the lexicon: word stems that occur almost only in toxic ones.
-The stems and their usual forms make a trie.  The trie is intersected with
-Levenshtein automata of distance one, so a word that is one typo away from a listed
-form is found in the same single pass over its letters.  A window around each find
-tells quotation (inside quotes, next to a reporting verb) from abuse, and a logistic
-model weighs the kinds of finds.
+Labelled texts give the lexicon: word stems, and whole words of up to three letters,
+that occur almost only in toxic ones.  These and the stems' usual forms make a trie.
+The trie is intersected with Levenshtein automata of distance one, so a word that is one
+typo away from a listed form is found in the same single pass over its letters, unless
+clean texts use that word too.  A window around each find tells quotation (inside quotes,
+next to a reporting verb) from abuse, and a logistic model weighs the kinds of finds.  It
+also learns from misspelled copies of the toxic texts, since real ones hold few typos.
 """
 
 from __future__ import annotations
@@ -32,26 +33,29 @@ REPORTING = [
 CONTEXT = 4
 STEM_LENGTHS = range(4, 11)
 FEATURES = ["direct", "quoted", "direct_typos", "quoted_typos", "any_direct", "density"]
+LISTED_FINDS, TYPO_FINDS = [0, 1], [2, 3]
 
 DEAD, START = 0, 1
 NOTHING, TYPO, LISTED = 0, 1, 2
 
 
 class LexiconAutomaton:
-    """A trie of stems and forms intersected with Levenshtein automata.
+    """A trie of stems, forms and short words intersected with Levenshtein automata.
 
     States are sets of (trie node, edits so far) and are built when first reached.
     A stem accepts every word that begins with it; a form accepts words at most one
-    insertion, deletion or substitution away that share its first letter.
+    insertion, deletion, substitution or swap of neighbours away; a short word accepts
+    itself.  ``clean`` words are never taken for typos.
     """
 
-    def __init__(self, stems: list[str], forms: list[str]):
+    def __init__(self, stems: list[str], forms: list[str], short: list[str] = (), clean: list[str] = ()):
         self.children: list[dict[int, int]] = [{}]
-        self.is_stem, self.is_form = set(), set()
-        letters = sorted({c for w in (*stems, *forms) for c in w})
+        self.is_stem, self.is_form, self.is_short, self.is_clean = set(), set(), set(), set()
+        letters = sorted({c for w in (*stems, *forms, *short, *clean) for c in w})
         self.symbols = np.zeros(0x110000, np.uint8 if len(letters) < 255 else np.uint16)
         self.symbols[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
-        for words, marked in ((stems, self.is_stem), (forms, self.is_form)):
+        lists = (stems, self.is_stem), (forms, self.is_form), (short, self.is_short), (clean, self.is_clean)
+        for words, marked in lists:
             for word in words:
                 node = 0
                 for c in word:
@@ -62,37 +66,49 @@ class LexiconAutomaton:
                     node = self.children[node][symbol]
                 marked.add(node)
         self.width = len(letters) + 1
-        self.sets: list[dict[int, int]] = [{}, {0: 0}]
-        self.known = {frozenset(): DEAD, frozenset({(0, 0)}): START}
+        # A node may wait for one letter, the first of two that were swapped.
+        start = {0: 0} | {child: 1 for child in self.children[0].values()}
+        self.sets: list[dict[int | tuple[int, int], int]] = [{}, start]
+        self.known = {frozenset(): DEAD, frozenset(start.items()): START}
         self.accepts = [NOTHING, NOTHING]
         self.final = [True, False]
         self.next = np.full((1024, self.width), -1, np.int32)
         self.next[DEAD] = DEAD
 
     def _step(self, state: int, symbol: int) -> int:
-        reached: dict[int, int] = {}
+        reached: dict[int | tuple[int, int], int] = {}
 
         def reach(node: int, edits: int) -> None:
             if edits < reached.get(node, 2):
                 reached[node] = edits
-                if not edits and node:
+                if not edits:
                     for child in self.children[node].values():  # a letter left out
                         reach(child, 1)
 
         for node, edits in self.sets[state].items():
+            if isinstance(node, tuple):
+                if node[1] == symbol:
+                    reach(node[0], 1)
+                continue
             if symbol in self.children[node]:
                 reach(self.children[node][symbol], edits)
-            if not edits and node:
+            if not edits:
                 reach(node, 1)  # a letter too many
-                for child in self.children[node].values():  # another letter
-                    reach(child, 1)
+                for other, child in self.children[node].items():
+                    reach(child, 1)  # another letter
+                    if symbol in self.children[child]:
+                        reached[self.children[child][symbol], other] = 1  # two swapped
         key = frozenset(reached.items())
         if key not in self.known:
             self.known[key] = len(self.sets)
             self.sets.append(reached)
-            listed = any(node in self.is_stem and not edits for node, edits in reached.items())
-            self.final.append(listed)
-            self.accepts.append(LISTED if listed else TYPO if any(n in self.is_form for n in reached) else NOTHING)
+            exact = {node for node, edits in reached.items() if not edits}
+            self.final.append(bool(exact & self.is_stem))
+            if exact & (self.is_stem | self.is_short):
+                self.accepts.append(LISTED)
+            else:
+                near = not exact & self.is_clean and not self.is_form.isdisjoint(reached)
+                self.accepts.append(TYPO if near else NOTHING)
             if len(self.sets) > len(self.next):
                 self.next = np.concatenate([self.next, np.full_like(self.next, -1)])
         return self.known[key]
@@ -145,16 +161,28 @@ def find_terms(texts: list[str], automaton: LexiconAutomaton) -> np.ndarray:
     n = len(texts)
     counts = [np.bincount(owner[kind], minlength=n) for kind in (~typo & ~quoted, ~typo & quoted, typo & ~quoted, typo & quoted)]
     density = (counts[0] + counts[2]) / np.maximum(1, np.diff(first))
-    return np.stack([*map(np.log1p, counts), counts[0] > 0, np.minimum(1, 20 * density)], axis=1)
+    return np.stack([*map(np.log1p, counts), counts[0] + counts[2] > 0, np.minimum(1, 20 * density)], axis=1)
 
 
 _REPORTING = frozenset(REPORTING)
 
 
 @dataclass
-class ToxicityModel:
+class Lexicon:
+    """What :class:`LexiconAutomaton` is built from."""
+
     stems: list[str]
     forms: list[str]
+    short: list[str]
+    clean: list[str]
+
+    def automaton(self) -> LexiconAutomaton:
+        return LexiconAutomaton(self.stems, self.forms, self.short, self.clean)
+
+
+@dataclass
+class ToxicityModel:
+    lexicon: Lexicon
     weights: np.ndarray
     bias: float
 
@@ -162,38 +190,75 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -30, 30)))
 
 
-def learn_lexicon(labelled: DataFrame, purity: float, support: float, most: int) -> tuple[list[str], list[str]]:
-    """Stems and their usual forms, the most frequent ones first.
+def _begins(word: Column) -> Column:
+    """The stems a word has: its first letters, or for a short word all of it."""
+    lengths = F.array(*map(F.lit, STEM_LENGTHS))
+    return F.when(F.length(word) < STEM_LENGTHS[0], F.array(word)).otherwise(
+        F.transform(lengths, lambda n: F.substring(word, F.lit(1), n))
+    )
+
+
+def _near_words(words: DataFrame, lexicon: Lexicon) -> list[str]:
+    """Those of the words (column ``word``) that the lexicon takes for typos."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            found = column(batch, "word")
+            if len(found):
+                texts = found.to_pylist()
+                ends = np.cumsum([len(t) for t in texts])
+                chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+                near = automaton.match(chars, np.append(0, ends[:-1]), ends) == TYPO
+                yield pa.RecordBatch.from_arrays([found.filter(pa.array(near))], names=["word"])
+
+    return sorted(r.word for r in words.mapInArrow(run, "word string").collect())
+
+
+def learn_lexicon(labelled: DataFrame, purity: float, support: float) -> Lexicon:
+    """All terms of the labelled sample that are toxic enough.
 
     A stem is in at least the share ``support`` of the toxic texts (and in four), and
     of all texts with it the share ``purity`` is toxic; of nested stems the shortest
-    one stays.
+    one stays.  Words of up to three letters count whole.  Words of two or more clean texts
+    are listed as clean if they are a typo away from a form.
     """
     least = max(4, support * labelled.where("toxic = 1").count())
-    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda w: F.length(w) >= STEM_LENGTHS[0])
-    texts = labelled.select("toxic", words.alias("words"))
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    texts = labelled.select("toxic", F.filter(words, lambda w: w.rlike(r"^\p{L}+$|^.{4}")).alias("words"))
 
     def counted(label: int, name: str) -> DataFrame:
-        lengths = F.array(*map(F.lit, STEM_LENGTHS))
-        begins = F.transform("words", lambda w: F.transform(lengths, lambda n: F.substring(w, F.lit(1), n)))
-        stems = texts.where(F.col("toxic") == label).select(F.explode(F.array_distinct(F.flatten(begins))).alias("stem"))
+        begins = F.array_distinct(F.flatten(F.transform("words", _begins)))
+        stems = texts.where(F.col("toxic") == label).select(F.explode(begins).alias("stem"))
         return stems.groupBy("stem").agg(F.count("*").alias(name))
 
     toxic = stored(counted(1, "bad").where(F.col("bad") >= least), "stems")
     known = toxic.join(counted(0, "good"), "stem", "left").withColumn("good", F.coalesce("good", F.lit(0)))
-    pure = known.where(F.col("bad") >= purity * (F.col("bad") + F.col("good"))).orderBy(F.desc("bad"), "stem")
-    found = [r.stem for r in pure.limit(20 * most).collect()]
-    every = set(found)
-    stems = [s for s in found if not any(s[:n] in every for n in range(1, len(s)))][:most]
+    pure = known.where(F.col("bad") >= purity * (F.col("bad") + F.col("good"))).select("stem")
+    every = {r.stem for r in pure.collect()}  # each is in a hundredth of a bounded sample
+    short = sorted(s for s in every if len(s) < STEM_LENGTHS[0])
+    nested = (any(s[:n] in every for n in range(STEM_LENGTHS[0], len(s))) for s in sorted(every))
+    stems = [s for s, inside in zip(sorted(every), nested) if len(s) >= STEM_LENGTHS[0] and not inside]
     if not stems:
-        return [], []
-    listed = F.array(*map(F.lit, stems))
-    forms = (
-        texts.where("toxic = 1").select(F.explode("words").alias("word")).where(F.length("word") >= 5)
-        .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-        .where(F.exists(listed, lambda s: F.startswith("word", s))).orderBy(F.desc("n"), "word").limit(most)
-    )
-    return stems, [r.word for r in forms.collect()]
+        return Lexicon([], [], short, [])
+
+    def usual(label: int, times: float) -> DataFrame:
+        found = texts.where(F.col("toxic") == label).select(F.explode("words").alias("word")).where(F.length("word") >= 4)
+        return found.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= times)
+
+    listed = F.split(F.lit(" ".join(stems)), " ")
+    forms = usual(1, least).where((F.length("word") >= 5) & F.arrays_overlap(_begins(F.col("word")), listed))
+    lexicon = Lexicon(stems, sorted(r.word for r in forms.collect()), short, [])
+    lexicon.clean = _near_words(usual(0, 2).select("word"), lexicon)
+    return lexicon
+
+
+def with_misspelled(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows again, and those of toxic texts with finds as if each find had a typo."""
+    copies = features[(toxic == 1) & features[:, LISTED_FINDS].any(axis=1)].copy()
+    copies[:, TYPO_FINDS] = np.log1p(np.expm1(copies[:, TYPO_FINDS]) + np.expm1(copies[:, LISTED_FINDS]))
+    copies[:, LISTED_FINDS] = 0
+    return np.concatenate([features, copies]), np.concatenate([toxic, np.ones(len(copies))])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:
@@ -210,7 +275,7 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray
 
 
 def train_toxicity(
-    labelled: DataFrame, most_rows: int = 10_000, purity: float = 0.9, support: float = 0.01, most_terms: int = 100
+    labelled: DataFrame, most_rows: int = 10_000, purity: float = 0.9, support: float = 0.01
 ) -> ToxicityModel:
     """Learn from rows with ``text`` and ``toxic`` (0 or 1); null labels are left out.
 
@@ -220,19 +285,20 @@ def train_toxicity(
     rows = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = rows.withColumn("row_id", F.xxhash64("text", "toxic")).dropDuplicates(["row_id"])
     sample = stored(rows.orderBy("row_id").limit(most_rows), "labelled")
-    stems, forms = learn_lexicon(sample, purity, support, most_terms)
+    lexicon = learn_lexicon(sample, purity, support)
     names = ", ".join(f"{n} double" for n in FEATURES)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(stems, forms)
+        automaton = lexicon.automaton()
         for block in blocks(batches):
             found = find_terms(column(block, "text").to_pylist(), automaton)
             yield pa.RecordBatch.from_arrays([column(block, "toxic"), *map(pa.array, found.T)], names=["toxic", *FEATURES])
 
     table = sample.select("text", "toxic").mapInArrow(features, f"toxic int, {names}").toArrow()
     x = np.stack([table.column(n).to_numpy() for n in FEATURES], axis=1)
-    weights, bias = _fit(x, table.column("toxic").to_numpy().astype(float)) if len(x) else (np.zeros(len(FEATURES)), 0.0)
-    return ToxicityModel(stems, forms, weights, bias)
+    known = with_misspelled(x, table.column("toxic").to_numpy().astype(float))
+    weights, bias = _fit(*known) if len(x) else (np.zeros(len(FEATURES)), 0.0)
+    return ToxicityModel(lexicon, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -244,7 +310,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def run(schema):
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = LexiconAutomaton(model.stems, model.forms)
+            automaton = model.lexicon.automaton()
             for block in blocks(batches):
                 scores = model.scores(find_terms(column(block, "text").fill_null("").to_pylist(), automaton))
                 yield with_columns(block, {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}, schema)

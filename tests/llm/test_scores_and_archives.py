@@ -34,22 +34,23 @@ def invented(n, seed):
 
 def test_automaton_equals_edit_distance():
     def distance(a, b):
-        row = range(len(b) + 1)
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
-            row = new
-        return row[-1]
+        """Edits from a to b, a swap of neighbours being one."""
+        d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+                if i > 1 and j > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
+                    d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+        return d[len(a), len(b)]
 
     chance, forms = random.Random(3), ["abcab", "bacca", "aabbc"]
     words = ["".join(chance.choices("abcd", k=chance.randint(1, 7))) for _ in range(3000)]
     ends = np.cumsum([len(w) for w in words])
     chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-    got = LexiconAutomaton(["ddd"], forms).match(chars, ends - [len(w) for w in words], ends)
+    got = LexiconAutomaton(["ddd"], forms, ["dc"], ["abca", "dbcab"]).match(chars, ends - [len(w) for w in words], ends)
     for word, kind in zip(words, got):
-        near = any(word[0] == f[0] and distance(word[1:], f[1:]) <= 1 for f in forms)
-        assert kind == (2 if word.startswith("ddd") else int(near)), word
+        near = word not in ("abca", "dbcab") and any(distance(word, f) <= 1 for f in forms)
+        assert kind == (2 if word.startswith("ddd") or word == "dc" else int(near)), word
 
 
 def test_toxicity_on_unseen_texts(spark, docs, no_docs):
@@ -57,8 +58,12 @@ def test_toxicity_on_unseen_texts(spark, docs, no_docs):
     model = train_toxicity(spark.createDataFrame(invented(200, 1), schema))
     unseen = score_toxicity(spark.createDataFrame(invented(100, 2), schema), model).collect()
     assert np.mean([r.predicted == r.toxic for r in unseen]) > 0.95
-    typo = score_toxicity(spark.createDataFrame([(1, "you grumblewitt")], "doc_id long, text string"), model)
-    assert typo.first().score > score_toxicity(docs.where("text = ''"), model).first().score - 1e-9
+    for text, toxic in [
+        ("you gumblewit", 1), ("you rumblewit", 1), ("you grmblewit", 1), ("you rgumblewit", 1), ("a xnorkelfiend", 1),
+        ("a snrokelfiend", 1), ("you gumbelwit", 0), ("you humble wit", 0), ('they said "gumblewit"', 0),
+    ]:
+        found = score_toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+        assert found.predicted == toxic, (text, found.score)
     odd = score_toxicity(docs, model)
     assert odd.count() == docs.count() and odd.where("score is null or score not between 0 and 1").count() == 0
     assert odd.columns.count("score") == 1
