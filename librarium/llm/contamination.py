@@ -4,7 +4,8 @@ Every run of ``window`` consecutive words of a benchmark item is a phrase query.
 index holds, for the terms that queries start from, where they stand in the training
 texts.  A query starts from its rarest term, the one with the shortest list; its next
 rarest term must stand at the right distance, and then the whole phrase is compared.
-Phrases therefore never meet the long lists of common words.
+Phrases therefore never meet the long lists of common words.  Proximity matches, with
+a few words put between those of a phrase, start from the same lists.
 
 The query side is broadcast only up to a checked number of rows; beyond it, Spark
 joins the posting lists with it by term.
@@ -90,6 +91,42 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFra
     return hits.where(ascii_lower(there) == F.col("phrase")).select("key", "item", "start", "length")
 
 
+def _span(words: Column, phrase: Column) -> Column:
+    """How many of the first words it takes to find all those of the phrase in order;
+    null if they aren't all there."""
+    seen = F.aggregate(
+        words,
+        F.struct(F.lit(0).alias("found"), F.lit(0).alias("span")),
+        lambda so_far, word: F.when(so_far["found"] == F.size(phrase), so_far).otherwise(
+            F.struct(
+                (so_far["found"] + (ascii_lower(word) == F.get(phrase, so_far["found"])).cast("int")).alias("found"),
+                (so_far["span"] + 1).alias("span"),
+            )
+        ),
+    )
+    return F.when(seen["found"] == F.size(phrase), seen["span"])
+
+
+def find_near_phrases(docs: DataFrame, items: DataFrame, window: int = 13, slack: int = 2) -> DataFrame:
+    """Places where a phrase of an item stands, with up to ``slack`` other words between
+    its own: ``key, item, start, length``.
+
+    ``docs`` has ``key`` and ``text``.  A place starts at the phrase's first word and is
+    as short as it can be from there; exact matches are among them.  Null and empty texts
+    and items have none, repeated rows the same ones, each once.
+    """
+    queries = _small(phrase_queries(items, docs, window), "phrases")
+    earliest = F.col("at") - F.col("term_at") - slack
+    hits = _postings(docs).join(queries, "term").withColumn(
+        "start", F.explode(F.sequence(earliest, F.col("at") - F.col("term_at")))
+    )
+    first, here = F.substring_index("phrase", " ", 1), F.greatest(F.col("start"), F.lit(0))
+    hits = hits.where((F.col("start") >= 0) & (ascii_lower(F.get("words", here)) == first))
+    near = F.slice("words", here + 1, F.col("length") + slack)
+    span = _span(near, F.split("phrase", " "))
+    return hits.select("key", "item", "start", span.alias("length")).where("length is not null").distinct()
+
+
 def find_contamination(
     docs: DataFrame, items: DataFrame, window: int = 13, share: int = 20, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:

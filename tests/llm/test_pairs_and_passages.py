@@ -1,13 +1,14 @@
 """Near copies, repeated passages and benchmark phrases against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from librarium.llm.contamination import find_contamination
+from librarium.llm.contamination import find_contamination, find_near_phrases
 from librarium.llm.jaccard import _apart, parity_sketch, similar_documents
 from librarium.llm.substrings import remove_repeated_passages
 
@@ -106,6 +107,32 @@ def test_phrases_equal_brute_force(spark, docs, odd_rows):
     assert out.select("row", "key").columns == ["row", "key"]
 
 
+def test_near_phrases_equal_brute_force(spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices(["a", "B", "c", "dd"], k=chance.randint(0, 30))) for _ in range(60)] + [None, "", "a b"]
+    items = [(i, " ".join(chance.choices(["a", "b", "C", "dd"], k=k))) for i, k in enumerate([0, 2, 5, 6, 9])] + [(7, None)]
+
+    def span(words, phrase):
+        for length in range(len(phrase), len(phrase) + 3):
+            rest = iter(words[:length])
+            if len(words) >= length and words[0] == phrase[0] and all(w in rest for w in phrase):
+                return length
+
+    expected = set()
+    for key, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for item, content in items:
+            own = (content or "").lower().split()
+            for phrase in [own[i : i + 5] for i in range(max(1, len(own) - 4))] if own else []:
+                expected |= {(key, str(item), at, n) for at in range(len(words)) if (n := span(words[at:], phrase))}
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "key long, text string")
+    found = find_near_phrases(docs, spark.createDataFrame(items, "item_id long, text string"), window=5)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+    assert any(n > 5 for *_, n in rows)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Arrow" not in found._jdf.queryExecution().toString()
+
+
 def test_phrase_search_runs_no_python(docs):
     plan = find_contamination(docs, docs.selectExpr("doc_id as item_id", "text"))
     assert not re.search("Python|Pandas|Arrow", plan._jdf.queryExecution().executedPlan().toString())
