@@ -11,6 +11,7 @@ also learns from misspelled copies of the toxic texts, since real ones hold few
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -218,12 +219,12 @@ def _near_words(words: DataFrame, lexicon: Lexicon) -> list[str]:
 def learn_lexicon(labelled: DataFrame, purity: float, support: float) -> Lexicon:
     """All terms of the labelled sample that are toxic enough.
 
-    A stem is in at least the share ``support`` of the toxic texts (and in four), and
-    of all texts with it the share ``purity`` is toxic; of nested stems the shortest
-    one stays.  Words of up to three letters count whole.  Words of two or more clean texts
+    A stem is in at least the share ``support`` of the toxic texts, in four, and in so
+    many that less than one stem would be in only toxic texts by chance; and of all texts
+    with it the share ``purity`` is toxic.  Of nested stems the shortest one stays.  Words of up to three letters count whole.  Words of two or more clean texts
     are listed as clean if they are a typo away from a form.
     """
-    least = max(4, support * labelled.where("toxic = 1").count())
+    n_toxic, n_texts = labelled.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     texts = labelled.select("toxic", F.filter(words, lambda w: w.rlike(r"^\p{L}+$|^.{4}")).alias("words"))
 
@@ -232,8 +233,10 @@ def learn_lexicon(labelled: DataFrame, purity: float, support: float) -> Lexicon
         stems = texts.where(F.col("toxic") == label).select(F.explode(begins).alias("stem"))
         return stems.groupBy("stem").agg(F.count("*").alias(name))
 
-    toxic = stored(counted(1, "bad").where(F.col("bad") >= least), "stems")
-    known = toxic.join(counted(0, "good"), "stem", "left").withColumn("good", F.coalesce("good", F.lit(0)))
+    toxic = stored(counted(1, "bad"), "stems")
+    chance = math.log(max(1, toxic.count())) / math.log((n_texts + 1) / (n_toxic + 0.5))
+    least = max(4, support * n_toxic, chance)
+    known = toxic.where(F.col("bad") >= least).join(counted(0, "good"), "stem", "left").withColumn("good", F.coalesce("good", F.lit(0)))
     pure = known.where(F.col("bad") >= purity * (F.col("bad") + F.col("good"))).select("stem")
     every = {r.stem for r in pure.collect()}  # each is in a hundredth of a bounded sample
     short = sorted(s for s in every if len(s) < STEM_LENGTHS[0])
