@@ -27,10 +27,15 @@ which is code point order); an empty set is [].
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.pairs import distinct_sorted
+from ..sources.lake_table import LakeTable
+from ..sources.sinks import scratch_root
 
 MEASURES = ["average_rating", "total_ratings", "total_books", "books_titles"]
 
@@ -87,8 +92,9 @@ def _view(rows: DataFrame, key: str, sets: list[str], weight: Column, books: Col
     )
 
 
-def view_by_pairs(books: DataFrame, view: str) -> DataFrame:
-    """One Gold view at pair grain (see the module notes)."""
+def view_by_pairs(books: DataFrame, view: str, groups: DataFrame | None = None) -> DataFrame:
+    """One Gold view at pair grain (see the module notes); only the groups whose keys
+    ``groups`` lists, if it is given."""
     key, sets = VIEWS[view]
     both = books.where((F.size("authors") > 0) & (F.size("categories") > 0))
     if view == "authors":
@@ -101,6 +107,8 @@ def view_by_pairs(books: DataFrame, view: str) -> DataFrame:
         rows = both
         weight = F.size("authors") * F.size("categories")
     rows = rows.where(F.col(key).isNotNull())
+    if groups is not None:
+        rows = rows.join(groups, key, "left_semi")
     return _view(rows, key, sets, weight, F.when(F.col("isbn").isNotNull(), weight).otherwise(0))
 
 
@@ -126,3 +134,57 @@ def gold_union(views: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _groups_of(books: DataFrame, view: str) -> DataFrame:
+    """The distinct keys of the groups that the books are in."""
+    key = VIEWS[view][0]
+    source = _SET_SOURCES["languages" if key == "language" else key]
+    value = F.explode(source) if source in _ARRAY_SOURCES else F.col(source)
+    return books.select(value.alias(key)).where(F.col(key).isNotNull()).distinct()
+
+
+def _differs(column: str) -> Column:
+    """Old and new value differ; means may deviate by rounding."""
+    old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+    if column != "average_rating":
+        return ~old.eqNullSafe(new)
+    close = F.abs(old - new) <= F.greatest(F.abs(old), F.abs(new)) * 1e-9
+    return ~F.coalesce(close, old.isNull() & new.isNull())
+
+
+def merge_views(changed: DataFrame, books: DataFrame, tables: dict[str, LakeTable]) -> DataFrame:
+    """Bring the stored views (pair grain) up to date with ``books`` after some changed.
+
+    ``changed`` has the changed books as structs ``old`` and ``new``, null where there is
+    none.  Only groups that hold such a book, before or after, are computed anew and put
+    into their buckets; groups without books go.  Returns the groups that differ: view,
+    group_key, change (added, removed, changed), old_books, new_books.
+
+    What changed is written down before the first table is, and each table changes at
+    once, so running the job again after a stop ends with the same tables.
+    """
+    scratch_root(books.sparkSession)
+    sides = changed.select(F.explode(F.array("old", "new")).alias("book")).where("book is not null").select("book.*")
+    sides = sides.select(*_SET_SOURCES.values()).checkpoint()
+    merges, reports = [], []
+    for view, table in tables.items():
+        key = VIEWS[view][0]
+        groups = _groups_of(sides, view).checkpoint()
+        fresh = view_by_pairs(books, view, groups).checkpoint()
+        packed = lambda rows, name: rows.select(key, F.struct(*[c for c in fresh.columns if c != key]).alias(name))
+        stored = table.read().join(groups, key, "left_semi")
+        pairs = packed(stored, "old").join(packed(fresh, "new"), key, "full")
+        change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+        differing = reduce(or_, [_differs(c) for c in fresh.columns if c != key])
+        reports.append(
+            pairs.where(F.col("old").isNull() | F.col("new").isNull() | differing).select(
+                F.lit(view).alias("view"), F.col(key).alias("group_key"), change.alias("change"),
+                F.col("old.total_books").alias("old_books"), F.col("new.total_books").alias("new_books"),
+            )
+        )
+        merges.append((table, groups, fresh))
+    report = reduce(DataFrame.unionByName, reports).checkpoint()
+    for table, groups, fresh in merges:
+        table.merge(groups, fresh)
+    return report

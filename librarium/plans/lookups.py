@@ -3,10 +3,12 @@ and second chances, and which books late answers change."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.isbn import clean_first_isbn, has_isbn
+from ..functions.values import star_rating
+from ..operators.numbering import numbered
 from ..operators.pairs import distinct_sorted
 from .bronze import book_identifiers
 from .catalog import current_edition_records
@@ -96,33 +98,67 @@ def alternate_isbn_requests(edition_dump: DataFrame, history: DataFrame) -> Data
     return alternates.join(tried, "alternate_isbn", "left_anti").select("key", "isbn", "alternate_isbn")
 
 
-def silver_change_feed(history: DataFrame, arrivals: DataFrame, since=None, days: int = 14) -> DataFrame:
-    """Silver books added, changed or removed by the answers that became readable
-    after ``since`` (default: ``days`` days before the latest arrival).
-
-    Only ISBNs with such an answer are built, once without and once with them.
-    """
+def _late_answers(arrivals: DataFrame, since, days: int) -> DataFrame:
+    """Which history rows became readable after ``since`` (default: ``days`` days before
+    the latest arrival)."""
     if since is None:
         since = arrivals.agg(F.max("ingested_at") - F.make_dt_interval(F.lit(days))).first()[0]
-    late = (
+    return (
         arrivals.groupBy(*ARRIVAL_KEY).agg(F.min("ingested_at").alias("_at"))
         .where(F.col("_at") > F.lit(since))
         .select(*[F.col(c).alias(f"_{c}") for c in ARRIVAL_KEY])
     )
+
+
+def _same_answer() -> list[Column]:
+    return [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ARRIVAL_KEY]
+
+
+def earlier_history(history: DataFrame, arrivals: DataFrame, since=None, days: int = 14) -> DataFrame:
+    """The history as it was readable at ``since``; rows without a logged arrival always were."""
+    return history.join(_late_answers(arrivals, since, days), _same_answer(), "left_anti")
+
+
+def changed_books(history: DataFrame, arrivals: DataFrame, since=None, days: int = 14) -> DataFrame:
+    """The Silver books that answers readable only after ``since`` changed: ``isbn`` and its
+    other columns before and after, as structs ``old`` and ``new`` (null: no such book).
+
+    Only ISBNs with such an answer are built, once without and once with them.
+    """
+    late = _late_answers(arrivals, since, days)
     touched = late.select(F.col("_isbn").alias("isbn")).distinct()
     rows = history.join(touched, "isbn", "left_semi")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ARRIVAL_KEY]
     fields = SILVER_COLUMNS[1:]
-    old = silver_books(rows.join(late, same, "left_anti")).select("isbn", F.struct(*fields).alias("_old"))
-    new = silver_books(rows).select("isbn", F.struct(*fields).alias("_new"))
+    old = silver_books(rows.join(late, _same_answer(), "left_anti")).select("isbn", F.struct(*fields).alias("old"))
+    new = silver_books(rows).select("isbn", F.struct(*fields).alias("new"))
+    return old.join(new, "isbn", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def silver_change_feed(history: DataFrame, arrivals: DataFrame, since=None, days: int = 14) -> DataFrame:
+    """Silver books added, changed or removed by the answers that became readable
+    after ``since`` (default: ``days`` days before the latest arrival)."""
     differing = F.array_compact(
-        F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in fields])
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in SILVER_COLUMNS[1:]])
     )
-    change = (
-        F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return changed_books(history, arrivals, since, days).select(
+        "isbn", change.alias("change"), F.when(change == "changed", differing).alias("changed_columns")
     )
-    return (
-        old.join(new, "isbn", "full")
-        .where(~F.col("_old").eqNullSafe(F.col("_new")))
-        .select("isbn", change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"))
+
+
+def lookup_plan(requests: DataFrame, current: DataFrame, ratings: DataFrame, quota: int = 1000) -> DataFrame:
+    """Spread the requested ISBNs over days of ``quota`` lookups, most-rated books first:
+    isbn, ratings, place (from 1 without gaps) and day.
+
+    An ISBN gathers the star ratings of all live editions that carry it.  Ratings are
+    counted per edition before any join.  Ties go by ISBN.
+    """
+    per_edition = (
+        ratings.where(star_rating(F.col("rating")).isNotNull() & F.col("edition_key").isNotNull())
+        .groupBy(F.col("edition_key").alias("key"))
+        .agg(F.count("*").alias("n"))
     )
+    per_isbn = current.select("key", "isbn").join(per_edition, "key").groupBy("isbn").agg(F.sum("n").alias("n"))
+    rated = requests.join(per_isbn, "isbn", "left").select("isbn", F.coalesce("n", F.lit(0)).cast("long").alias("ratings"))
+    placed = numbered(rated, [F.desc("ratings"), F.asc("isbn")], "place")
+    return placed.withColumn("day", (F.floor((F.col("place") - 1) / quota) + 1).cast("int"))

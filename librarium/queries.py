@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bronze, catalog, enrich, gold, history, inferred, lookups, ml, ratings, redirects, silver
+from .plans import bronze, catalog, enrich, gold, history, inferred, keywords, lookups, merged, ml, ratings, redirects, silver
 from .plans.pipeline import Lake, Report, build_silver, rebuild, refresh_gold
 from .sources.lake_table import LakeTable
 from .sources.schemas import RESPONSE_SCHEMA
@@ -207,6 +207,32 @@ def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
     return redirects.redirect_targets(raw.edition_dump, raw.author_dump)
 
 
+def reference_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Writes ratings and authorships whose merged editions and authors are replaced by the
+    records that survive, under the checkpoint folder, and returns what was replaced."""
+    raw, base = _raw(spark, root), scratch_path(spark, "repaired")
+    return redirects.repair_references(
+        raw.edition_dump, raw.author_dump, _bronze_ratings(spark, root),
+        LakeTable(spark, f"{base}/ratings"), LakeTable(spark, f"{base}/authorships"),
+    )
+
+
+def book_master(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one merged record per live edition, from catalog, authors, lookup service and
+    ratings, to a fresh table under the checkpoint folder, and returns the table."""
+    raw, table = _raw(spark, root), LakeTable(spark, scratch_path(spark, "book-master"))
+    table.replace(
+        merged.book_master(raw.edition_dump, raw.author_dump, _bronze_ratings(spark, root), raw.lookup_responses)
+    )
+    return table.read()
+
+
+def enrichment_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Per field: what the lookup service adds to the catalog, and where the two disagree."""
+    raw = _raw(spark, root)
+    return merged.enrichment_gain(raw.edition_dump, raw.lookup_responses)
+
+
 # Lookup history ---------------------------------------------------------------
 
 def _history(spark: SparkSession, root: str) -> DataFrame | None:
@@ -283,6 +309,16 @@ def alternate_isbn_requests(spark: SparkSession, root: str) -> DataFrame:
     return lookups.alternate_isbn_requests(raw.edition_dump, raw.lookup_responses)
 
 
+def lookup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the pending lookups, spread over days of 1,000 with the most-rated books first,
+    under the checkpoint folder, and returns the plan; rows of a day lie together."""
+    past = _raw(spark, root).lookup_responses
+    requests = lookup_requests(spark, root).join(history.failure_holdback(past).select("isbn"), "isbn", "left_anti")
+    table = LakeTable(spark, scratch_path(spark, "lookup-plan"))
+    table.replace(lookups.lookup_plan(requests, edition_current(spark, root), _bronze_ratings(spark, root)))
+    return table.read()
+
+
 # Silver ------------------------------------------------------------------------
 
 def silver_books(spark: SparkSession, root: str) -> DataFrame:
@@ -342,6 +378,11 @@ def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return silver.category_cooccurrence(_books(spark, root))
 
 
+def category_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Per service category the 20 words that set its book descriptions apart."""
+    return keywords.category_keywords(_books(spark, root))
+
+
 def silver_books_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merges the history's runs one at a time, in run order, into a fresh Silver
     table under the checkpoint folder, and returns the merged table."""
@@ -491,6 +532,18 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_gold(spark, lake, report)
 
 
+def gold_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the four Gold views as they were 14 days ago under the checkpoint folder,
+    merges in the answers that arrived since, and returns the groups that differ."""
+    raw, base = _raw(spark, root), scratch_path(spark, "gold")
+    past, arrivals = raw.lookup_responses, raw.table(LOOKUP_ARRIVALS)
+    before = silver.silver_books(lookups.earlier_history(past, arrivals))
+    tables = {view: LakeTable(spark, f"{base}/{view}_view") for view in gold.VIEWS}
+    for view, table in tables.items():
+        table.replace(gold.view_by_pairs(before, view))
+    return gold.merge_views(lookups.changed_books(past, arrivals), silver.silver_books(past), tables)
+
+
 def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilds every layer into a fresh lake under the checkpoint folder."""
     views, _ = rebuild(_raw(spark, root), Lake(scratch_path(spark, "lake")))
