@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 from ..functions.values import normalized_text, star_rating
 from ..operators.joins import spread_key
 from ..sources.schemas import VOLUME_SCHEMA, fields_of
+from ..sources.sinks import scratch_root
 from .catalog import author_current, edition_current
 from .history import stored_answers
 from .silver import first_volumes
@@ -30,14 +31,12 @@ def _service_books(history: DataFrame) -> DataFrame:
     return volumes.select(F.col("isbn").alias("_isbn"), F.col("_v.volumeInfo").alias("service"))
 
 
-def both_sources(edition_dump: DataFrame, history: DataFrame, fields: list[str]) -> DataFrame:
-    """Live editions with an ISBN array: ``key``, ``isbn``, ``title``, the record's ``fields``
-    and ``service``, null where no answer is stored for the ISBN."""
+def both_sources(editions: DataFrame, history: DataFrame) -> DataFrame:
+    """The editions and ``service``, the lookup service's fields for their ``isbn``; null
+    where no answer is stored."""
     usable = F.col("isbn").isNotNull()
-    editions = edition_current(edition_dump, extra=fields).select(
-        "key", "isbn", "title", *fields, usable.alias("_usable"), spread_key(F.col("isbn"), usable).alias("_jk")
-    )
-    return editions.join(
+    keyed = editions.select("*", usable.alias("_usable"), spread_key(F.col("isbn"), usable).alias("_jk"))
+    return keyed.join(
         _service_books(history), (F.col("_jk") == F.col("_isbn")) & F.col("_usable"), "left"
     ).drop("_isbn", "_jk", "_usable")
 
@@ -64,17 +63,20 @@ def book_master(
     Only null is a gap; an empty text stays.  Author names come from the current author
     records; where none of an edition's authors has one, the service's names stand in.
     """
+    scratch_root(edition_dump.sparkSession)
     fields = ["authors", "publishers", "publish_date", "number_of_pages", "description"]
-    books = both_sources(edition_dump, history, fields)
+    # Read twice, for the books and for their authors' names.
+    editions = edition_current(edition_dump, extra=fields).checkpoint()
     stars = (
         ratings.select("edition_key", star_rating(F.col("rating")).alias("stars"))
         .where("edition_key is not null and stars is not null")
         .groupBy("edition_key")
         .agg(F.count("*").alias("ratings"), F.avg("stars").alias("avg_rating"))
     )
-    names = _author_names(edition_current(edition_dump, extra=["authors"]), author_dump)
+    names = _author_names(editions, author_dump)
     return (
-        books.join(names, F.col("key") == F.col("_edition"), "left")
+        both_sources(editions, history)
+        .join(names, F.col("key") == F.col("_edition"), "left")
         .join(stars, F.col("key") == F.col("edition_key"), "left")
         .select(
             "key",
@@ -140,5 +142,5 @@ def enrichment_gain(edition_dump: DataFrame, history: DataFrame) -> DataFrame:
                 differ.alias("differ"),
             )
         )
-    compared = both_sources(edition_dump, history, fields).select(*facts)
+    compared = both_sources(edition_current(edition_dump, extra=fields), history).select(*facts)
     return compared.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
