@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stratified_sample(df: DataFrame, group_cols: list[str], m: int, seed: int = 7) -> DataFrame:
-    """Up to ``m`` rows per group, drawn uniformly; same seed and input, same draw."""
+def stratified_sample(df: DataFrame, group_cols: list[str], m: int, seed: int = 7, tasks: int | None = None) -> DataFrame:
+    """Up to ``m`` rows per group, drawn uniformly; same seed and input, same draw.
+
+    ``tasks`` is the number of tasks that number and sort the rows (see ``tasks_for``);
+    without it, the session's number of shuffle partitions.
+    """
+    if tasks is not None:
+        df = df.repartition(tasks, *df.columns)
     equal = Window.partitionBy(*df.columns).orderBy(F.lit(0))
     keyed = df.withColumn("_n", F.row_number().over(equal))
     keyed = keyed.withColumn("_u", F.xxhash64(F.lit(seed), *df.columns, "_n")).drop("_n")
