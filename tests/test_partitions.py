@@ -27,4 +27,6 @@ def test_ratings_are_dealt_by_the_size_of_the_table(spark, monkeypatch):
     monkeypatch.setattr(ratings, "tasks_for", lambda rows: 37)
     rows = spark.createDataFrame([], SCHEMA)
     rows = rows.union(spark.range(40).selectExpr("'w'", "'e'", "'5'", "date_add(date'2020-01-31', cast(id as int) * 40)"))
+    (trend,) = _shuffles(ratings.work_rating_trend(rows))
+    assert ", 37)" in trend
     assert any(", 37)" in line for line in _shuffles(ratings.ratings_sample_by_work(rows)))
