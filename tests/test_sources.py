@@ -9,7 +9,7 @@ from pathlib import Path
 from librarium import queries
 from librarium.plans.silver import silver_books
 from librarium.sources.schemas import RESPONSE_SCHEMA
-from librarium.sources.tables import import_answers, read_responses_json, read_text_dump
+from librarium.sources.tables import answer_folders, import_answers, read_responses_json, read_text_dump
 
 
 def test_response_directory(spark, scratch_dir):
@@ -54,3 +54,19 @@ def test_same_results_without_ansi(spark, tables):
             assert sorted(map(str, getattr(queries, n)(spark, root).collect())) == with_ansi[n], n
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_answers_in_many_folders_are_imported_in_parts(spark, scratch_dir):
+    # Made-up answers; folder names may hold signs that mean something in a glob.
+    folder = Path(scratch_dir.replace("file:", "")) / f"parts-{uuid.uuid4().hex}"
+    names = ["0", "1", "a{b", "[2]", "c d", ".hidden", "_hidden"]
+    for name in names:
+        (folder / name / "deeper").mkdir(parents=True)
+        (folder / name / "deeper" / "answer").write_text(json.dumps({"isbn": name}))
+    parts = list(answer_folders(spark, str(folder), at_once=2))
+    assert [len(part) for part in parts] == [2, 2, 1]
+    found = [r.isbn for part in parts for r in import_answers(spark, part).collect()]
+    assert sorted(found) == sorted(names[:5])
+    (folder / "answer").write_text(json.dumps({"isbn": "top"}))
+    assert list(answer_folders(spark, str(folder))) == [str(folder)]
+    assert list(answer_folders(spark, f"{folder}/*")) == [f"{folder}/*"]
