@@ -295,38 +295,21 @@ def _runs_to_merge(history: DataFrame, table_path: str, runs_path: str) -> tuple
     spark = history.sparkSession
     rows = history.select("run_id", F.xxhash64(*HISTORY_COLUMNS).alias("row")).distinct()
     counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"), F.bit_xor("row").alias("fingerprint"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
     runs = LakeTable(spark, runs_path)
     done = runs.read() if runs.exists() and LakeTable(spark, table_path).exists() else None
     todo = counts if done is None else counts.join(done, counts.columns, "left_anti")
     return counts, sorted(r["run_id"] for r in todo.select("run_id").collect())
 
 
-def _upsert_touched(
-    history: DataFrame,
-    run_ids: list[int],
-    table_path: str,
-    rebuild,
-    columns: list[str],
-) -> None:
-    """Recompute the rows of the ISBNs named by ``run_ids`` from their whole
-    history and merge them into the table; only the buckets they are in change."""
-    touched = (
-        history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull())
-        .select("isbn")
-        .distinct()
-    )
-    fresh = rebuild(history.join(touched, "isbn", "left_semi")).select(*columns)
-    LakeTable(history.sparkSession, table_path).merge(touched, fresh)
-
-
 def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
     """Merge into the Silver table the runs of ``history`` not merged before.
 
     ``runs_path`` records each merged run with a fingerprint of its rows; a run
     whose rows have changed since (late ones arrived) is merged again, so the table ends
-    equal to ``silver_books`` over the whole history.  Only ISBNs named by the
-    runs being merged are recomputed (over their full history, so a late row
-    of an older run never beats a newer answer); their old rows are replaced
+    equal to ``silver_books`` over the whole history.  Only ISBNs that the runs
+    being merged answer are recomputed, from these and all later runs (so a late
+    row of an older run never beats a newer answer); their old rows are replaced
     and the rest of the table is kept.  The run record is written after the
     table, so a stop in between only makes the next merge redo the same work.
     Returns the run ids merged.
@@ -334,7 +317,11 @@ def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list
     counts, run_ids = _runs_to_merge(history, silver_path, runs_path)
     if not run_ids:
         return []
-    _upsert_touched(history, run_ids, silver_path, silver_books, SILVER_COLUMNS)
+    answered = history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull() & is_answer())
+    touched = answered.select("isbn").distinct()
+    # Joined after the latest answers are chosen, so that answers are shuffled only once.
+    latest = stored_answers(history.where(F.col("run_id") >= run_ids[0])).join(touched, "isbn", "left_semi")
+    LakeTable(history.sparkSession, silver_path).merge(touched, silver_rows(latest.select("isbn", "body")))
     LakeTable(history.sparkSession, runs_path).replace(counts)
     return run_ids
 
@@ -351,6 +338,8 @@ def merge_rating_versions(history: DataFrame, versions_path: str, runs_path: str
     counts, run_ids = _runs_to_merge(history, versions_path, runs_path)
     if not run_ids:
         return []
-    _upsert_touched(history, run_ids, versions_path, book_rating_history, RATING_VERSION_COLUMNS)
+    touched = history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull()).select("isbn").distinct()
+    fresh = book_rating_history(history.join(touched, "isbn", "left_semi")).select(*RATING_VERSION_COLUMNS)
+    LakeTable(history.sparkSession, versions_path).merge(touched, fresh)
     LakeTable(history.sparkSession, runs_path).replace(counts)
     return run_ids

@@ -51,3 +51,21 @@ def test_without_a_history_every_isbn_is_pending(spark, scratch_dir):
     spark.createDataFrame(lines, "line string, dump_date date").write.parquet(f"{root}/edition_dump.parquet")
     assert [r.isbn for r in queries.pending_isbns(spark, root).collect()] == ["1"]
     assert [r.isbn for r in queries.lookup_requests(spark, root).collect()] == ["1"]
+
+
+def test_a_run_without_answers_rewrites_nothing(spark, scratch_dir):
+    table, runs = f"{scratch_dir}/errors/books", f"{scratch_dir}/errors/runs"
+    first, error = answer("1", 1, 1, "a"), ("1", 2, dt.datetime(2026, 11, 3), "Error", "timeout", None)
+    merge_new_runs(spark.createDataFrame([first], HISTORY_SCHEMA), table, runs)
+    before = LakeTable(spark, table).current().folders
+    assert merge_new_runs(spark.createDataFrame([first, error], HISTORY_SCHEMA), table, runs) == [2]
+    assert LakeTable(spark, table).current().folders == before
+
+
+def test_a_late_row_of_an_older_run_keeps_newer_answers(spark, scratch_dir):
+    table, runs = f"{scratch_dir}/older/books", f"{scratch_dir}/older/runs"
+    rows = [answer("1", 1, 1, "a"), answer("1", 3, 1, "c"), answer("2", 1, 1, "a")]
+    merge_new_runs(spark.createDataFrame(rows, HISTORY_SCHEMA), table, runs)
+    rows += [answer("1", 2, 1, "b"), answer("2", 2, 1, "b")]
+    assert merge_new_runs(spark.createDataFrame(rows, HISTORY_SCHEMA), table, runs) == [2]
+    assert titles(LakeTable(spark, table).read()) == [("1", "c"), ("2", "b")]
