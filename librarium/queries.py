@@ -537,11 +537,14 @@ def gold_merge(spark: SparkSession, root: str) -> DataFrame:
     merges in the answers that arrived since, and returns the groups that differ."""
     raw, base = _raw(spark, root), scratch_path(spark, "gold")
     past, arrivals = raw.lookup_responses, raw.table(LOOKUP_ARRIVALS)
-    before = silver.silver_books(lookups.earlier_history(past, arrivals))
+    # All four views read the books, so these are stored instead of parsed for each view.
+    books = LakeTable(spark, f"{base}/books")
+    books.replace(silver.silver_books(lookups.earlier_history(past, arrivals)))
     tables = {view: LakeTable(spark, f"{base}/{view}_view") for view in gold.VIEWS}
     for view, table in tables.items():
-        table.replace(gold.view_by_pairs(before, view))
-    return gold.merge_views(lookups.changed_books(past, arrivals), silver.silver_books(past), tables)
+        table.replace(gold.view_by_pairs(books.read(), view))
+    books.replace(silver.silver_books(past))
+    return gold.merge_views(lookups.changed_books(past, arrivals), books.read(), tables)
 
 
 def catalog_rebuild(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from librarium import queries
 from librarium.operators.numbering import numbered
 from librarium.plans import gold, keywords, lookups, merged, redirects, silver
 from librarium.sources.lake_table import LakeTable
@@ -140,3 +141,10 @@ def test_merged_views_equal_rebuilt_ones(spark):
     for view, table in tables.items():
         assert contents(table.read()) == contents(gold.view_by_pairs(books, view))
     assert gold.merge_views(changed, books, tables).isEmpty()
+
+
+def test_gold_views_are_merged_from_stored_books(spark, tables, scratch_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(gold, "merge_views", lambda changed, books, views: seen.append(books) or books)
+    queries.gold_merge(spark, tables["odd"])
+    assert all(scratch_dir in name for name in seen[0].inputFiles())
