dump_file_ingest: count lines while the tables are written

Symptom: The load report read every dump a third time only to count its lines, and read the finished Bronze tables again; the quarantines parsed a line several times over.
Evidence: On 0.07 GB of dumps the job read 21,977,545 rows. In the plans, the filter for bad lines repeated the namespace removal and the JSON parsing of the step before it.
Fix: The jobs that write a dump's quarantine and Bronze table observe the lines and rows that pass through them, and the report is made from these counts. Lines are observed once parsed, so the filter after that uses the parsed values.
Effect: at 1 GB of input CPU 1107 -> 864 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 8.49 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6418 -> 3463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 75.59 -> 51.77 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1122 -> 752 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 8.49 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -8,6 +8,8 @@ scale with the number of scan tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +23,16 @@ from ..sources.schemas import AUTHOR_SCHEMA, edition_fields
 BRONZE_BOOK_COLUMNS = ["key", "title", "isbn_10", "isbn_13", "isbn"]
 BRONZE_RATING_COLUMNS = ["work_key", "edition_key", "rating", "date"]
 
+#: Observes all lines of a dump, once they are parsed and before any is dropped.
+Watch = Callable[[DataFrame], DataFrame]
+
+
+def _unwatched(lines: DataFrame) -> DataFrame:
+    return lines
+
 
 def parse_records(
-    dump: DataFrame, schema: StructType, keep: list[str] = (), strip: str = "text"
+    dump: DataFrame, schema: StructType, keep: list[str] = (), strip: str = "text", watch: Watch = _unwatched
 ) -> DataFrame:
     """Lines whose payload is a JSON object, parsed under ``schema``.
 
@@ -37,10 +46,12 @@ def parse_records(
     if strip not in ("text", "keys"):
         raise ValueError("strip must be 'text' or 'keys'")
     payload = stripped_payload(F.col("line")) if strip == "text" else json_payload(F.col("line"))
+    lines = dump.select(*keep, payload.alias("_payload")).select(
+        *keep, is_json_object(F.col("_payload")).alias("_object"), F.from_json("_payload", untyped(schema)).alias("_r")
+    )
     return (
-        dump.select(*keep, payload.alias("_payload"))
-        .where(is_json_object(F.col("_payload")))
-        .select(*keep, F.from_json("_payload", untyped(schema)).alias("_r"))
+        watch(lines)
+        .where("_object")
         .select(*keep, *[typed(F.col("_r").getField(f.name), f.dataType).alias(f.name) for f in schema])
     )
 
@@ -52,7 +63,9 @@ def book_identifiers(isbn_10: Column, isbn_13: Column) -> list[Column]:
     return [i10.alias("isbn_10"), i13.alias("isbn_13"), F.coalesce(i13, i10).alias("isbn")]
 
 
-def bronze_books(edition_dump: DataFrame, strip: str = "text", keep: list[str] = ()) -> DataFrame:
+def bronze_books(
+    edition_dump: DataFrame, strip: str = "text", keep: list[str] = (), watch: Watch = _unwatched
+) -> DataFrame:
     """One row per edition line that parses and carries an ISBN array.
 
     key and title are kept as parsed (namespaces stripped); isbn_10 / isbn_13 are
@@ -61,7 +74,7 @@ def bronze_books(edition_dump: DataFrame, strip: str = "text", keep: list[str] =
     Columns of the dump named in ``keep`` follow.
     """
     records = parse_records(
-        edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"), keep=list(keep), strip=strip
+        edition_dump, edition_fields("key", "title", "isbn_10", "isbn_13"), keep=list(keep), strip=strip, watch=watch
     )
     key = F.col("key") if strip == "text" else strip_key_namespaces(F.col("key"))
     return records.where(has_isbn(F.col("isbn_10"), F.col("isbn_13"))).select(
@@ -69,7 +82,11 @@ def bronze_books(edition_dump: DataFrame, strip: str = "text", keep: list[str] =
     )
 
 
-def edition_quarantine(edition_dump: DataFrame) -> DataFrame:
+def _with_reason(lines: DataFrame, watch: Watch) -> DataFrame:
+    return watch(lines).where(F.col("reason").isNotNull())
+
+
+def edition_quarantine(edition_dump: DataFrame, watch: Watch = _unwatched) -> DataFrame:
     """Edition lines that ``bronze_books`` drops, with the reason.
 
     no_json: the line has no '{'; bad_json: the stripped payload is not a JSON
@@ -89,7 +106,7 @@ def edition_quarantine(edition_dump: DataFrame) -> DataFrame:
         .when(~F.col("_object"), "bad_json")
         .when(~has_isbn(F.col("_r.isbn_10"), F.col("_r.isbn_13")), "no_isbn")
     )
-    return parsed.select("line", "dump_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return _with_reason(parsed.select("line", "dump_date", reason.alias("reason")), watch)
 
 
 def _rating_fields(line: Column) -> Column:
@@ -113,7 +130,7 @@ def bronze_ratings(rating_dump: DataFrame) -> DataFrame:
     )
 
 
-def rating_quarantine(rating_dump: DataFrame) -> DataFrame:
+def rating_quarantine(rating_dump: DataFrame, watch: Watch = _unwatched) -> DataFrame:
     """Rating lines that cannot give a usable rating, with the first failing test:
     short, bad_rating, bad_date, extra_fields.  ``line`` is the original text."""
     f = F.col("_f")
@@ -123,11 +140,8 @@ def rating_quarantine(rating_dump: DataFrame) -> DataFrame:
         .when(strict_date(F.get(f, 3)).isNull(), "bad_date")
         .when(F.size(f) > 4, "extra_fields")
     )
-    return (
-        rating_dump.select("line", _rating_fields(F.col("line")).alias("_f"))
-        .select("line", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    parsed = rating_dump.select("line", _rating_fields(F.col("line")).alias("_f"))
+    return _with_reason(parsed.select("line", reason.alias("reason")), watch)
 
 
 AUTHOR_COLUMNS = [
@@ -143,23 +157,23 @@ def _date_value(field: str) -> Column:
     return F.when(F.col(field).isNotNull(), F.struct(value.alias("value"))).alias(field)
 
 
-def bronze_authors(author_dump: DataFrame, keep: list[str] = ()) -> DataFrame:
+def bronze_authors(author_dump: DataFrame, keep: list[str] = (), watch: Watch = _unwatched) -> DataFrame:
     """Author lines parsed under the 20-field author schema.
 
     created / last_modified keep the date of their first ten characters when
     those form a valid yyyy-MM-dd; a bio given as plain text is null.
     """
-    records = parse_records(author_dump, AUTHOR_SCHEMA, keep=list(keep))
+    records = parse_records(author_dump, AUTHOR_SCHEMA, keep=list(keep), watch=watch)
     cols = [
         _date_value(c) if c in ("created", "last_modified") else F.col(c) for c in AUTHOR_COLUMNS
     ]
     return records.select(*cols, *keep)
 
 
-def author_quarantine(author_dump: DataFrame) -> DataFrame:
+def author_quarantine(author_dump: DataFrame, watch: Watch = _unwatched) -> DataFrame:
     """Author lines that ``bronze_authors`` drops: no_json has no '{', bad_json has no
     JSON object after it."""
     reason = F.when(json_payload(F.col("line")).isNull(), "no_json").when(
         ~is_json_object(stripped_payload(F.col("line"))), "bad_json"
     )
-    return author_dump.select("line", "dump_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return _with_reason(author_dump.select("line", "dump_date", reason.alias("reason")), watch)

@@ -15,8 +15,9 @@ tables.  Counts that a job reports are observed while it writes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,54 +101,85 @@ def _write_counted(df: DataFrame, path: str, name: str, report: Report) -> None:
     log.info("%s: %d rows written to %s", name, report.counts[name], path)
 
 
-def _write_by_reason(df: DataFrame, path: str, name: str, report: Report) -> None:
+def _write_by_reason(df: DataFrame, path: str, name: str, report: Report) -> dict[date | None, int]:
+    """Write a quarantine, and return its lines by dump date (null where there is none)."""
     table = LakeTable(df.sparkSession, path)
     table.replace(df)
-    for row in table.read().groupBy("reason").count().collect():
-        report.counts[f"{name}.{row['reason']}"] = int(row["count"])
+    day = F.col("dump_date") if "dump_date" in df.columns else F.lit(None).cast("date")
+    by_date: dict[date | None, int] = {}
+    for reason, dump_date, n in table.read().groupBy("reason", day.alias("dump_date")).count().collect():
+        report.counts[f"{name}.{reason}"] = report.counts.get(f"{name}.{reason}", 0) + n
+        by_date[dump_date] = by_date.get(dump_date, 0) + n
+    return by_date
+
+
+class _DateCounts:
+    """Counts rows by dump date while a job reads or writes them."""
+
+    def __init__(self, dates: list[date]):
+        self._dates = [*dates, None]
+        self._seen = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        days = (F.lit(d).cast("date") for d in self._dates)
+        counts = [F.count_if(F.col("dump_date").eqNullSafe(d)).alias(f"date_{i}") for i, d in enumerate(days)]
+        return rows.observe(self._seen, *counts)
+
+    def get(self) -> dict[date | None, int]:
+        return {d: int(self._seen.get[f"date_{i}"]) for i, d in enumerate(self._dates)}
+
+
+def _ingest_dated(
+    dump: DataFrame, records: Callable, table: str, quarantine: Callable, quarantine_table: str, report: Report
+) -> list[tuple[date | None, int, int, int]]:
+    """Write a dated dump's quarantine and Bronze table, reading the dump once for each.
+
+    Returns, per dump date, the lines read, those that gave a Bronze row and those in
+    quarantine.  The first reading finds the dates, the second counts their lines.
+    """
+    found = Observation()
+    lines = quarantine(dump, watch=lambda rows: rows.observe(found, F.collect_set("dump_date").alias("dates")))
+    quarantined = _write_by_reason(lines, quarantine_table, quarantine.__name__, report)
+    read, loaded = (_DateCounts(found.get["dates"]) for _ in range(2))
+    rows = records(dump, keep=["dump_date"], watch=read.watch)
+    _write_counted(loaded.watch(rows), table, records.__name__, report)
+    return [(day, n, loaded.get()[day], quarantined.get(day, 0)) for day, n in read.get().items() if n]
 
 
 def ingest_bronze(raw: RawTables | DumpFiles, lake: Lake, ratings_mode: str = "overwrite") -> Report:
     """Bronze books, ratings and authors from the dumps, with the quarantines and a
-    load report (see :func:`load_report`).
+    load report: per dump and date the lines read, the lines that gave a Bronze row and
+    the lines in quarantine.  A ratings line can be both: Bronze keeps it as it is, the
+    quarantine says what is wrong with it.
 
     ``ratings_mode`` 'create' refuses to replace an existing ratings table.
     """
     report = Report()
     if ratings_mode == "create" and LakeTable(raw.spark, lake.bronze_ratings).exists():
         raise FileExistsError(f"there are ratings at {lake.bronze_ratings}")
-    editions, authors, rating_lines = raw.edition_dump, raw.author_dump, raw.rating_dump
-    _write_counted(bronze.bronze_books(editions, keep=["dump_date"]), lake.bronze_books, "bronze_books", report)
-    _write_counted(bronze.bronze_ratings(rating_lines), lake.bronze_ratings, "bronze_ratings", report)
-    _write_counted(bronze.bronze_authors(authors, keep=["dump_date"]), lake.bronze_authors, "bronze_authors", report)
-    _write_by_reason(bronze.edition_quarantine(editions), lake.edition_quarantine, "edition_quarantine", report)
-    _write_by_reason(bronze.author_quarantine(authors), lake.author_quarantine, "author_quarantine", report)
-    _write_by_reason(bronze.rating_quarantine(rating_lines), lake.rating_quarantine, "rating_quarantine", report)
-    LakeTable(raw.spark, lake.load_report).replace(load_report(raw, lake))
+    editions = _ingest_dated(
+        raw.edition_dump, bronze.bronze_books, lake.bronze_books,
+        bronze.edition_quarantine, lake.edition_quarantine, report,
+    )
+    authors = _ingest_dated(
+        raw.author_dump, bronze.bronze_authors, lake.bronze_authors,
+        bronze.author_quarantine, lake.author_quarantine, report,
+    )
+    ratings = _ingest_ratings(raw.rating_dump, lake, report)
+    loads = {"editions": editions, "authors": authors, "ratings": ratings}
+    rows = [(dump, *counts) for dump, found in loads.items() for counts in found]
+    columns = "dump string, dump_date date, lines long, loaded long, quarantined long"
+    LakeTable(raw.spark, lake.load_report).replace(raw.spark.createDataFrame(rows, columns).coalesce(1))
     return report
 
 
-def load_report(raw: RawTables | DumpFiles, lake: Lake) -> DataFrame:
-    """Per dump and date: lines read, lines that gave a Bronze row, lines in quarantine.
-
-    A ratings line can be both: Bronze keeps it as it is, the quarantine says what is
-    wrong with it."""
-    sources = {
-        "editions": (raw.edition_dump, lake.bronze_books, lake.edition_quarantine),
-        "authors": (raw.author_dump, lake.bronze_authors, lake.author_quarantine),
-        "ratings": (raw.rating_dump, lake.bronze_ratings, lake.rating_quarantine),
-    }
-    names = ["lines", "loaded", "quarantined"]
-    counts = []
-    for dump, (lines, *written) in sources.items():
-        date = F.lit(None).cast("date") if dump == "ratings" else F.col("dump_date")
-        for name, rows in zip(names, [lines, *(LakeTable(raw.spark, path).read() for path in written)]):
-            counts.append(
-                rows.groupBy(date.alias("dump_date")).agg(F.count("*").alias("n"))
-                .select(F.lit(dump).alias("dump"), "dump_date", F.lit(name).alias("name"), "n")
-            )
-    found = reduce(DataFrame.unionByName, counts).groupBy("dump", "dump_date")
-    return found.agg(*[F.coalesce(F.sum(F.when(F.col("name") == n, F.col("n"))), F.lit(0)).alias(n) for n in names])
+def _ingest_ratings(dump: DataFrame, lake: Lake, report: Report) -> list[tuple[None, int, int, int]]:
+    _write_counted(bronze.bronze_ratings(dump), lake.bronze_ratings, "bronze_ratings", report)
+    read = Observation()
+    lines = bronze.rating_quarantine(dump, watch=lambda rows: rows.observe(read, F.count("*").alias("lines")))
+    quarantined = _write_by_reason(lines, lake.rating_quarantine, "rating_quarantine", report)
+    n = int(read.get["lines"])
+    return [(None, n, report.counts["bronze_ratings"], quarantined.get(None, 0))] if n else []
 
 
 def import_stored_answers(spark: SparkSession, answers_path: str, lake: Lake) -> DataFrame:

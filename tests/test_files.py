@@ -5,6 +5,7 @@ All lines and answers are made up for the tests."""
 import datetime as dt
 import json
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -52,6 +53,44 @@ def test_dumps_are_loaded_from_text_files(spark, folder):
         assert {(r.line, r.reason) for r in reasons if r.dump_date == early} == {("", "no_json"), ("no json\rhere", "no_json")}
 
 
+def test_each_dump_is_read_once_for_its_table_and_once_for_its_quarantine(spark, folder):
+    day = dt.date(2026, 10, 31)
+    lines = {
+        "editions": [(edition("OL1M", isbn_10=["1"]), day)] * 2 + [("{", None), (edition("OL2M", isbn_10=["2"]), None)],
+        "authors": [("", day)],
+        "ratings": [("/works/OL1W\t\t5\t2020-01-02",), ("short",), ("short",)],
+    }
+    read = {name: spark.sparkContext.accumulator(0) for name in lines}
+
+    def dump(name):
+        def count(line, seen=read[name]):
+            seen.add(1)
+            return line
+
+        schema = "line string" if name == "ratings" else "line string, dump_date date"
+        return spark.createDataFrame(spark.sparkContext.parallelize(lines[name], 2).map(count), schema)
+
+    raw = SimpleNamespace(spark=spark, edition_dump=dump("editions"), author_dump=dump("authors"), rating_dump=dump("ratings"))
+    lake = Lake(str(folder / "lake"))
+    counts = ingest_bronze(raw, lake).counts
+    assert {name: seen.value for name, seen in read.items()} == {name: 2 * len(found) for name, found in lines.items()}
+    assert set(map(tuple, LakeTable(spark, lake.load_report).read().collect())) == {
+        ("editions", day, 2, 2, 0), ("editions", None, 2, 1, 1), ("authors", day, 1, 0, 1), ("ratings", None, 3, 3, 2),
+    }
+    assert counts == {
+        "bronze_books": 3, "edition_quarantine.bad_json": 1, "bronze_authors": 0, "author_quarantine.no_json": 1,
+        "bronze_ratings": 3, "rating_quarantine.short": 2,
+    }
+
+
+def test_empty_dumps_give_an_empty_report(spark, folder):
+    (folder / "empty").touch()
+    path = str(folder / "empty")
+    lake = Lake(str(folder / "lake"))
+    ingest_bronze(DumpFiles(spark, {"2026-10-31": path}, {"2026-10-31": path}, path), lake)
+    assert LakeTable(spark, lake.load_report).read().count() == LakeTable(spark, lake.bronze_books).read().count() == 0
+
+
 def test_imported_answers_are_not_asked_for_again(spark, folder):
     answers = {"a.json": {"kind": "k", "items": [{"volumeInfo": {"title": "T"}, "other": 1}], "isbn": "1 x"},
                "b": {"error": "quota", "isbn": ""}, "deep/c": {"kind": "k", "totalItems": 0, "isbn": "3"}}
