@@ -7,6 +7,7 @@ fields nobody reads.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -286,20 +287,24 @@ def category_cooccurrence(books: DataFrame) -> DataFrame:
     return pairs.groupBy("p.category_a", "p.category_b").agg(F.count("*").alias("books"))
 
 
-def _runs_to_merge(history: DataFrame, table_path: str, runs_path: str) -> tuple[DataFrame, list[int]]:
-    """A fingerprint of each run's distinct rows, and the runs that are new or have
-    other rows than when recorded at ``runs_path`` (the number of runs is small).
+def _runs_to_merge(history: DataFrame, table_path: str, runs_path: str) -> tuple[DataFrame, list[int], bool]:
+    """A fingerprint of each run's distinct rows, the runs that are new or have other
+    rows than when recorded at ``runs_path`` (the number of runs is small), and whether a
+    run that stays as it was came after one of them.
 
     Removing repeated rows leaves a fingerprint as it was; a late row changes it.
     Without the table every run has to be merged again."""
     spark = history.sparkSession
     rows = history.select("run_id", F.xxhash64(*HISTORY_COLUMNS).alias("row")).distinct()
     counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"), F.bit_xor("row").alias("fingerprint"))
-    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    found = counts.collect()
+    counts = spark.createDataFrame(found, counts.schema)
     runs = LakeTable(spark, runs_path)
     done = runs.read() if runs.exists() and LakeTable(spark, table_path).exists() else None
     todo = counts if done is None else counts.join(done, counts.columns, "left_anti")
-    return counts, sorted(r["run_id"] for r in todo.select("run_id").collect())
+    run_ids = sorted(r["run_id"] for r in todo.select("run_id").collect())
+    unchanged = {r["run_id"] for r in found}.difference(run_ids)
+    return counts, run_ids, bool(run_ids) and any(run > run_ids[0] for run in unchanged)
 
 
 def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list[int]:
@@ -314,14 +319,20 @@ def merge_new_runs(history: DataFrame, silver_path: str, runs_path: str) -> list
     table, so a stop in between only makes the next merge redo the same work.
     Returns the run ids merged.
     """
-    counts, run_ids = _runs_to_merge(history, silver_path, runs_path)
+    counts, run_ids, later_runs = _runs_to_merge(history, silver_path, runs_path)
     if not run_ids:
         return []
-    answered = history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull() & is_answer())
-    touched = answered.select("isbn").distinct()
-    # Joined after the latest answers are chosen, so that answers are shuffled only once.
-    latest = stored_answers(history.where(F.col("run_id") >= run_ids[0])).join(touched, "isbn", "left_semi")
-    LakeTable(history.sparkSession, silver_path).merge(touched, silver_rows(latest.select("isbn", "body")))
+    latest = stored_answers(history.where(F.col("run_id") >= run_ids[0])).select("isbn", "body")
+    if later_runs:
+        answered = history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull() & is_answer())
+        # Joined after the latest answers are chosen, so that answers are shuffled only once.
+        latest = latest.join(answered.select("isbn").distinct(), "isbn", "left_semi")
+    # The merge needs the ISBNs before the rows; on disk, as a first run can be large.
+    latest = latest.persist(StorageLevel.DISK_ONLY)
+    try:
+        LakeTable(history.sparkSession, silver_path).merge(latest.select("isbn"), silver_rows(latest))
+    finally:
+        latest.unpersist()
     LakeTable(history.sparkSession, runs_path).replace(counts)
     return run_ids
 
@@ -335,7 +346,7 @@ def merge_rating_versions(history: DataFrame, versions_path: str, runs_path: str
     whole history, which closes the previous current version (its valid_to
     becomes the new version's valid_from) and opens the new one.  Rerunning
     after a stop redoes the same merge.  Returns the run ids merged."""
-    counts, run_ids = _runs_to_merge(history, versions_path, runs_path)
+    counts, run_ids, _ = _runs_to_merge(history, versions_path, runs_path)
     if not run_ids:
         return []
     touched = history.where(F.col("run_id").isin(run_ids) & F.col("isbn").isNotNull()).select("isbn").distinct()

@@ -69,3 +69,24 @@ def test_a_late_row_of_an_older_run_keeps_newer_answers(spark, scratch_dir):
     rows += [answer("1", 2, 1, "b"), answer("2", 2, 1, "b")]
     assert merge_new_runs(spark.createDataFrame(rows, HISTORY_SCHEMA), table, runs) == [2]
     assert titles(LakeTable(spark, table).read()) == [("1", "c"), ("2", "b")]
+
+
+def test_a_merge_reads_the_history_for_its_runs_and_for_its_answers_only(spark, scratch_dir):
+    table, runs = f"{scratch_dir}/reads/books", f"{scratch_dir}/reads/runs"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def history(rows):
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), HISTORY_SCHEMA)
+
+    no_items = ("2", 2, dt.datetime(2026, 11, 3), "OK", None, '{"kind": "k"}')
+    rows = [answer("1", 1, 1, "a"), answer("2", 1, 1, "b"), answer(None, 1, 1, "c"), answer("3", 1, 1, "d")]
+    merge_new_runs(history(rows), table, runs)
+    rows += [answer("1", 2, 1, "e"), answer("1", 2, 1, "e"), no_items]
+    before = read.value
+    assert merge_new_runs(history(rows), table, runs) == [2]
+    assert read.value - before == 2 * len(rows)
+    assert titles(LakeTable(spark, table).read()) == [("1", "e"), ("3", "d")]
