flatten_inferred: choose and parse the stored answers once

Symptom: The stored answers were chosen from the history twice, for the columns and again for the rows, and each time the filter for objects parsed an answer's items once more.
Evidence: On 0.02 GB of history JVM CPU was 2489 s per input GB, nearly all of it in the two stages that parse answers, and 88 MB were shuffled.
Fix: The first items are written to a scratch table once, and both the search for columns and the rows read that table; the filter now tests stored text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5375 -> 2713 s, shuffle 5.30 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 4.76 GB, longest task 67 -> 74 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1031 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -20,6 +20,7 @@ from ..functions.jsontext import is_json_object
 from ..operators.flatten import leaf_paths
 from ..sources.lake_table import LakeTable
 from ..sources.schemas import VOLUME_SCHEMA
+from ..sources.sinks import scratch_path
 from .history import stored_answers
 
 #: A value below ``depth`` arrays: (depth, value), the value nested in as many lists.
@@ -111,13 +112,14 @@ def _fill(columns: list[tuple[str, int, str]], schema: pa.Schema) -> Callable:
 
 
 def first_items(history: DataFrame) -> DataFrame:
-    """isbn, and as JSON text ``volume``, the first item of each stored answer if that
-    is an object."""
-    items = F.from_json("body", "items array<variant>").getField("items")
+    """isbn, and as JSON text ``volume``, the first item of each stored answer; null where
+    there is none."""
+    parsed = F.from_json("body", "items array<variant>").getField("items")
+    items = F.col("_items")
     # A variant can't hold an object that repeats a key; its text can be taken as it is.
     plain = F.get(F.from_json("body", "items array<string>").getField("items"), F.lit(0))
     volume: Column = F.when(items.isNotNull(), F.to_json(F.get(items, F.lit(0)))).when(is_json_object(plain), plain)
-    return stored_answers(history).select("isbn", volume.alias("volume")).where(F.startswith("volume", F.lit("{")))
+    return stored_answers(history).select("isbn", "body", parsed.alias("_items")).select("isbn", volume.alias("volume"))
 
 
 def column_names(paths: list[str]) -> list[str]:
@@ -143,7 +145,11 @@ def flatten_inferred(history: DataFrame, table: LakeTable) -> DataFrame:
     Returned, per path: ``path``, ``declared`` (whether the declared volume schema has it
     as a leaf) and ``books``, the ISBNs that have it.
     """
-    volumes = first_items(history)
+    spark = history.sparkSession
+    # Stored, as they are read twice: for the columns and for the rows.
+    items, path = first_items(history), scratch_path(spark, "first-items")
+    items.write.parquet(path)
+    volumes = spark.read.schema(items.schema).parquet(path).where(F.startswith("volume", F.lit("{")))
     found = volumes.select("volume").mapInArrow(_find_paths, "path string, depth long, kind string")
     paths = found.groupBy("path").agg(
         F.max("depth").alias("depth"), F.collect_set("kind").alias("kinds"), F.count("*").alias("books")
@@ -164,6 +170,6 @@ def flatten_inferred(history: DataFrame, table: LakeTable) -> DataFrame:
     table.replace(wide.toDF("isbn", *column_names([r.path for r in rows])))
 
     declared = set(leaf_paths(VOLUME_SCHEMA))
-    return history.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         [(r.path, r.path in declared, r.books) for r in rows], "path string, declared boolean, books long"
     )

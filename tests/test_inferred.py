@@ -48,6 +48,22 @@ def test_columns_come_from_the_answers(spark):
     assert all(v is None for c, v in rows["c"].items() if c != "isbn")
 
 
+def test_answers_are_searched_for_their_first_items_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    made_up = answers(spark, a=answer({"id": "x"}), b=answer({"id": "y"}, {}), c=answer(None), d="{").collect()
+    rows = [*made_up, made_up[0], made_up[1].asDict() | {"isbn": None}]
+    history = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), HISTORY_SCHEMA)
+    table = LakeTable(spark, scratch_path(spark, "wide"))
+    assert [tuple(r) for r in flatten_inferred(history, table).collect()] == [("id", True, 2)]
+    assert {tuple(r) for r in table.read().collect()} == {("a", "x"), ("b", "y")}
+    assert read.value == len(rows)
+
+
 def test_no_answers_give_an_empty_table(spark):
     table = LakeTable(spark, scratch_path(spark, "wide"))
     assert flatten_inferred(answers(spark, a="{}"), table).count() == 0
