flatten_inferred: count paths inside each batch

Symptom: The search for columns handed over a row for every value of every volume, only for them to be counted by path.
Evidence: On 0.02 GB of history the job took 775 s of JVM CPU and 1042 s of Python CPU per input GB.
Fix: Each batch gives one row per path, depth and type with the number of volumes that have it; the counts are added up afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5375 -> 2713 s, shuffle 5.30 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 4.76 GB, longest task 67 -> 74 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1031 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -86,29 +87,29 @@ def _parsed(volume: str) -> dict[str, Leaf]:
 
 def _find_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [
+        found = Counter(
             (path, depth, _kind(value))
-            for volume in batch.column("volume").to_pylist()
-            for path, (depth, value) in _parsed(volume).items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["path", "depth", "kind"])
+            for volume in batch.column("volume")
+            for path, (depth, value) in _parsed(volume.as_py()).items()
+        )
+        if found:
+            columns = [*zip(*found), found.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["path", "depth", "kind", "books"])
 
 
 def _fill(columns: list[tuple[str, int, str]], schema: pa.Schema) -> Callable:
     """A row for each volume with the value at each (path, depth, kind)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_parsed(v) for v in batch.column("volume").to_pylist()]
-            values = [
-                [_as(kind, _wrapped(f[path][1], depth - f[path][0])) if path in f else None for f in found]
-                for path, depth, kind in columns
-            ]
-            arrays = [pa.array(v, field.type) for v, field in zip([batch.column("isbn").to_pylist(), *values], schema)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+    def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [_parsed(v.as_py()) for v in batch.column("volume")]
+        arrays = [batch.column("isbn").cast(pa.string())]
+        for (path, depth, kind), field in zip(columns, list(schema)[1:]):
+            values = [_as(kind, _wrapped(f[path][1], depth - f[path][0])) if path in f else None for f in found]
+            arrays.append(pa.array(values, field.type))
+        return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    return run
+    # One batch's values are gone before the next is parsed.
+    return lambda batches: map(filled, batches)
 
 
 def first_items(history: DataFrame) -> DataFrame:
@@ -150,9 +151,9 @@ def flatten_inferred(history: DataFrame, table: LakeTable) -> DataFrame:
     items, path = first_items(history), scratch_path(spark, "first-items")
     items.write.parquet(path)
     volumes = spark.read.schema(items.schema).parquet(path).where(F.startswith("volume", F.lit("{")))
-    found = volumes.select("volume").mapInArrow(_find_paths, "path string, depth long, kind string")
+    found = volumes.select("volume").mapInArrow(_find_paths, "path string, depth long, kind string, books long")
     paths = found.groupBy("path").agg(
-        F.max("depth").alias("depth"), F.collect_set("kind").alias("kinds"), F.count("*").alias("books")
+        F.max("depth").alias("depth"), F.collect_set("kind").alias("kinds"), F.sum("books").alias("books")
     )
     rows = paths.orderBy("path").collect()  # a row for each column of the table
     columns = [(r.path, r.depth, _common(set(r.kinds))) for r in rows]

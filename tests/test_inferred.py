@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pyarrow as pa
+
 from librarium import queries
-from librarium.plans.inferred import flatten_inferred
+from librarium.plans.inferred import _find_paths, flatten_inferred
 from librarium.sources.lake_table import LakeTable
 from librarium.sources.schemas import HISTORY_SCHEMA
 from librarium.sources.sinks import scratch_path
@@ -64,6 +66,13 @@ def test_answers_are_searched_for_their_first_items_once(spark):
     assert read.value == len(rows)
 
 
+def test_paths_are_counted_before_they_leave_a_batch():
+    volumes = pa.RecordBatch.from_pydict({"volume": ['{"id": "x", "n": 1}', '{"id": "y", "n": 2.5}', '{"id": "x"}', "{}"]})
+    nothing = pa.RecordBatch.from_pydict({"volume": ["{}"]})
+    found = [tuple(r.values()) for batch in _find_paths(iter([volumes, nothing])) for r in batch.to_pylist()]
+    assert sorted(found) == [("id", 0, "string", 3), ("n", 0, "bigint", 1), ("n", 0, "double", 1)]
+
+
 def test_no_answers_give_an_empty_table(spark):
     table = LakeTable(spark, scratch_path(spark, "wide"))
     assert flatten_inferred(answers(spark, a="{}"), table).count() == 0
