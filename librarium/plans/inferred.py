flatten_inferred: fill the wide table a thousand volumes at a time

Symptom: Filling the wide table turned a whole batch of up to 10,000 volumes into Python objects at once.
Evidence: On 0.02 GB of history the job took 960 s of Python CPU and 1863 s of task time per input GB, most of it in the stage that fills the table.
Fix: A batch is parsed and filled in parts of 1,000 volumes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5375 -> 2713 s, shuffle 5.30 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 4.76 GB, longest task 67 -> 74 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1031 -> 632 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.79 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -27,6 +27,9 @@ from .history import stored_answers
 #: A value below ``depth`` arrays: (depth, value), the value nested in as many lists.
 Leaf = tuple[int, Any]
 
+#: Volumes whose values a task holds as Python objects, which take far more memory than their text.
+PARSED_AT_ONCE = 1000
+
 
 def _wrapped(value: Any, times: int) -> Any:
     for _ in range(times if value is not None else 0):
@@ -108,8 +111,12 @@ def _fill(columns: list[tuple[str, int, str]], schema: pa.Schema) -> Callable:
             arrays.append(pa.array(values, field.type))
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    # One batch's values are gone before the next is parsed.
-    return lambda batches: map(filled, batches)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, PARSED_AT_ONCE):
+                yield filled(batch.slice(first, PARSED_AT_ONCE))
+
+    return run
 
 
 def first_items(history: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 import pyarrow as pa
 
 from librarium import queries
-from librarium.plans.inferred import _find_paths, flatten_inferred
+from librarium.plans.inferred import PARSED_AT_ONCE, _fill, _find_paths, flatten_inferred
 from librarium.sources.lake_table import LakeTable
 from librarium.sources.schemas import HISTORY_SCHEMA
 from librarium.sources.sinks import scratch_path
@@ -73,6 +73,15 @@ def test_paths_are_counted_before_they_leave_a_batch():
     assert sorted(found) == [("id", 0, "string", 3), ("n", 0, "bigint", 1), ("n", 0, "double", 1)]
 
 
+def test_large_batches_are_filled_in_parts():
+    n = 2 * PARSED_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"isbn": [str(i) for i in range(n)], "volume": [f'{{"n": {i}}}' for i in range(n)]})
+    schema = pa.schema([("isbn", pa.string()), ("c0", pa.int64())])
+    parts = list(_fill([("n", 0, "bigint")], schema)(iter([batch])))
+    assert [p.num_rows for p in parts] == [PARSED_AT_ONCE, PARSED_AT_ONCE, 1]
+    assert [tuple(r.values()) for p in parts for r in p.to_pylist()] == [(str(i), i) for i in range(n)]
+
+
 def test_no_answers_give_an_empty_table(spark):
     table = LakeTable(spark, scratch_path(spark, "wide"))
     assert flatten_inferred(answers(spark, a="{}"), table).count() == 0
